@@ -69,7 +69,8 @@ def _mentions(responses: PerProvider[DataFrame]) -> DataFrame:
         F.coalesce(tidy(outer_key), tidy(f"data.basic_info.{inner_key}")).alias(name)
         for (name, tidy), outer_key, inner_key in zip(tidiers.items(), _STATED, inner)
     )
-    return records.union_labelled("feed", stated.by_feed()).select("feed", "line_id", *_STATED, *tidied, filled("swift_number").alias("swift_number"))
+    call = filled("swift_number").alias("swift_number")
+    return records.union_labelled("feed", stated.by_feed()).select("feed", "line_id", *_STATED, *tidied, call)
 
 
 def _plain(text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskfeeds.functions.values import is_filled
 from riskfeeds.jobs.report import stored_features
 from riskfeeds.operators import timeline
-from riskfeeds.operators.selection import latest_side_by_side
+from riskfeeds.operators.selection import LANDING_ORDER, latest_side_by_side
 from riskfeeds.providers.feeds import BR_RESPONSES, PerProvider, valid_features
 from riskfeeds.schemas import BR_FEATURES, JA_FEATURES, TZ_FEATURES
 
@@ -57,5 +57,5 @@ def query_features(responses: PerProvider[DataFrame], statement: str) -> DataFra
     The features are stored first, so a statement may name a view many times without parsing a line again.
     """
     for view, features in stored_features(responses)._asdict().items():
-        features.createOrReplaceTempView(view)
+        features.drop(*LANDING_ORDER).createOrReplaceTempView(view)
     return responses.ja.sparkSession.sql(statement)

@@ -3,6 +3,7 @@
 import json
 import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -40,24 +41,16 @@ def census(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # int() rejects the constants NaN and Infinity, which are not JSON.
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
     for batch in batches:
-        codes: dict[tuple[str, type], int] = {}
-        seen, rows = [], []
-        for row, line in enumerate(batch["line"].to_pylist()):
-            values = _values_in(line, decoder)
-            seen += [codes.setdefault(value, len(codes)) for value in values]
-            rows += [row] * len(values)
-        if not codes:
-            continue
+        walker = _Walker()
+        seen = pa.array([list(walker.codes_in(line)) for line in batch["line"].to_pylist()], pa.list_(pa.int32()))
         counts = (
-            pa.table({"code": seen, "at": batch["landed_at"].take(rows)})
+            pa.table({"code": seen.flatten(), "at": batch["landed_at"].take(seen.value_parent_indices())})
             .group_by("code", use_threads=False)
             .aggregate([("at", "count"), ("at", "min"), ("at", "max")])
         )
-        paths = pa.array([path[1:].encode(errors="replace") for path, _ in codes], pa.string())
-        kinds = pa.array([_KINDS[kind] for _, kind in codes])
+        paths = pa.array([path[1:].encode(errors="replace") for path, _ in walker.codes], pa.string())
+        kinds = pa.array([_KINDS[kind] for _, kind in walker.codes], pa.string())
         yield from pa.table(
             {
                 "path": paths.take(counts["code"]),
@@ -69,23 +62,38 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ).to_batches()
 
 
-def _values_in(line: str, decoder: json.JSONDecoder) -> set[tuple[str, type]]:
-    """The path, with a leading dot, and the type of every value in a line that is a JSON object."""
-    try:
-        root = decoder.decode(line)
-    except (ValueError, RecursionError):
-        return set()
-    found = set()
-    pending = [("", root)] if isinstance(root, dict) else []
-    while pending:
-        parent, container = pending.pop()
-        if isinstance(container, dict):
-            members = [(f"{parent}.{key}", value) for key, value in container.items()]
-        else:
-            members = [(f"{parent}[]", value) for value in container]
-        for path, value in members:
-            kind = type(value)
-            found.add((path, kind))
-            if kind is dict or kind is list:
-                pending.append((path, value))
-    return found
+class _Walker:
+    """Numbers the pairs of path, with a leading dot, and type that it meets in lines."""
+
+    def __init__(self):
+        self.codes: dict[tuple[str, type], int] = {}
+        # int() rejects the constants NaN and Infinity, which are not JSON.
+        self._decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+        # Most objects have the keys and types of one seen before, so each layout is worked out once.
+        self._layout = cache(self._new_layout)
+
+    def codes_in(self, line: str) -> set[int]:
+        """The codes of all values in a line; none unless it is a JSON object."""
+        try:
+            root = self._decoder.decode(line)
+        except (ValueError, RecursionError):
+            return set()
+        found: set[int] = set()
+        pending = [("", root)] if isinstance(root, dict) else []
+        while pending:
+            path, container = pending.pop()
+            keys, values = (tuple(container), container.values()) if isinstance(container, dict) else (None, container)
+            codes, nested = self._layout(path, keys, tuple(map(type, values)))
+            found |= codes
+            for place, nested_path in nested:
+                pending.append((nested_path, container[place]))
+        return found
+
+    def _new_layout(self, parent: str, keys: tuple[str, ...] | None, kinds: tuple[type, ...]) -> tuple[set, list]:
+        codes, nested = set(), []
+        for place, kind in zip(keys or range(len(kinds)), kinds):
+            path = f"{parent}.{place}" if keys else f"{parent}[]"
+            codes.add(self.codes.setdefault((path, kind), len(self.codes)))
+            if kind in (dict, list):
+                nested.append((place, path))
+        return codes, nested

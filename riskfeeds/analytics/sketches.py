@@ -63,7 +63,7 @@ def dominant_values(br_lines: DataFrame, tz_lines: DataFrame, share: float = 0.0
         raise ValueError(f"a share of {share} is too small to be told from the summary's error")
     people = records.extract_keys(br_lines, ["idCard", "mobile"]).unpivot([], ["idCard", "mobile"], "field", "value")
     phones = "data.relationPhone_infos.phone_number"
-    related = tz.decode(tz_lines, phones).select(F.lit("related_phone").alias("field"), F.explode(phones).alias("value"))
+    related = tz.decode(tz_lines, phones).selectExpr("'related_phone' AS field", f"explode({phones}) AS value")
     candidates = F.expr(f"approx_top_k(value, {int(2 / share)}, {_TRACKED_VALUES})")
     return (
         people.unionByName(related)

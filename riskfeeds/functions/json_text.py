@@ -56,6 +56,12 @@ def entries(json_object: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), pairs).otherwise(last_ones)
 
 
+def member(json_object: str, key: str) -> Column:
+    """One value of an object parsed as a map. Of a key given twice, the last counts."""
+    from_end = F.array_position(F.reverse(F.map_keys(json_object)), key).cast("int")
+    return F.get(F.map_values(json_object), F.size(json_object) - from_end)
+
+
 def quoted(name: str) -> str:
     """A JSON key as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,17 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from riskfeeds.functions.times import time_literal
 from riskfeeds.jobs.intake import QUARANTINED_LINE
-from riskfeeds.jobs.report import join_features
 from riskfeeds.operators import records, validation
-from riskfeeds.operators.joins import find_hot_keys, lookup
-from riskfeeds.providers.feeds import FEEDS, RESPONSE_FEEDS, PerProvider
+from riskfeeds.operators.joins import lookup, salted_join
+from riskfeeds.providers.feeds import RESPONSE_FEEDS, PerProvider
 from riskfeeds.schemas import REPORT_COLUMNS, record
 from riskfeeds.session import run_together
 from riskfeeds.sources.commits import CommitFolder, read_parquet
+from riskfeeds.sources.landing import landed_between
 from riskfeeds.sources.scratch import materialize
 
 _CUT_OFF_FORMAT = "%Y%m%d%H%M%S"
@@ -43,10 +43,10 @@ class IncrementalReport:
         since = self.read_until()
         if since and until <= since:
             return
-        is_new = F.col("landed_at") < time_literal(until)
-        if since:
-            is_new &= F.col("landed_at") >= time_literal(since)
-        new_lines = {name: FEEDS[name].check(lines.where(is_new)) for name, lines in responses.by_feed().items()}
+        new_lines = {
+            feed.name: feed.check(landed_between(lines, since, until))
+            for feed, lines in zip(RESPONSE_FEEDS, responses)
+        }
         checked = materialize(validation.without_valid_text(records.union_labelled("feed", new_lines)))
         features = validation.accepted(checked).select(*_FEATURES.names)
 
@@ -76,27 +76,31 @@ class IncrementalReport:
         """All invalid lines so far."""
         return self._read("quarantine", _QUARANTINE)
 
-    def _read(self, part: str, schema) -> DataFrame:
+    def _read(self, part: str, schema: StructType) -> DataFrame:
         paths = [f"{self._runs.path_of(number)}/{part}" for number in self._runs.numbers()]
         return read_parquet(self._spark, paths, schema)
 
     def _newly_complete(self, new: DataFrame) -> DataFrame:
-        """The report rows with at least one new line, grouped by the first provider whose line is new."""
-        if not self._runs.numbers():
-            return join_features(_by_provider(new))
-        touched = new.select("idCard").distinct()
-        old = materialize(lookup(self._read("features", _FEATURES), touched, "idCard", how="left_semi"))
-        fresh, earlier, both = _by_provider(new), _by_provider(old), _by_provider(old.unionByName(new))
-        hot_keys = find_hot_keys(both, "idCard")
-        return records.union_all(
-            join_features(sides, hot_keys)
-            for sides in (
-                PerProvider(fresh.ja, both.tz, both.br),
-                PerProvider(earlier.ja, fresh.tz, both.br),
-                PerProvider(earlier.ja, earlier.tz, fresh.br),
-            )
-        )
+        """The report rows that have at least one new line. Rows of old lines alone are never formed."""
+        lines = new.withColumn("is_new", F.lit(True))
+        if self._runs.numbers():
+            touched = new.select("idCard").distinct()
+            old = materialize(lookup(self._read("features", _FEATURES), touched, "idCard", how="left_semi"))
+            lines = lines.unionByName(old.withColumn("is_new", F.lit(False)))
+        sides = [_by_first_new_provider(lines, position) for position in range(len(RESPONSE_FEEDS))]
+        return salted_join([sides[0], *(side.drop("idCard") for side in sides[1:])], "key").select(*REPORT_COLUMNS)
+
 
+def _by_first_new_provider(lines: DataFrame, position: int) -> DataFrame:
+    """One provider's lines, keyed by identity number and by which provider's line is a row's first new one.
 
-def _by_provider(features: DataFrame) -> PerProvider[DataFrame]:
-    return PerProvider(*(features.where(F.col("feed") == feed.name) for feed in RESPONSE_FEEDS))
+    A line before that provider's must be old, its own must be new, and a later one may be either.
+    """
+    feed = RESPONSE_FEEDS[position]
+    first_new, is_new = F.col("first_new"), F.col("is_new")
+    return (
+        lines.where(F.col("feed") == feed.name)
+        .withColumn("first_new", F.explode(F.lit(list(range(len(RESPONSE_FEEDS))))))
+        .where((first_new < position) | (is_new == (first_new == position)))
+        .select(F.concat(first_new.cast("string"), "idCard").alias("key"), "line_id", *feed.columns)
+    )

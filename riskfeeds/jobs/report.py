@@ -4,13 +4,11 @@ Keys compare exactly. A null ``idCard`` joins nothing, ``""`` is a key like any
 with *a*, *b* and *c* valid lines in the three feeds gives *a·b·c* rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfeeds.jobs.intake import append_quarantine
 from riskfeeds.operators import validation
-from riskfeeds.operators.joins import HotKey, salted_join
+from riskfeeds.operators.joins import salted_join
 from riskfeeds.providers.feeds import RESPONSE_FEEDS, Feed, PerProvider, valid_features
 from riskfeeds.schemas import REPORT_COLUMNS
 from riskfeeds.session import map_together
@@ -54,7 +52,7 @@ def stored_features(responses: PerProvider[DataFrame]) -> PerProvider[DataFrame]
     return PerProvider(*map_together(responses.ja.sparkSession, materialize, valid_features(responses)))
 
 
-def join_features(features: PerProvider[DataFrame], hot_keys: Sequence[HotKey] | None = None) -> DataFrame:
+def join_features(features: PerProvider[DataFrame]) -> DataFrame:
     """Join the providers' stored feature tables into report rows."""
     sides = [rows.select("line_id", *feed.columns) for feed, rows in zip(RESPONSE_FEEDS, features)]
-    return salted_join(sides, "idCard", hot_keys).select(*REPORT_COLUMNS)
+    return salted_join(sides, "idCard").select(*REPORT_COLUMNS)

@@ -24,7 +24,9 @@ class ReportTable:
 
     def create(self, archive_lines: DataFrame) -> None:
         """Start from each applicant's last archived row, unless the table has been started before."""
-        self._versions.commit(0, merge_reports(archive.last_reports(archive_lines), self.read()).write.parquet)
+        untouched = {"action": F.lit("kept"), "changed_fields": F.lit(None).cast(INT)}
+        rows = archive.last_reports(archive_lines).select(*REPORT_COLUMNS).withColumns(untouched)
+        self._versions.commit(0, rows.write.parquet)
 
     def merge(self, reports: DataFrame) -> None:
         """Merge in reports with one row per ``idCard``. A new row replaces the old one whole."""

@@ -5,8 +5,7 @@ they are on opposite sides of some hub, as the owner of a phone and someone who
 and *b* nodes on its sides stands for *a·b* pairs, so the pairs of a crowded hub are never written out.
 """
 
-from itertools import count
-
+from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,8 @@ from riskfeeds.sources.scratch import materialize, materialize_counted, material
 CROWDED_ABOVE = 16
 """A hub is crowded if both its sides have more nodes than this. Other hubs give that many pairs per link."""
 
+_HOPS_PER_PASS = 8
+
 
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for the source nodes and all that can reach one, at any distance.
@@ -46,40 +47,35 @@ def diffuse(
     """Solve ``value = (1 - pull) * prior + pull * (mean value of the neighbours)`` to within ``tolerance``.
 
     ``priors`` has a row ``(node, prior)`` for every node; the result adds ``neighbours`` and ``value``. A node
-    without neighbours keeps its prior. Chebyshev weights about halve the number of iterations (Golub and
-    Varga, "Chebyshev semi-iterative methods", 1961).
+    without neighbours keeps its prior.
+
+    Each pass measures how far the values miss the equation and corrects them with a Chebyshev polynomial of
+    the neighbour mean, which takes about half the hops of plain iteration (Golub and Varga, "Chebyshev
+    semi-iterative methods", 1961).
     """
-    if not 0 <= pull < 1:
-        raise ValueError("pull must be at least 0 and below 1")
+    if not 0 < pull < 1:
+        raise ValueError("pull must lie between 0 and 1")
     neighbourhoods = Neighbourhoods(links, crowded_above)
-    degrees = neighbourhoods.sums(priors.select("node", F.lit(1).alias("value")))
-    prior, value, target = F.col("prior"), F.col("value"), F.col("target")
-    state = materialize(
-        priors.join(degrees, "node").select(
-            "node", "prior", F.col("total").alias("neighbours"), prior.alias("value"), prior.alias("previous")
-        )
-    )
-    weight = 1.0
-    for step in count(1):
-        advanced = (
-            state.join(neighbourhoods.sums(state.select("node", "value")), "node")
-            .withColumn("target", (1 - pull) * prior + pull * F.col("total") / F.col("neighbours"))
-            .select(
-                "node",
-                "prior",
-                "neighbours",
-                (weight * target + (1 - weight) * F.col("previous")).alias("value"),
-                value.alias("previous"),
-                "target",
-            )
-        )
-        state, residual = materialize_measured(advanced, F.max(F.abs(target - F.col("previous"))))
-        # The equation contracts by ``pull``, which bounds the distance from ``target`` to the solution.
-        if residual is None or residual * pull / (1 - pull) <= tolerance:
+    degrees = neighbourhoods.sums(priors.select("node", F.lit(1).alias("value"))).toDF("node", "neighbours")
+    nodes = materialize(priors.select("node", "prior").join(degrees, "node"))
+    pulled = pull * F.col("total") / F.col("neighbours")
+    values = nodes.withColumn("value", F.col("prior"))
+    while True:
+        missed_by = (1 - pull) * F.col("prior") + pulled - F.col("value")
+        checked = values.join(neighbourhoods.sums(values), "node").select(*values.columns, missed_by.alias("miss"))
+        state, worst = materialize_measured(checked, F.max(F.abs("miss")))
+        # The equation contracts by ``pull``, so no value is further from the solution than this.
+        if (worst or 0) / (1 - pull) <= tolerance:
             break
-        weight = 1 / (1 - pull**2 * (0.5 if step == 1 else weight / 4))
-    return priors.join(state.select("node", "neighbours", "target"), "node", "left").select(
-        *priors.columns, F.zeroifnull("neighbours").alias("neighbours"), F.coalesce(target, prior).alias("value")
+        highest, *lower = _inverse_coefficients(pull)
+        correction = state.select("node", (highest * F.col("miss")).alias("value"))
+        for coefficient in lower:
+            term = coefficient * F.col("miss") + pulled
+            correction = state.join(neighbourhoods.sums(correction), "node").select("node", term.alias("value"))
+        corrected = state.join(correction.toDF("node", "correction"), "node")
+        values = materialize(corrected.select(*nodes.columns, F.expr("value + correction").alias("value")))
+    return priors.join(state.select("node", "neighbours", "value"), "node", "left").select(
+        *priors.columns, F.zeroifnull("neighbours").alias("neighbours"), F.coalesce("value", "prior").alias("value")
     )
 
 
@@ -104,10 +100,12 @@ class Neighbourhoods:
 
     def sums(self, values: DataFrame) -> DataFrame:
         """From ``(node, value)`` to ``(node, total)``, for the nodes that have neighbours."""
-        shares = lookup(self._pairs, values.toDF("other", "value"), "other").select("node", "value")
+        values, shares = values.select("node", "value"), []
         if self._members is not None:
-            shares = shares.unionByName(self._from_crowds(values))
-        return shares.groupBy("node").agg(F.sum("value").alias("total"))
+            values = materialize(values)
+            shares.append(self._from_crowds(values))
+        shares.append(lookup(self._pairs, values.toDF("other", "value"), "other").select("node", "value"))
+        return union_all(shares).groupBy("node").agg(F.sum("value").alias("total"))
 
     def _from_crowds(self, values: DataFrame) -> DataFrame:
         members = self._members.join(values, "node")
@@ -122,6 +120,12 @@ class Neighbourhoods:
         return lookup(members, facing, "crowd").select("node", share.alias("value"))
 
 
+def _inverse_coefficients(radius: float) -> list[float]:
+    """The polynomial ``p`` that keeps ``1 - (1 - x) p(x)`` smallest for ``|x| <= radius``, highest power first."""
+    error = Chebyshev.basis(_HOPS_PER_PASS + 1, domain=[-radius, radius]).convert(kind=Polynomial)
+    return ((1 - error / error(1)) // Polynomial([1, -1])).coef[::-1].tolist()
+
+
 def _two_sided(links: DataFrame) -> DataFrame:
     """The links of hubs with nodes on both sides, with the number of nodes on the ``smaller_side``."""
     smaller_side = F.least(F.count_if("side"), F.count_if(~F.col("side"))).alias("smaller_side")

@@ -75,15 +75,14 @@ def with_shard(rows: DataFrame, key: str, side: int, hot_keys: Sequence[HotKey])
     return rows.join(F.broadcast(plan), key, "left").select(*rows.columns, shard.alias(SHARD))
 
 
-def salted_join(sides: Sequence[DataFrame], key: str, hot_keys: Sequence[HotKey] | None = None) -> DataFrame:
+def salted_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     """Inner-join any number of tables on one text key, shuffling each once and splitting hot keys.
 
     Adaptive execution cannot do this by itself: it leaves chained joins on one key alone, and it weighs a
-    key by the bytes it reads, not by the rows that its repeats multiply into. Unless ``hot_keys`` are given,
-    the sides are read twice, so they should be stored tables.
+    key by the bytes it reads, not by the rows that its repeats multiply into. The sides are read twice, so
+    they should be stored tables.
     """
-    if hot_keys is None:
-        hot_keys = find_hot_keys(sides, key)
+    hot_keys = find_hot_keys(sides, key)
     if not hot_keys:
         return reduce(lambda joined, side: joined.join(side, key), sides)
     # A stated partition count keeps adaptive execution from merging the shards again.

@@ -1,5 +1,6 @@
 """From raw lines to typed records and flat columns. Nothing here shuffles."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -64,11 +65,23 @@ def follow_paths(rows: DataFrame, paths: Mapping[str, KeyPath], text: str = "lin
     ``record`` is null where the text is no JSON object at all.
     """
     keys = {name: tuple(path.split(".") if isinstance(path, str) else path) for name, path in paths.items()}
-    levels = sorted({path[:depth] for path in keys.values() for depth in range(1, len(path))})
-    broken = " OR ".join(["false", *(f"{_field((*level, BROKEN))} IS TRUE" for level in levels)])
-    parsed = parse(rows, _tree_of(keys.values()), text, encoded_levels=True)
-    values = [f"{_field(path)} AS {quoted(name)}" for name, path in keys.items()]
-    return parsed.selectExpr("*", *values, f"({broken}) AS broken")
+    if not keys or not all(keys.values()):
+        raise ValueError("at least one path is needed, and each needs at least one key")
+    if taken := {*rows.columns, "record", "broken"}.intersection(keys):
+        raise ValueError(f"these names are taken: {sorted(taken)}")
+    parsed, values, faults = rows, {}, {"false"}
+    for number, tree in enumerate(_into_trees(keys.values())):
+        column = f"record{number or ''}"
+        parsed = parse(parsed, _schema_of(tree), text, column, encoded_levels=True)
+        for path in tree:
+            values[path] = _field(column, path)
+            faults.update(f"{_field(column, (*path[:depth], BROKEN))} IS TRUE" for depth in range(1, len(path)))
+    return parsed.selectExpr(
+        *map(quoted, rows.columns),
+        "record",
+        *(f"{values[path]} AS {quoted(name)}" for name, path in keys.items()),
+        f"({' OR '.join(sorted(faults))}) AS broken",
+    )
 
 
 def extract_paths(rows: DataFrame, paths: Mapping[str, KeyPath], text: str = "line") -> DataFrame:
@@ -76,6 +89,20 @@ def extract_paths(rows: DataFrame, paths: Mapping[str, KeyPath], text: str = "li
     return follow_paths(rows, paths, text).where(F.col("record").isNotNull()).drop("record", text)
 
 
+def explode_members(rows: DataFrame, json_object: str, key: str, value: str) -> DataFrame:
+    """One row per key of an object parsed as a map, in place of it. Of a key given twice, the last counts."""
+    keep = [name for name in rows.columns if name != json_object]
+    keys = F.map_keys(json_object)
+    if_repeated = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
+    comes_again = F.array_contains(F.slice("_keys", F.col("_place") + 2, F.size("_keys")), F.col(key))
+    return (
+        rows.withColumn("_keys", if_repeated)
+        .select(*keep, "_keys", F.posexplode(json_object).alias("_place", key, value))
+        .where(F.col("_keys").isNull() | ~comes_again)
+        .select(*keep, key, value)
+    )
+
+
 def stack_lists(rows: DataFrame, keep: Sequence[str], lists: Sequence[str]) -> DataFrame:
     """One row per element of several list columns, with its ``list_name`` and position ``pos``.
 
@@ -102,23 +129,34 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
-def _field(path: Sequence[str]) -> str:
-    return ".".join(["record", *map(quoted, path)])
+def _field(column: str, path: Sequence[str]) -> str:
+    return ".".join([column, *map(quoted, path)])
+
+
+def _into_trees(paths: Iterable[tuple[str, ...]]) -> list[list[tuple[str, ...]]]:
+    """Group the paths so that each group fits one schema. That is nearly always a single group."""
+    trees: list[list[tuple[str, ...]]] = []
+    for path in paths:
+        tree = next((tree for tree in trees if not any(_clash(path, other) for other in tree)), None)
+        if tree is None:
+            trees.append(tree := [])
+        tree.append(path)
+    return trees
+
+
+def _clash(first: tuple[str, ...], second: tuple[str, ...]) -> bool:
+    """Whether one path ends where the other goes on, or they part at keys that differ only by case."""
+    for one, other in zip(first, second):
+        if one != other:
+            return one.lower() == other.lower()
+    return len(first) != len(second)
 
 
-def _tree_of(paths: Iterable[tuple[str, ...]]) -> StructType:
+def _schema_of(paths: Iterable[tuple[str, ...]]) -> StructType:
     """The schema that holds exactly these paths, so that a shared level is parsed once."""
-    below: dict[str, set[tuple[str, ...]]] = {}
+    below = defaultdict(list)
     for key, *rest in paths:
-        below.setdefault(key, set()).add(tuple(rest))
-    if not below or len({key.lower() for key in below}) < len(below):
-        raise ValueError(f"paths need keys that differ by more than case, not {sorted(below)}")
-    fields = {}
-    for key, rests in below.items():
-        if rests == {()}:
-            fields[key] = TEXT
-        elif () in rests:
-            raise ValueError(f"one path ends at {key!r} while another goes on; extract them separately")
-        else:
-            fields[key] = _tree_of(sorted(rests)).add(BROKEN, BooleanType())
-    return record(**fields)
+        below[key].append(tuple(rest))
+    return record(
+        **{key: _schema_of(rests).add(BROKEN, BooleanType()) if rests[0] else TEXT for key, rests in below.items()}
+    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeeds.functions.times import time_literal
 from riskfeeds.jobs import intake
 from riskfeeds.jobs.tz_report_store import TzReportStore
 from riskfeeds.operators import records, validation
@@ -94,8 +93,7 @@ def load_tz_report_store(spark: SparkSession, tables: str) -> DataFrame:
     """The TZ report table after one load per calendar month."""
     work = scratch_path(spark, "tz-reports")
     store = TzReportStore(spark, f"{work}/reports", f"{work}/quarantine")
-    lines, landed_at = inputs.lines_of(spark, tables, TZ_RESPONSES), F.col("landed_at")
+    lines = inputs.lines_of(spark, tables, TZ_RESPONSES)
     for start, end in inputs.landing_months([lines]):
-        month = lines.where((landed_at >= time_literal(start)) & (landed_at < time_literal(end)))
-        store.load(month, load_number=start.year * 100 + start.month)
+        store.load(landing.landed_between(lines, start, end), load_number=start.year * 100 + start.month)
     return store.read()

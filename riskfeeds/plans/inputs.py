@@ -13,9 +13,14 @@ from riskfeeds.sources import landing
 from riskfeeds.sources.scratch import scratch_path
 
 
+def table_of(tables: str, feed: Feed) -> str:
+    """Where one feed's landing table lies."""
+    return f"{tables}/{feed.name}.parquet"
+
+
 def lines_of(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
     """The lines of one feed."""
-    return landing.read_table(spark, f"{tables}/{feed.name}.parquet")
+    return landing.read_table(spark, table_of(tables, feed))
 
 
 def lines_by_feed(spark: SparkSession, tables: str, feeds: Iterable[Feed]) -> dict[str, DataFrame]:

@@ -16,7 +16,12 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A plan's statement, together with the shared relations it uses."""
+    """A plan's statement, ready to run."""
+    return with_shared_relations((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_relations(body: str) -> str:
+    """A statement together with the definitions of the shared relations it uses."""
     shared = _texts(_FOLDER / "shared")
     used: dict[str, str] = {}
 
@@ -26,7 +31,6 @@ def statement(name: str) -> str:
                 include_used_by(shared[relation])
                 used[relation] = shared[relation]
 
-    body = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     include_used_by(body)
     if not used:
         return body

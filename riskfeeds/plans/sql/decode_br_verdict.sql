@@ -13,10 +13,14 @@ SELECT
     reduce([doc::TEXT, 'RiskStrategy', 'Rule', 'weight'], lambda v, k: try(v ->> k)) AS strategy_rule_weight,
     reduce([doc::TEXT, 'Rule', 'result', 'final_decision'], lambda v, k: try(v ->> k)) AS rule_decision,
     reduce([doc::TEXT, 'Rule', 'result', 'final_weight'], lambda v, k: try(v ->> k)) AS rule_weight,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF076', 'weight'], lambda v, k: try(v ->> k)) AS qjf076_weight,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF076', 'name_rule'], lambda v, k: try(v ->> k)) AS qjf076_name_rule,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'weight'], lambda v, k: try(v ->> k)) AS qjf077_weight,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'name_rule'], lambda v, k: try(v ->> k)) AS qjf077_name_rule,
+    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF076', 'weight'], lambda v, k: try(v ->> k))
+        AS qjf076_weight,
+    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF076', 'name_rule'], lambda v, k: try(v ->> k))
+        AS qjf076_name_rule,
+    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'weight'], lambda v, k: try(v ->> k))
+        AS qjf077_weight,
+    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'name_rule'], lambda v, k: try(v ->> k))
+        AS qjf077_name_rule,
     reduce([doc::TEXT, 'Flag', 'applyloanstr'], lambda v, k: try(v ->> k)) AS flag_applyloanstr,
     reduce([doc::TEXT, 'Flag', 'riskstrategy'], lambda v, k: try(v ->> k)) AS flag_riskstrategy,
     reduce([doc::TEXT, 'Flag', 'ruleapplyloan'], lambda v, k: try(v ->> k)) AS flag_ruleapplyloan

@@ -25,14 +25,16 @@ SELECT
     try_cast(regexp_extract((sums -> 'overdue_sum')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS overdue_sum,
     try_cast(regexp_extract((sums -> 'loan_offer_sum')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS loan_offer_sum,
     try_cast(regexp_extract((sums -> 'overdue_repay_sum')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS overdue_repay_sum,
-    try_cast(regexp_extract((counts -> 'apply_request_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS apply_request_count,
+    try_cast(regexp_extract((counts -> 'apply_request_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER)
+        AS apply_request_count,
     try_cast(regexp_extract((counts -> 'repay_fail_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS repay_fail_count,
     try_cast(regexp_extract((counts -> 'apply_reject_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS apply_reject_count,
     try_cast(regexp_extract((counts -> 'verif_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS verif_count,
     try_cast(regexp_extract((counts -> 'repay_remind_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS repay_remind_count,
     try_cast(regexp_extract((counts -> 'loan_offer_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS loan_offer_count,
     try_cast(regexp_extract((counts -> 'overdue_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS overdue_count,
-    try_cast(regexp_extract((counts -> 'overdue_replay_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS overdue_replay_count,
+    try_cast(regexp_extract((counts -> 'overdue_replay_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER)
+        AS overdue_replay_count,
     try_cast(regexp_extract((counts -> 'register_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) AS register_count,
     levels ->> 'max_repay_amount_level' AS max_repay_amount_level,
     levels ->> 'ave_apply_request_amount_level' AS ave_apply_request_amount_level,

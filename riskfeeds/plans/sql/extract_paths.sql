@@ -4,9 +4,11 @@ SELECT
     reduce([doc::TEXT, 'ApplyLoanStr', 'd7', 'id', 'nbank', 'allnum'], lambda v, k: try(v ->> k)) AS d7_applications,
     reduce([doc::TEXT, 'ApplyLoanStr', 'd15', 'cell', 'nbank', 'orgnum'], lambda v, k: try(v ->> k)) AS d15_lenders,
     reduce([doc::TEXT, 'ApplyLoanStr', 'm12', 'cell', 'bank', 'tra_orgnum'], lambda v, k: try(v ->> k)) AS m12_banks,
-    reduce([doc::TEXT, 'ApplyLoanStr', 'lst', 'cell', 'nbank', 'inteday'], lambda v, k: try(v ->> k)) AS days_since_last,
+    reduce([doc::TEXT, 'ApplyLoanStr', 'lst', 'cell', 'nbank', 'inteday'], lambda v, k: try(v ->> k))
+        AS days_since_last,
     reduce([doc::TEXT, 'RiskStrategy', 'Rule', 'decision'], lambda v, k: try(v ->> k)) AS rule_decision,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'weight'], lambda v, k: try(v ->> k)) AS qjf077_weight,
+    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'weight'], lambda v, k: try(v ->> k))
+        AS qjf077_weight,
     len([l FOR l IN levels IF l IS NOT NULL AND try(json_type(l)) IS DISTINCT FROM 'OBJECT']) > 0 AS broken
 FROM (
     SELECT

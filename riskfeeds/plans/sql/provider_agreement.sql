@@ -7,7 +7,8 @@ WITH measures AS (
     FROM tz_latest_record
     UNION ALL
     SELECT 'br', idCard,
-        try_cast(regexp_extract(reduce([tree, 'm3', 'id', 'nbank', 'allnum'], lambda v, k: try(v ->> k)), '^[0-9]{1,9}$') AS INTEGER)
+        try_cast(regexp_extract(reduce([tree, 'm3', 'id', 'nbank', 'allnum'], lambda v, k: try(v ->> k)),
+            '^[0-9]{1,9}$') AS INTEGER)
     FROM br_latest_record
 ),
 pairs (provider_a, provider_b) AS (VALUES ('ja', 'tz'), ('ja', 'br'), ('tz', 'br')),

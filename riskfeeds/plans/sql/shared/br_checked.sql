@@ -6,8 +6,10 @@ SELECT
     lower(reduce([doc::TEXT, 'RiskStrategy', 'final_decision'], lambda v, k: try(v ->> k))) AS decision,
     coalesce(reduce([tree, 'm3', 'id', 'nbank', 'tot_mons'], lambda v, k: try(v ->> k)), '') AS tot_mons_str,
     coalesce(reduce([tree, 'm6', 'cell', 'nbank', 'oth_orgnum'], lambda v, k: try(v ->> k)), '') AS oth_orgnum_str,
-    coalesce(reduce([tree, 'm12', 'id', 'nbank', 'nsloan_orgnum'], lambda v, k: try(v ->> k)), '') AS m12_nsloan_orgnum_str,
-    coalesce(reduce([tree, 'm12', 'cell', 'nbank', 'night_allnum'], lambda v, k: try(v ->> k)), '') AS m12_night_allnum_str,
+    coalesce(reduce([tree, 'm12', 'id', 'nbank', 'nsloan_orgnum'], lambda v, k: try(v ->> k)), '')
+        AS m12_nsloan_orgnum_str,
+    coalesce(reduce([tree, 'm12', 'cell', 'nbank', 'night_allnum'], lambda v, k: try(v ->> k)), '')
+        AS m12_night_allnum_str,
     [
         tree,
         reduce([tree, 'm3'], lambda v, k: try(v ->> k)),

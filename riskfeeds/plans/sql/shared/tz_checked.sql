@@ -12,8 +12,10 @@ WITH sliced AS (
 counted AS (
     SELECT
         *,
-        [try_cast(regexp_extract((e -> 'loan_offer_sum')::VARCHAR, '^-?[0-9]+$') AS INTEGER) FOR e IN events_m1] AS loans,
-        [try_cast(regexp_extract((e -> 'verif_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER) FOR e IN platforms_m6] AS checks
+        [try_cast(regexp_extract((e -> 'loan_offer_sum')::VARCHAR, '^-?[0-9]+$') AS INTEGER)
+            FOR e IN events_m1] AS loans,
+        [try_cast(regexp_extract((e -> 'verif_count')::VARCHAR, '^-?[0-9]+$') AS INTEGER)
+            FOR e IN platforms_m6] AS checks
     FROM sliced
 )
 SELECT

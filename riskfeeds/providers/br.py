@@ -7,7 +7,7 @@ record and as a flat special-list record. In responses, every object may arrive
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfeeds.functions.json_text import entries
+from riskfeeds.functions.json_text import member
 from riskfeeds.functions.values import ascii_lower
 from riskfeeds.operators import records, validation
 from riskfeeds.operators.selection import latest
@@ -125,23 +125,18 @@ def applications(lines: DataFrame) -> DataFrame:
         for period in BR_PERIODS
         for match in BR_MATCHES
     )
-    keep = ["line_id", "idCard", "period", "matched_by"]
-    return (
-        decode(lines, "idCard", "ApplyLoanStr")
-        .selectExpr("line_id", "idCard", f"inline(array({branches}))")
-        .where(F.col("lenders").isNotNull())
-        .select(*keep, F.inline(entries(F.col("lenders"))).alias("lender", "metrics"))
-        .select(*keep, "lender", F.inline(entries(F.col("metrics"))).alias("metric", "value"))
-    )
+    trees = decode(lines, "idCard", "ApplyLoanStr").selectExpr("line_id", "idCard", f"inline(array({branches}))")
+    lenders = records.explode_members(trees, "lenders", "lender", "metrics")
+    return records.explode_members(lenders, "metrics", "metric", "value")
 
 
 def flat_applications(lines: DataFrame) -> DataFrame:
     """One row per key ``als_<period>_<matched_by>_<lender>_<metric>`` of each flat intent record."""
-    pairs = records.parse(lines, open_record()).select("line_id", entries(F.col("record")).alias("pairs"))
-    call = F.expr("get(filter(pairs, pair -> pair.key = 'swift_number'), 0).value")
+    intents = records.parse(lines, open_record()).select(
+        "line_id", member("record", "swift_number").alias("swift_number"), "record"
+    )
     return (
-        records.evaluate_once(pairs, "swift_number", call)
-        .select("line_id", "swift_number", F.inline_outer("pairs"))
+        records.explode_members(intents, "record", "key", "value")
         .where(F.col("key").rlike(_APPLICATION_KEY))
         .withColumn("pieces", F.split("key", "_", 5))
         .select(

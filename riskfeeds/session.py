@@ -1,9 +1,10 @@
 """Creating a Spark session, reading its settings and running independent actions side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,10 +15,15 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Landing tables expand about twelvefold into JSON that must be parsed, so tasks get smaller splits.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CANCEL_SECONDS = 0.2
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -47,11 +53,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark action per item at the same time, so that none waits for another's last tasks."""
+    """Run one Spark action per item at the same time, so that none waits for another's last tasks.
+
+    If one fails, the others are cancelled and its error is raised.
+    """
+    tag = f"together-{uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action(item)
+
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        finished, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            running = wait(running, timeout=_CANCEL_SECONDS).not_done
+    return [future.result() for future in futures if future in finished]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

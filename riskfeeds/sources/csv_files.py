@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from riskfeeds.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
-from riskfeeds.functions.values import is_blank
+from riskfeeds.functions.values import is_blank, is_filled
 from riskfeeds.sources import landing
 
 
@@ -21,7 +21,14 @@ def read_csv(
     if multi_line:
         reader = reader.options(multiLine=True, lineSep="\n")
     rows = reader.csv(path, schema=schema)
-    return rows.select(*schema.names) if schema else rows
+    if schema:
+        rows = rows.select(*schema.names)
+    if multi_line and len(rows.columns) > 1:
+        # Only the line-wise reader skips lines of white space by itself.
+        first, *others = rows.columns
+        is_white_space = is_filled(first) & is_blank(first) & F.coalesce(*others).isNull()
+        rows = rows.where(~is_white_space)
+    return rows
 
 
 def append_csv(rows: DataFrame, path: str, strip: bool = False) -> None:

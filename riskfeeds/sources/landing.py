@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from riskfeeds.functions.times import epoch_micros, from_epoch_micros, from_instant, time_literal
@@ -21,17 +22,18 @@ from riskfeeds.schemas import TEXT, record
 LANDED_LINE = record(line_id=LongType(), file_name=TEXT, landed_at=TimestampNTZType(), line=TEXT)
 
 _LANDING_TIME_FOLDER = "landed_micros"
+# Spark silently skips a file written a week before the newest one, but catch-up files can be weeks old.
+_OLDEST_FILE = "365d"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a landing table."""
-    return without_heartbeats(spark.read.schema(LANDED_LINE).parquet(path, recursiveFileLookup=True))
+    return without_heartbeats(spark.read.schema(LANDED_LINE).parquet(path).select(*LANDED_LINE.names))
 
 
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The lines and heartbeats of a landing table as they are appended, at most ``max_files`` files per batch."""
-    reader = spark.readStream.options(**_batch_limit(max_files)).schema(LANDED_LINE)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return _watcher(spark, max_files).schema(LANDED_LINE).parquet(path, recursiveFileLookup=True)
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +48,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The lines of a folder's files as they land, starting with those already there. They have no ids."""
-    return _describe(spark.readStream.options(**_batch_limit(max_files)).text(path, lineSep="\n"))
+    return _describe(_watcher(spark, max_files).text(path, lineSep="\n"))
 
 
 def write_folder(lines: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
@@ -78,6 +80,12 @@ def write_heartbeat(spark: SparkSession, path: str, time: datetime) -> None:
     write_table(spark.range(1, numPartitions=1).withColumns({**empty, "landed_at": time_literal(time)}), path)
 
 
+def landed_between(lines: DataFrame, since: datetime | None, until: datetime) -> DataFrame:
+    """The lines that landed from ``since``, or from the start, to just before ``until``."""
+    earlier = lines.where(F.col("landed_at") < time_literal(until))
+    return earlier.where(F.col("landed_at") >= time_literal(since)) if since else earlier
+
+
 def without_heartbeats(rows: DataFrame) -> DataFrame:
     """Only the rows that stand for a line."""
     return rows.where(F.col("line_id").isNotNull())
@@ -91,5 +99,6 @@ def _describe(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", landed_at.alias("landed_at"), F.col("value").alias("line"))
 
 
-def _batch_limit(max_files: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": max_files} if max_files else {}
+def _watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _OLDEST_FILE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

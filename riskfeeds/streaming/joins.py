@@ -28,6 +28,8 @@ from riskfeeds.streaming.runner import (
     with_clock,
 )
 
+_CLOCK_CHANGE = timedelta(hours=2)
+
 
 def start_report(
     spark: SparkSession,
@@ -91,7 +93,9 @@ def start_intent_checks(
             records.extract_keys(landing.read_table(spark, table), ["swift_number"])
             for table in (intent_table, special_table)
         )
-        return find_hot_keys([rows.where(is_filled("swift_number")) for rows in calls], "swift_number")
+        found = find_hot_keys([rows.where(is_filled("swift_number")) for rows in calls], "swift_number")
+        # Intents are always the side that is dealt out, as each copy of one could be reported as unmatched.
+        return [hot._replace(side=0) for hot in found]
 
     hot_keys = _pinned(spark, schedule, hot_in_backlog)
     intent_keys = ["swift_number", "rs_product_name", "rs_Rule_decision"]
@@ -168,10 +172,13 @@ def _join_key(key: str, shard: Column) -> Column:
 
 def _meet(left: str, right: str, within: timedelta) -> Column:
     """Whether two sides, named by their columns' prefix, have the same key and landed close enough."""
-    reach = f"INTERVAL {int(within.total_seconds())} SECONDS"
-    return F.expr(
-        f"{left}_key = {right}_key AND {right}_time >= {left}_time - {reach} AND {right}_time <= {left}_time + {reach}"
-    )
+    first, second = F.col(f"{left}_time"), F.col(f"{right}_time")
+    is_close = F.abs(F.unix_micros(second) - F.unix_micros(first)) <= within // timedelta(microseconds=1)
+    # Spark learns from a range when to forget a line, but counts its days by the session's calendar. The range
+    # therefore leaves room for a change of the clocks, and the exact test is kept out of Spark's sight.
+    reach = F.lit(within + _CLOCK_CHANGE)
+    same_key = F.col(f"{left}_key") == F.col(f"{right}_key")
+    return same_key & second.between(first - reach, first + reach) & is_close.eqNullSafe(True)
 
 
 def _pinned(spark: SparkSession, schedule: Schedule, find: Callable[[], list[HotKey]]) -> list[HotKey]:

@@ -2,19 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskfeeds.functions.times import time_literal
 from riskfeeds.operators.records import union_all
 from riskfeeds.session import map_together, overridden, shuffle_partitions
 from riskfeeds.sources import landing
 from riskfeeds.streaming.runner import await_all
 
-_LINES_PER_STATE_PARTITION = 1_000_000
+_LINES_PER_STATE_PARTITION = 25_000
 
 
 def replay(
@@ -37,17 +37,21 @@ def replay(
     span = last + timedelta(seconds=1) - first
     cuts = [first + span * step / deliveries for step in range(deliveries + 1)]
 
-    def deliver(path: str, since: datetime, until: datetime) -> None:
-        landed_at = F.col("landed_at")
-        land(history[path].where((landed_at >= time_literal(since)) & (landed_at < time_literal(until))), path)
-        if then_quiet_for and until == cuts[-1]:
+    def deliver(path: str, since: datetime, until: datetime, is_closing: bool) -> None:
+        land(landing.landed_between(history[path], since, until), path)
+        if is_closing:
             landing.write_heartbeat(spark, path, last + then_quiet_for)
 
-    # Every state partition writes files in every batch, and adaptive execution cannot merge them.
-    needed = max(spark.sparkContext.defaultParallelism, size // _LINES_PER_STATE_PARTITION)
-    partitions = {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
+    # Every state partition writes files in every batch, and adaptive execution cannot merge small ones.
+    partitions = min(1 + size // _LINES_PER_STATE_PARTITION, shuffle_partitions(spark))
     for since, until in pairwise(cuts):
-        map_together(spark, lambda path: deliver(path, since, until), history)
-        with overridden(spark, partitions):
+        is_closing = then_quiet_for is not None and until == cuts[-1]
+        map_together(spark, partial(deliver, since=since, until=until, is_closing=is_closing), history)
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            # A batch without lines only acts on the watermark, which the next delivery does anyway.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_closing).lower(),
+        }
+        with overridden(spark, settings):
             started = start()
         await_all([started] if isinstance(started, StreamingQuery) else started)
