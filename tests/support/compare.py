@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from riskfeeds.plans import sql
 from riskfeeds.providers.feeds import FEEDS
 
 TABLE_NAMES = (*FEEDS, "report_archive")
@@ -21,6 +22,11 @@ def run_sql(statement: str, tables: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def ask(question: str, tables: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared relations."""
+    return rows_of(run_sql(sql.with_shared_relations(question), tables))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A result's rows as plain tuples."""
     if isinstance(result, DataFrame):
@@ -42,6 +48,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark will run for the rows, or the one it ended up running."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _without_fractions(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float)]
 
