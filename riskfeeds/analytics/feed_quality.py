@@ -1,6 +1,8 @@
 """Are the feeds arriving, and is what they say complete and consistent?"""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +50,32 @@ def daily_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def call_completeness(br_lines: DataFrame, intent_lines: DataFrame, special_lines: DataFrame) -> DataFrame:
+    """Per day on which BR calls were first seen: how many reached each of BR's three feeds, and how quickly.
+
+    A call is ``complete`` once it is in all three; its wait runs from its first line until then.
+    """
+    feeds = {"responses": br_lines, "intents": intent_lines, "checks": special_lines}
+    calls = {name: records.extract_keys(lines, ["swift_number"]) for name, lines in feeds.items()}
+    arrivals = (F.min(F.when(F.col("feed") == name, F.col("landed_at"))).alias(name) for name in feeds)
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in feeds))
+    wait = F.when(is_complete, (F.greatest(*feeds) - F.least(*feeds)).cast("decimal(19, 6)").cast("double") / 60)
+    return (
+        records.union_labelled("feed", calls)
+        .where(is_filled("swift_number"))
+        .groupBy("swift_number")
+        .agg(*arrivals)
+        .groupBy(F.least(*feeds).cast("date").alias("day"))
+        .agg(
+            F.count("*").alias("calls"),
+            *(F.count(name).alias(f"in_{name}") for name in feeds),
+            F.count(wait).alias("complete"),
+            F.avg(wait).alias("mean_wait_minutes"),
+            F.max(wait).alias("max_wait_minutes"),
+        )
+    )
+
+
 def fill_profile(responses: PerProvider[DataFrame]) -> DataFrame:
     """Per report feature and month: how often it is null, empty or filled, and its most frequent value."""
     values = records.union_all(

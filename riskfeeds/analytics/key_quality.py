@@ -1,11 +1,12 @@
 """How well the identity number works as the report's join key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfeeds.functions.values import ascii_upper, filled, is_filled, most_frequent
 from riskfeeds.operators import records
-from riskfeeds.providers.feeds import PerProvider, valid_features
+from riskfeeds.operators.selection import LANDING_ORDER
+from riskfeeds.providers.feeds import RESPONSE_FEEDS, PerProvider, valid_features
 from riskfeeds.sources.scratch import materialize_measured
 
 _LINE_COUNTS = PerProvider("ja_lines", "tz_lines", "br_lines")
@@ -38,6 +39,34 @@ def provider_coverage(responses: PerProvider[DataFrame]) -> DataFrame:
     return _lines_per_key(keys, "matching", "key").groupBy("matching", *known).agg(F.count("*").alias("applicants"))
 
 
+def retry_list(responses: PerProvider[DataFrame]) -> DataFrame:
+    """Which provider to ask again about whom, so that an applicant who is missing from the report reaches it.
+
+    There is a row for each applicant named in any response and each feed without a valid line for them.
+    ``reason`` is that of the feed's latest line about them, or ``no_answer`` if it has none.
+    """
+    checked = {feed.name: feed.check(lines) for feed, lines in zip(RESPONSE_FEEDS, responses)}
+    answers = records.union_labelled("feed", checked).where(is_filled("idCard"))
+
+    def standing(feed: str) -> Column:
+        is_own = F.col("feed") == feed
+        return F.struct(
+            F.lit(feed).alias("feed"),
+            F.bool_or(is_own & F.col("reason").isNull()).alias("is_answered"),
+            F.count_if(is_own).alias("invalid_lines"),
+            F.max(F.when(is_own, F.struct(*LANDING_ORDER, "reason"))).alias("last"),
+        )
+
+    reason = F.coalesce("last.reason", F.lit("no_answer")).alias("reason")
+    return (
+        answers.groupBy("idCard")
+        .agg(F.array(*map(standing, checked)).alias("feeds"), F.min("landed_at").alias("waiting_since"))
+        .select("idCard", "waiting_since", F.inline("feeds"))
+        .where(~F.col("is_answered"))
+        .select("idCard", "feed", reason, "invalid_lines", "waiting_since")
+    )
+
+
 def identity_conflicts(responses: PerProvider[DataFrame]) -> DataFrame:
     """The identity numbers that come with more than one name or mobile, and the usual one of each."""
     people = records.union_all(records.extract_keys(lines, ["idCard", "realName", "mobile"]) for lines in responses)

@@ -5,11 +5,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfeeds.functions.times import month_of
-from riskfeeds.functions.values import as_count
+from riskfeeds.functions.times import exact_time, month_of
+from riskfeeds.functions.values import as_count, is_filled
 from riskfeeds.operators import records
 from riskfeeds.operators.joins import lookup
-from riskfeeds.operators.selection import LANDING_ORDER, latest, latest_side_by_side
+from riskfeeds.operators.selection import LANDING_ORDER, latest, latest_side_by_side, whole_row
 from riskfeeds.operators.timeline import with_count_below
 from riskfeeds.providers import ja, tz
 from riskfeeds.providers.feeds import PerProvider
@@ -57,6 +57,32 @@ def score_drift(tz_lines: DataFrame, band_width: int = 50) -> DataFrame:
     )
 
 
+def score_migration(tz_lines: DataFrame, band_width: int = 50) -> DataFrame:
+    """How returning applicants' short scores moved between bands, from their first report to their latest.
+
+    Reports are ordered by their own time, so a late or redelivered line is no new report. A band is named
+    by its lowest score, and ``share`` is of the applicants who started in that band.
+    """
+    reports = (
+        tz.decode(tz_lines, "idCard", "data.score_s", "data.report_info.time")
+        .select("idCard", exact_time("data.report_info.time").alias("time"), *LANDING_ORDER, "data.score_s")
+        .where(is_filled("idCard"))
+        .dropna()
+    )
+    report = whole_row(reports, ("time", *LANDING_ORDER), without=["idCard"])
+    first, last = F.col("first.score_s"), F.col("last.score_s")
+    from_band, to_band = (F.floor(score / band_width) * band_width for score in (first, last))
+    moves = materialize(
+        reports.groupBy("idCard")
+        .agg(F.min(report).alias("first"), F.max(report).alias("last"))
+        .where(F.col("first.time") < F.col("last.time"))
+        .groupBy(from_band.alias("from_band"), to_band.alias("to_band"))
+        .agg(F.count("*").alias("applicants"), F.avg(last.cast("bigint") - first).alias("mean_change"))
+    )
+    starters = moves.groupBy("from_band").agg(F.sum("applicants").alias("starters"))
+    return moves.join(starters, "from_band").select(*moves.columns, F.expr("applicants / starters AS share"))
+
+
 def gains_table(tz_lines: DataFrame) -> DataFrame:
     """Applicants and overdue applicants per decile of the short score. Equal scores share a decile."""
     reports = tz.decode(tz_lines, "idCard", "data.score_s", *tz.OVERDUES_IN_YEAR.paths).select(

@@ -68,7 +68,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the report folder without the copies that reruns appended."""
-    export.compact_archive(spark, args.source, args.destination, args.files)
+    export.compact_archive(read_folder(spark, args.source), args.destination, args.files)
 
 
 def _mask(spark: SparkSession, args: Namespace) -> None:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructField, StructType
 
 from riskfeeds.schemas import open_record, record
 
@@ -35,11 +35,8 @@ def parse_object(text: str, schema: StructType | MapType, encoded_levels: bool =
     With ``encoded_levels``, every nested object may also be a string that holds one. Such a schema consists
     of objects and text only.
     """
-    typed = _parse_exactly(text, schema)
-    if schema == _top_level(schema):
-        return F.expr(typed)
-    forgiving = _level_by_level(text, schema) if encoded_levels else _through_variant(text, schema)
-    return F.expr(f"coalesce({typed}, {forgiving})")
+    forgiving = _level_by_level(text, schema, is_root=True) if encoded_levels else _through_variant(text, schema)
+    return F.expr(_typed_first(text, schema, forgiving))
 
 
 def json_int(variant: str) -> Column:
@@ -85,12 +82,20 @@ def _parse_exactly(text: str, schema: DataType, then: Callable[[str], str] = str
     return _bind(parsed, "frame", then(f"if({whole}, frame.items[0], NULL)"))
 
 
+def _typed_first(text: str, schema: DataType, forgiving: str) -> str:
+    """One typed read of an object, and ``forgiving`` only where a mismatch is possible and happens."""
+    if not isinstance(schema, StructType | MapType):
+        return forgiving
+    typed = _parse_exactly(text, schema)
+    return typed if schema == _top_level(schema) else f"coalesce({typed}, {forgiving})"
+
+
 def _top_level(schema: StructType | MapType) -> StructType | MapType:
     """The schema with every value read as text, which any JSON object fits."""
     return open_record() if isinstance(schema, MapType) else record(*schema.names)
 
 
-def _level_by_level(text: str, schema: DataType) -> str:
+def _level_by_level(text: str, schema: DataType, is_root: bool = False) -> str:
     """Read each level as text and parse it anew, which treats objects and encoded objects alike."""
     if isinstance(schema, MapType):
         values = _level_by_level("member", schema.valueType)
@@ -98,10 +103,14 @@ def _level_by_level(text: str, schema: DataType) -> str:
     if not isinstance(schema, StructType):
         return text
 
+    def read_field(level: str, field: StructField) -> str:
+        member_text = f"{level}.{quoted(field.name)}"
+        value = _level_by_level(member_text, field.dataType)
+        # Mostly a sub-document is encoded as a whole, and then one typed call reads all of it.
+        return _typed_first(member_text, field.dataType, value) if is_root else value
+
     def assemble(level: str) -> str:
-        values = {
-            field.name: _level_by_level(f"{level}.{quoted(field.name)}", field.dataType) for field in schema
-        }
+        values = {field.name: read_field(level, field) for field in schema}
         if BROKEN in values:
             return f"if(frame IS NULL, NULL, {_struct({**values, BROKEN: f'{level} IS NULL'})})"
         return f"if({level} IS NULL, NULL, {_struct(values)})"

@@ -24,21 +24,11 @@ def month_of(time: str) -> Column:
     return F.substring(F.col(time).cast("date").cast("string"), 1, 7)
 
 
-def epoch_micros(time: str) -> Column:
-    """Microseconds from 1970 to a time."""
-    return F.expr(f"CAST(CAST({time} - {_EPOCH} AS decimal(19, 6)) * 1000000 AS bigint)")
-
-
-def from_epoch_micros(micros: Column | str) -> Column:
-    """The time that many microseconds after 1970."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
-
-
 def to_instant(time: str) -> Column:
     """A time as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
+    return F.timestamp_seconds(F.expr(f"{time} - {_EPOCH}").cast("decimal(19, 6)"))
 
 
 def from_instant(instant: Column | str) -> Column:
     """The UTC reading of a zoned timestamp."""
-    return from_epoch_micros(F.unix_micros(instant))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

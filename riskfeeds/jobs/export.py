@@ -8,7 +8,6 @@ from riskfeeds.jobs.report import run_report
 from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import PerProvider
 from riskfeeds.schemas import REPORT, REPORT_COLUMNS, REPORT_FEATURES, record
-from riskfeeds.sources import landing
 from riskfeeds.sources.csv_files import append_csv, compact_csv, read_csv
 from riskfeeds.sources.scratch import materialize
 
@@ -57,9 +56,9 @@ def distinct_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def compact_archive(spark: SparkSession, source: str, destination: str, files: int) -> DataFrame:
-    """Rewrite the report folder as ``files`` files without the copies that reruns appended."""
-    reports = materialize(distinct_reports(landing.read_folder(spark, source)))
+def compact_archive(lines: DataFrame, destination: str, files: int) -> DataFrame:
+    """Rewrite the report folder's lines as ``files`` CSV files, without the copies that reruns appended."""
+    reports = materialize(distinct_reports(lines))
     append_csv(reports.select(*REPORT_COLUMNS).repartition(files), destination)
     return reports
 

@@ -13,6 +13,7 @@ from riskfeeds.operators.records import union_all
 from riskfeeds.session import shuffle_partitions
 
 SHARD = "_shard"
+COPIES = "_copies"
 ROWS_PER_KEY_SETTING = "spark.riskfeeds.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 50_000
 
@@ -25,9 +26,6 @@ class HotKey(NamedTuple):
     shards: int
 
 
-HOT_KEY_SCHEMA = "key string, side int, shards int"
-
-
 def find_hot_keys(sides: Sequence[DataFrame], key: str) -> list[HotKey]:
     """The keys for which a join of the sides reads or makes more rows than ``spark.riskfeeds.rowsPerKey``.
 
@@ -59,20 +57,21 @@ def find_hot_keys(sides: Sequence[DataFrame], key: str) -> list[HotKey]:
 
 
 def with_shard(rows: DataFrame, key: str, side: int, hot_keys: Sequence[HotKey]) -> DataFrame:
-    """Add the shard on which the sides are joined along with the key.
+    """Add the shard on which the sides are joined along with the key, and how many copies the row now has.
 
     A hot key's largest side is dealt out by a hash of the row, which a retried task repeats exactly; rows
     should carry a line id, so that copies of one line part ways. Its other sides go to every shard. All
     other keys have the one shard 0.
     """
     if not hot_keys:
-        return rows.withColumn(SHARD, F.lit(0))
-    table = pa.Table.from_pylist([hot._asdict() for hot in hot_keys])
-    plan = rows.sparkSession.createDataFrame(table, HOT_KEY_SCHEMA).toDF(key, "_side", "_shards")
+        return rows.withColumns({COPIES: F.lit(1), SHARD: F.lit(0)})
+    table = pa.table(list(zip(*hot_keys)), names=[key, "_side", "_shards"])
+    plan = rows.sparkSession.createDataFrame(table, f"{key} string, _side int, _shards int")
     dealt = F.array(F.pmod(F.hash(*rows.columns), "_shards"))
     copied = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
-    shard = F.explode(F.when(F.col("_side") == side, dealt).otherwise(copied))
-    return rows.join(F.broadcast(plan), key, "left").select(*rows.columns, shard.alias(SHARD))
+    shards = F.when(F.col("_side") == side, dealt).otherwise(copied)
+    planned = rows.join(F.broadcast(plan), key, "left")
+    return planned.select(*rows.columns, F.size(shards).alias(COPIES), F.explode(shards).alias(SHARD))
 
 
 def salted_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -91,7 +90,7 @@ def salted_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
         with_shard(side, key, number, hot_keys).repartition(partitions, key, SHARD)
         for number, side in enumerate(sides)
     )
-    return reduce(lambda joined, side: joined.join(side, [key, SHARD]), sharded).drop(SHARD)
+    return reduce(lambda joined, side: joined.join(side, [key, SHARD]), sharded).drop(SHARD, COPIES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

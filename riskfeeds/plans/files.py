@@ -48,7 +48,7 @@ def compact_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def require_valid(spark: SparkSession, tables: str) -> DataFrame:
-    """Per response feed, the lines that pass the strict test once the invalid ones have been set aside."""
+    """Proof that a repair worked: each response feed's accepted folder read back strictly, and its lines counted."""
     work = scratch_path(spark, "strict-lines")
 
     def passed(feed: Feed) -> DataFrame:

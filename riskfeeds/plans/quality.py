@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfeeds.analytics import feed_quality, key_quality, schema_census, sketches
 from riskfeeds.plans.inputs import lines_by_feed, lines_of, responses
-from riskfeeds.providers.feeds import BR_INTENT, BR_RESPONSES, FEEDS, JA_RESPONSES, TZ_RESPONSES
+from riskfeeds.providers.feeds import BR_INTENT, BR_RESPONSES, BR_SPECIAL_LIST, FEEDS, JA_RESPONSES, TZ_RESPONSES
 
 
 def feed_health_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -12,6 +12,12 @@ def feed_health_daily(spark: SparkSession, tables: str) -> DataFrame:
     return feed_quality.daily_health(lines_by_feed(spark, tables, FEEDS.values()))
 
 
+def br_call_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each day's BR calls reached each of BR's three feeds, and how long the last one took."""
+    feeds = (BR_RESPONSES, BR_INTENT, BR_SPECIAL_LIST)
+    return feed_quality.call_completeness(*(lines_of(spark, tables, feed) for feed in feeds))
+
+
 def schema_drift_census(spark: SparkSession, tables: str) -> DataFrame:
     """Every key path and kind of value in the responses, and when each first and last appeared."""
     return schema_census.census(responses(spark, tables).by_feed())
@@ -42,6 +48,11 @@ def provider_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return key_quality.provider_coverage(responses(spark, tables))
 
 
+def provider_retry_list(spark: SparkSession, tables: str) -> DataFrame:
+    """The providers to ask again about each applicant who is missing from the report, and why."""
+    return key_quality.retry_list(responses(spark, tables))
+
+
 def identity_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """The identity numbers that come with different names or mobiles."""
     return key_quality.identity_conflicts(responses(spark, tables))

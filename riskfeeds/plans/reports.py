@@ -141,10 +141,8 @@ def report_append_and_export(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_report_archive(spark: SparkSession, tables: str) -> DataFrame:
     """The report folder rewritten without the copies that reruns appended, and how many each row had."""
-    work = scratch_path(spark, "compaction")
-    landing.write_folder_with_times(inputs.archive_lines(spark, tables), f"{work}/archive")
-    files = spark.sparkContext.defaultParallelism
-    return export.compact_archive(spark, f"{work}/archive", f"{work}/compacted", files)
+    destination, files = scratch_path(spark, "compacted"), spark.sparkContext.defaultParallelism
+    return export.compact_archive(inputs.archive_lines(spark, tables), destination, files)
 
 
 def masked_report_export(spark: SparkSession, tables: str) -> DataFrame:

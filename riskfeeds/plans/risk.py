@@ -61,6 +61,11 @@ def score_drift(spark: SparkSession, tables: str) -> DataFrame:
     return scores.score_drift(lines_of(spark, tables, TZ_RESPONSES))
 
 
+def score_migration(spark: SparkSession, tables: str) -> DataFrame:
+    """How returning applicants moved between bands of TZ's short score."""
+    return scores.score_migration(lines_of(spark, tables, TZ_RESPONSES))
+
+
 def score_band_overdue(spark: SparkSession, tables: str) -> DataFrame:
     """Overdue applicants per decile of TZ's short score."""
     return scores.gains_table(lines_of(spark, tables, TZ_RESPONSES))

@@ -1,8 +1 @@
-SELECT *
-FROM (
-    SELECT feed, line_id, reason, line FROM ja_checked
-    UNION ALL SELECT feed, line_id, reason, line FROM tz_checked
-    UNION ALL SELECT feed, line_id, reason, line FROM br_checked
-    UNION ALL SELECT * FROM stream_reasons
-)
-WHERE reason IS NOT NULL
+SELECT * FROM all_reasons WHERE reason IS NOT NULL

@@ -120,7 +120,7 @@ def stream_intent_special_join(spark: SparkSession, tables: str) -> DataFrame:
     """Loan intents with their special-list checks, or without if none came within six hours."""
     run = _Replay(spark, tables, BR_INTENT, BR_SPECIAL_LIST)
     run.as_tables(lambda: joins.start_intent_checks(spark, *run.sources, run.output, run.schedule), _QUIET_END)
-    return spark.read.parquet(run.output)
+    return spark.read.parquet(run.output).drop("commit")
 
 
 def stream_profile_enrichment(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,7 +135,7 @@ def stream_special_list_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert per call found on the special list, however often the result is redelivered."""
     run = _Replay(spark, tables, BR_SPECIAL_LIST)
     run.as_tables(lambda: alerts.start_special_list_alerts(spark, *run.sources, run.output, run.schedule))
-    return spark.read.parquet(run.output, recursiveFileLookup=True)
+    return spark.read.parquet(run.output).drop("commit")
 
 
 def stream_inquiry_bursts(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from riskfeeds.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
-from riskfeeds.functions.values import is_blank, is_filled
+from riskfeeds.functions.values import is_blank
 from riskfeeds.sources import landing
 
+_MISFIT = "_misfit"
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
@@ -19,16 +21,14 @@ def read_csv(
     """
     reader = spark.read.options(**READ_OPTIONS)
     if multi_line:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    rows = reader.csv(path, schema=schema)
-    if schema:
-        rows = rows.select(*schema.names)
-    if multi_line and len(rows.columns) > 1:
-        # Only the line-wise reader skips lines of white space by itself.
-        first, *others = rows.columns
-        is_white_space = is_filled(first) & is_blank(first) & F.coalesce(*others).isNull()
-        rows = rows.where(~is_white_space)
-    return rows
+        reader = reader.options(multiLine=True, lineSep="\n", columnNameOfCorruptRecord=_MISFIT)
+    schema = schema or reader.csv(path, recursiveFileLookup=True).schema
+    if not multi_line:
+        return reader.csv(path, schema=schema).select(*schema.names)
+    # Only the line-wise reader skips lines of white space by itself; here they are records that do not fit.
+    rows = reader.csv(path, schema=StructType([*schema]).add(_MISFIT, StringType()))
+    is_white_space = is_blank(schema.names[0]) & is_blank(_MISFIT)
+    return rows.where(~is_white_space.eqNullSafe(True)).select(*schema.names)
 
 
 def append_csv(rows: DataFrame, path: str, strip: bool = False) -> None:

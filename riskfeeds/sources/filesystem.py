@@ -1,6 +1,7 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -26,13 +27,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    if exists(spark, path):
-        raise FileExistsError(path)
-    make_folder(spark, path)
-    system, location = _locate(spark, path)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, unique name. Only that folder is removed when the application ends."""
+    own_folder = f"{parent.rstrip('/')}/riskfeeds-{uuid4().hex}"
+    make_folder(spark, own_folder)
+    system, location = _locate(spark, own_folder)
     system.deleteOnExit(location)
+    return own_folder
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

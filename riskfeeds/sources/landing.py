@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from riskfeeds.functions.times import epoch_micros, from_epoch_micros, from_instant, time_literal
+from riskfeeds.functions.times import from_instant, time_literal
 from riskfeeds.schemas import TEXT, record
 
 LANDED_LINE = record(line_id=LongType(), file_name=TEXT, landed_at=TimestampNTZType(), line=TEXT)
 
-_LANDING_TIME_FOLDER = "landed_micros"
 # Spark silently skips a file written a week before the newest one, but catch-up files can be weeks old.
 _OLDEST_FILE = "365d"
 
@@ -56,15 +55,6 @@ def write_folder(lines: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
     lines.select(*by, "line").write.mode("append").partitionBy(*by).text(path)
 
 
-def write_folder_with_times(lines: DataFrame, path: str) -> None:
-    """Append the lines to subfolders named after their landing times, which :func:`read_folder` honours.
-
-    A plain copy would replace those times with the time of the copy.
-    """
-    timed = lines.select("line", epoch_micros("landed_at").alias(_LANDING_TIME_FOLDER))
-    write_folder(timed.hint("rebalance", _LANDING_TIME_FOLDER), path, by=(_LANDING_TIME_FOLDER,))
-
-
 def write_table(lines: DataFrame, path: str) -> None:
     """Append lines to a landing table."""
     lines.select(*LANDED_LINE.names).write.mode("append").parquet(path)
@@ -92,10 +82,7 @@ def without_heartbeats(rows: DataFrame) -> DataFrame:
 
 
 def _describe(text: DataFrame) -> DataFrame:
-    if _LANDING_TIME_FOLDER in text.columns:
-        landed_at = from_epoch_micros(F.col(_LANDING_TIME_FOLDER).cast("bigint"))
-    else:
-        landed_at = from_instant("_metadata.file_modification_time")
+    landed_at = from_instant("_metadata.file_modification_time")
     return text.select("_metadata.file_name", landed_at.alias("landed_at"), F.col("value").alias("line"))
 
 

@@ -49,6 +49,4 @@ def _application_folder(spark: SparkSession, shared_folder: str | None) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         shared_folder = f"file://{tempfile.gettempdir()}"
-    folder = f"{shared_folder.rstrip('/')}/riskfeeds-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_temporary_folder(spark, shared_folder)

@@ -45,7 +45,7 @@ def start_special_list_alerts(spark: SparkSession, table: str, output: str, sche
         .select("hit.line_id", "hit.landed_at", *(f"hit.{key}" for key in _ALERT_KEYS))
     )
     results = CommitFolder(spark, output)
-    return for_each_batch(alerts, lambda rows, batch: results.commit(batch, rows.write.parquet), schedule)
+    return for_each_batch(alerts, lambda rows, batch: results.commit(batch, rows.write.parquet), schedule, "update")
 
 
 def start_inquiry_bursts(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskfeeds.functions.values import filled, is_filled
 from riskfeeds.operators import records, validation
-from riskfeeds.operators.joins import SHARD, HotKey, find_hot_keys, lookup, with_shard
+from riskfeeds.operators.joins import COPIES, SHARD, HotKey, find_hot_keys, lookup, with_shard
 from riskfeeds.providers import archive, tz
 from riskfeeds.providers.feeds import FEEDS, RESPONSE_FEEDS, PerProvider
 from riskfeeds.schemas import REPORT_COLUMNS, REPORT_FEATURES
@@ -93,9 +93,7 @@ def start_intent_checks(
             records.extract_keys(landing.read_table(spark, table), ["swift_number"])
             for table in (intent_table, special_table)
         )
-        found = find_hot_keys([rows.where(is_filled("swift_number")) for rows in calls], "swift_number")
-        # Intents are always the side that is dealt out, as each copy of one could be reported as unmatched.
-        return [hot._replace(side=0) for hot in found]
+        return find_hot_keys([rows.where(is_filled("swift_number")) for rows in calls], "swift_number")
 
     hot_keys = _pinned(spark, schedule, hot_in_backlog)
     intent_keys = ["swift_number", "rs_product_name", "rs_Rule_decision"]
@@ -106,6 +104,7 @@ def start_intent_checks(
     intents = with_shard(intents, "swift_number", 0, hot_keys).select(
         F.col("line_id").alias("intent_line_id"),
         *intent_keys,
+        COPIES,
         _join_key("swift_number", shard).alias("intent_key"),
         F.col(EVENT_TIME).alias("intent_time"),
     )
@@ -115,9 +114,21 @@ def start_intent_checks(
         _join_key("swift_number", F.col(SHARD)).alias("check_key"),
         F.col(EVENT_TIME).alias("check_time"),
     )
-    joined = intents.join(checks, _meet("intent", "check", within), "left")
-    columns = ["intent_line_id", "special_line_id", *intent_keys, "flag_specialList_c"]
-    return append_table(joined.select(*columns), output, schedule)
+    results = CommitFolder(spark, output)
+
+    def write(joined: DataFrame, batch: int) -> None:
+        # All copies of a hot intent leave the state in the same batch. It is unchecked only if all of them are.
+        unchecked = (
+            joined.where(F.col("special_line_id").isNull())
+            .groupBy("intent_line_id", *intent_keys, COPIES)
+            .count()
+            .where(F.col("count") == F.col(COPIES))
+        )
+        rows = records.union_all([joined.dropna(subset="special_line_id"), unchecked])
+        columns = ["intent_line_id", "special_line_id", *intent_keys, "flag_specialList_c"]
+        results.commit(batch, rows.select(*columns).write.parquet)
+
+    return for_each_batch(intents.join(checks, _meet("intent", "check", within), "left"), write, schedule)
 
 
 def start_profile_enrichment(

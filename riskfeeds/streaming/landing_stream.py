@@ -16,15 +16,15 @@ def start_landing(spark: SparkSession, folder: str, table: str, schedule: Schedu
     """Append every line that lands in a folder to a landing table, numbered without gaps from 0."""
     commits = CommitFolder(spark, table)
 
-    def next_line_id() -> int:
-        for number in reversed(commits.numbers()):
+    def next_line_id(batch: int) -> int:
+        for number in reversed(range(batch)):
             last = landing.read_table(spark, commits.path_of(number)).agg(F.max("line_id")).first()[0]
             if last is not None:
                 return last + 1
         return 0
 
     def write(lines: DataFrame, batch: int) -> None:
-        commits.commit(batch, lambda path: landing.write_table(_numbered(lines, next_line_id()), path))
+        commits.commit(batch, lambda path: landing.write_table(_numbered(lines, next_line_id(batch)), path))
 
     return for_each_batch(landing.stream_folder(spark, folder, schedule.max_files), write, schedule)
 

@@ -82,7 +82,7 @@ class DecisionWindows:
             )
             .select(from_instant("window.start").alias("window_start"), "rs_product_name", *self._COUNTS)
         )
-        return for_each_batch(windows, self._table.upsert, schedule)
+        return for_each_batch(windows, self._table.upsert, schedule, "update")
 
     def read(self) -> DataFrame:
         """One row per window and product."""

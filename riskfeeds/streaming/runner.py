@@ -63,8 +63,10 @@ def append_table(rows: DataFrame, path: str, schedule: Schedule) -> StreamingQue
     return schedule.start(rows.writeStream.format("parquet").option("path", path))
 
 
-def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, int], None], schedule: Schedule) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``write``, which may get a batch again after a failure.
+def for_each_batch(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], schedule: Schedule, output_mode: str = "append"
+) -> StreamingQuery:
+    """Hand each batch of a stream to ``write``, which may get a batch again after a failure.
 
     The batch is computed in full and cached first. ``write`` may then read it several times, or not at all
     if it has been written before; a stateful stream saves its state only when its batch is computed.
@@ -77,7 +79,7 @@ def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, int], None], sch
         finally:
             batch_rows.unpersist()
 
-    return schedule.start(rows.writeStream.outputMode("update").foreachBatch(write_cached))
+    return schedule.start(rows.writeStream.outputMode(output_mode).foreachBatch(write_cached))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -45,9 +45,8 @@ def test_the_daily_cycle_keeps_a_value_with_line_breaks_whole(spark, tmp_path):
 
 
 def test_compaction_drops_copies_but_keeps_null_apart_from_empty(spark, tmp_path):
-    source, destination = str(tmp_path / "report"), tmp_path / "compacted"
-    landing.write_folder_with_times(landed(spark, ["a,1,", 'a,1,""', '"a",1', "", "a,1,,,,,,,,,11"]), source)
-    reports = export.compact_archive(spark, source, str(destination), files=1)
+    lines, destination = landed(spark, ["a,1,", 'a,1,""', '"a",1', "", "a,1,,,,,,,,,11"]), tmp_path / "compacted"
+    reports = export.compact_archive(lines, str(destination), files=1)
     assert_same_rows(
         reports.select("regfirsttime", "copies", "first_landed_at", "last_landed_at"),
         [(None, 3, hour(0), hour(4)), ("", 1, hour(1), hour(1))],

@@ -156,7 +156,8 @@ def test_the_streamed_report_waits_for_the_last_line_and_then_forgets(spark, tmp
 def test_an_intent_is_reported_unchecked_only_once_no_check_can_come(spark, tmp_path, drain, append, any_skew):
     output = str(tmp_path / "joined")
     intents = append([{"swift_number": call} for call in ("in time", "too late", "", None)], [0] * 4, "intents")
-    checks = append([{"swift_number": ""}, *[{"swift_number": "in time"}] * 12], [0, *[-7] * 12], "checks")
+    too_early = [{"swift_number": "in time"}, {"swift_number": "too late"}] * 12
+    checks = append([{"swift_number": ""}, *too_early], [0, *[-7] * 24], "checks")
     await_all([joins.start_intent_checks(spark, intents, checks, output, drain)])
     assert spark.read.parquet(output).isEmpty()
 

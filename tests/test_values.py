@@ -53,6 +53,7 @@ def test_csv_keeps_every_value_and_null_apart_from_empty(spark, tmp_path):
     chance = random.Random(1)
     texts = [None, *("".join(letters) for length in range(4) for letters in product('a"\\, \n\r#𠮷', repeat=length))]
     rows = [(text, chance.choice(texts), chance.choice(texts[1:])) for text in texts] + [(None,) * 3, ("",) * 3]
+    rows += [(" ", None, None)]
     written = table(spark, rows, THREE_TEXTS)
     assert_same_rows(written.select(csv_fields(csv_line("abc"), THREE_TEXTS).alias("row")).select("row.*"), rows)
     append_csv(written, str(tmp_path))
