@@ -93,8 +93,6 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_redeliveries(lines: DataFrame, output: str) -> DataFrame:
-    """Append the first delivery of every text to a folder, and return :func:`first_deliveries`."""
-    kept = materialize(first_deliveries(lines))
-    landing.write_folder(lines.join(kept, "line_id", "left_semi"), output)
-    return kept
+def drop_redeliveries(lines: DataFrame, output: str) -> None:
+    """Append every distinct text once to a folder. Each task drops its own copies before the shuffle."""
+    landing.write_folder(lines.select("line").distinct(), output)

@@ -105,6 +105,18 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return joined.drop("_route")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str, most_keys: int = 100_000) -> DataFrame:
+    """The part of a large table that the rows can match, found without a shuffle if they have few keys.
+
+    An outer join cannot broadcast the side it keeps, so even a handful of rows would shuffle the whole table.
+    With more than ``most_keys`` keys, the table is returned as it is.
+    """
+    keys = rows.select(key).distinct().limit(most_keys + 1).toArrow()
+    if keys.num_rows > most_keys:
+        return table
+    return table.join(F.broadcast(table.sparkSession.createDataFrame(keys)), key, "left_semi")
+
+
 def join_groups(rows: DataFrame, totals: DataFrame, *groups: str) -> DataFrame:
     """Attach each group's totals to its few summary rows, where null is a group like any other."""
     group = F.struct(*groups)

@@ -81,12 +81,9 @@ def route_record_shapes(spark: SparkSession, tables: str) -> DataFrame:
 def dedupe_redelivered_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The response feeds rewritten without redelivered copies; returns the kept lines' ids and counts."""
     work = scratch_path(spark, "first-deliveries")
-
-    def deduplicate(feed: Feed) -> DataFrame:
-        return intake.drop_redeliveries(inputs.lines_of(spark, tables, feed), f"{work}/{feed.name}")
-
-    kept = map_together(spark, deduplicate, RESPONSE_FEEDS)
-    return records.union_labelled("feed", {feed.name: rows for feed, rows in zip(RESPONSE_FEEDS, kept)})
+    feeds = inputs.responses(spark, tables).by_feed()
+    map_together(spark, lambda name: intake.drop_redeliveries(feeds[name], f"{work}/{name}"), feeds)
+    return records.union_labelled("feed", {name: intake.first_deliveries(lines) for name, lines in feeds.items()})
 
 
 def load_tz_report_store(spark: SparkSession, tables: str) -> DataFrame:

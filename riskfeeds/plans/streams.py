@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,21 @@ class _Replay:
     def __init__(self, spark: SparkSession, tables: str, *feeds: Feed):
         work = scratch_path(spark, "replay")
         self._spark = spark
-        self._history = {f"{work}/landing/{feed.name}": lines_of(spark, tables, feed) for feed in feeds}
-        self.sources = list(self._history)
+        self.history = {f"{work}/landing/{feed.name}": lines_of(spark, tables, feed) for feed in feeds}
+        self.sources = list(self.history)
         self.output = f"{work}/output"
         self.set_aside = f"{work}/set-aside"
         self.quarantine = f"{work}/quarantine"
         self.schedule = runner.Schedule(f"{work}/checkpoint", every=None)
 
     def as_tables(self, start: Callable, then_quiet_for: timedelta | None = None) -> None:
-        replay(self._spark, self._history, start, then_quiet_for=then_quiet_for)
+        replay(self._spark, self.history, start, then_quiet_for=then_quiet_for)
 
     def as_text(self, start: Callable) -> None:
-        replay(self._spark, self._history, start, land=landing.write_folder)
+        replay(self._spark, self.history, start, land=landing.write_folder)
+
+    def output_rows(self) -> DataFrame:
+        return self._spark.read.parquet(self.output).drop("commit")
 
 
 def clean_all_feeds(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,36 +117,37 @@ def stream_customer_report(spark: SparkSession, tables: str) -> DataFrame:
     run = _Replay(spark, tables, *RESPONSE_FEEDS)
     sources = PerProvider(*run.sources)
     run.as_tables(lambda: joins.start_report(spark, sources, run.output, run.quarantine, run.schedule))
-    return spark.read.parquet(run.output)
+    return run.output_rows()
 
 
 def stream_intent_special_join(spark: SparkSession, tables: str) -> DataFrame:
     """Loan intents with their special-list checks, or without if none came within six hours."""
     run = _Replay(spark, tables, BR_INTENT, BR_SPECIAL_LIST)
     run.as_tables(lambda: joins.start_intent_checks(spark, *run.sources, run.output, run.schedule), _QUIET_END)
-    return spark.read.parquet(run.output).drop("commit")
+    return run.output_rows()
 
 
 def stream_profile_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     """New TZ scores with the applicant's last archived report."""
     run = _Replay(spark, tables, TZ_PAYLOADS)
     archive = archive_lines(spark, tables)
-    run.as_tables(lambda: joins.start_profile_enrichment(spark, *run.sources, archive, run.output, run.schedule))
-    return spark.read.parquet(run.output)
+    start = partial(joins.start_profile_enrichment, spark, *run.sources, archive, run.output, run.schedule)
+    replay(spark, run.history, start, fit_partitions=False)
+    return run.output_rows()
 
 
 def stream_special_list_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert per call found on the special list, however often the result is redelivered."""
     run = _Replay(spark, tables, BR_SPECIAL_LIST)
     run.as_tables(lambda: alerts.start_special_list_alerts(spark, *run.sources, run.output, run.schedule))
-    return spark.read.parquet(run.output).drop("commit")
+    return run.output_rows()
 
 
 def stream_inquiry_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Bursts of three or more BR inquiries about one applicant."""
     run = _Replay(spark, tables, BR_RESPONSES)
     run.as_tables(lambda: alerts.start_inquiry_bursts(spark, *run.sources, run.output, run.schedule), _QUIET_END)
-    return spark.read.parquet(run.output)
+    return run.output_rows()
 
 
 def stream_profile_upsert(spark: SparkSession, tables: str) -> DataFrame:

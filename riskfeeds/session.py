@@ -12,23 +12,37 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # Landing tables expand about twelvefold into JSON that must be parsed, so tasks get smaller splits.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording the Python call site of every column makes wide plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's state may outgrow an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _CANCEL_SECONDS = 0.2
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("riskfeeds").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies.
+
+    :data:`DEFAULT_SETTINGS` give way to ``settings``, to ``spark-submit`` and to the cluster's own defaults.
+    """
+    builder = SparkSession.builder.appName("riskfeeds").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

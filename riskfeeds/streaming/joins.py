@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskfeeds.functions.values import filled, is_filled
 from riskfeeds.operators import records, validation
-from riskfeeds.operators.joins import COPIES, SHARD, HotKey, find_hot_keys, lookup, with_shard
+from riskfeeds.operators.joins import COPIES, SHARD, HotKey, find_hot_keys, lookup, narrowed_to, with_shard
 from riskfeeds.providers import archive, tz
 from riskfeeds.providers.feeds import FEEDS, RESPONSE_FEEDS, PerProvider
 from riskfeeds.schemas import REPORT_COLUMNS, REPORT_FEATURES
@@ -118,14 +118,9 @@ def start_intent_checks(
 
     def write(joined: DataFrame, batch: int) -> None:
         # All copies of a hot intent leave the state in the same batch. It is unchecked only if all of them are.
-        unchecked = (
-            joined.where(F.col("special_line_id").isNull())
-            .groupBy("intent_line_id", *intent_keys, COPIES)
-            .count()
-            .where(F.col("count") == F.col(COPIES))
-        )
-        rows = records.union_all([joined.dropna(subset="special_line_id"), unchecked])
         columns = ["intent_line_id", "special_line_id", *intent_keys, "flag_specialList_c"]
+        is_final = F.col("special_line_id").isNotNull() | (F.col("count") == F.col(COPIES))
+        rows = joined.groupBy(*columns, COPIES).count().where(is_final)
         results.commit(batch, rows.select(*columns).write.parquet)
 
     return for_each_batch(intents.join(checks, _meet("intent", "check", within), "left"), write, schedule)
@@ -149,8 +144,13 @@ def start_profile_enrichment(
         .where(F.col("data.basic_info").isNotNull())
         .select("line_id", *paths)
     )
-    enriched = lookup(profiles.withColumn("applicant", filled("idcard")), reports, "applicant", how="left")
-    return append_table(enriched.drop("applicant"), output, schedule)
+    results = CommitFolder(spark, output)
+
+    def write(scores: DataFrame, batch: int) -> None:
+        enriched = lookup(scores, narrowed_to(reports, scores, "applicant"), "applicant", how="left")
+        results.commit(batch, enriched.drop("applicant").write.parquet)
+
+    return for_each_batch(profiles.withColumn("applicant", filled("idcard")), write, schedule)
 
 
 def _join_providers(checked: DataFrame, hot_keys: Sequence[HotKey], schedule: Schedule, within: timedelta) -> DataFrame:

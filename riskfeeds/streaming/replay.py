@@ -15,6 +15,7 @@ from riskfeeds.sources import landing
 from riskfeeds.streaming.runner import await_all
 
 _LINES_PER_STATE_PARTITION = 25_000
+_LEAST_STATE_PARTITIONS = 4
 
 
 def replay(
@@ -24,12 +25,16 @@ def replay(
     land: Callable[[DataFrame, str], None] = landing.write_table,
     deliveries: int = 2,
     then_quiet_for: timedelta | None = None,
+    fit_partitions: bool = True,
 ) -> None:
     """Land past lines in the paths they are mapped from, oldest first, and let a job drain each delivery.
 
     ``start`` starts the job on a draining schedule. It is called once per delivery, so the job is stopped and
     resumed from its checkpoint in between. With ``then_quiet_for``, a heartbeat that long after the last line
     lets the job finish what is still open.
+
+    Every state partition writes files in every batch, so ``fit_partitions`` gives a short history fewer than
+    the session's shuffle partitions. Turn it off for a job that also joins a table at rest.
     """
     times = union_all(lines.select("landed_at") for lines in history.values())
     first, last, size = times.agg(F.min("landed_at"), F.max("landed_at"), F.count("*")).first()
@@ -42,8 +47,9 @@ def replay(
         if is_closing:
             landing.write_heartbeat(spark, path, last + then_quiet_for)
 
-    # Every state partition writes files in every batch, and adaptive execution cannot merge small ones.
-    partitions = min(1 + size // _LINES_PER_STATE_PARTITION, shuffle_partitions(spark))
+    partitions = shuffle_partitions(spark)
+    if fit_partitions:
+        partitions = min(partitions, max(_LEAST_STATE_PARTITIONS, size // _LINES_PER_STATE_PARTITION))
     for since, until in pairwise(cuts):
         is_closing = then_quiet_for is not None and until == cuts[-1]
         map_together(spark, partial(deliver, since=since, until=until, is_closing=is_closing), history)

@@ -95,6 +95,7 @@ def test_lines_are_routed_unchanged_by_the_keys_that_are_not_null(spark, tmp_pat
 
 def test_only_identical_text_is_a_redelivery(spark, tmp_path):
     lines = landed(spark, ['{"a":1}', '{"a": 1}', '{"a":1}', "", ""], hours=[5, 1, 2, 3, 3])
-    kept = intake.drop_redeliveries(lines, str(tmp_path))
+    intake.drop_redeliveries(lines, str(tmp_path))
+    kept = intake.first_deliveries(lines)
     assert_same_rows(kept, [(2, hour(2), 2, hour(5)), (1, hour(1), 1, hour(1)), (3, hour(3), 2, hour(3))])
     assert text_lines(tmp_path) == ["", '{"a": 1}', '{"a":1}']

@@ -86,6 +86,12 @@ def test_adaptive_execution_splits_a_lookup_between_aggregates_on_its_key(spark)
         assert "skew=true" in physical_plan(totals)
 
 
+def test_a_table_is_narrowed_by_broadcast_only_for_few_keys(spark):
+    large, rows = skewed(spark, 30, "id"), table(spark, zip(["1", "2", "2", None]), "key string")
+    assert_same_rows(joins.narrowed_to(large, rows, "key"), [("1", 1), ("2", 2)])
+    assert joins.narrowed_to(large, rows, "key", most_keys=2) is large
+
+
 def test_picking_rows_reduces_them_before_the_shuffle(spark):
     events = random_events(1)
     rows = materialize(table(spark, [*events, ("", hour(0), 1000, "a"), (None, hour(0), 1001, "a")], EVENT))
