@@ -9,11 +9,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfeeds.analytics.report_views import latest_report, query_features
-from riskfeeds.jobs import export, intake
+from riskfeeds.jobs import derived_tables, export, intake
 from riskfeeds.jobs.incremental_report import IncrementalReport
 from riskfeeds.jobs.report import run_report
 from riskfeeds.jobs.report_table import ReportTable
 from riskfeeds.jobs.tz_report_store import TzReportStore
+from riskfeeds.models import credit, profiles
 from riskfeeds.operators.records import extract_paths
 from riskfeeds.operators.validation import InvalidLineError
 from riskfeeds.plans import inputs
@@ -29,6 +30,13 @@ from riskfeeds.streaming.runner import Schedule, await_all
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_MODELS = {
+    "overdue": lambda responses, path: credit.overdue_scorecard(responses.tz, responses.br, path),
+    "reject": credit.reject_prediction,
+    "long-score": lambda responses, path: credit.impute_long_score(responses.tz, path),
+    "segments": lambda responses, path: profiles.segment_applicants(responses.ja, path),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -92,6 +100,11 @@ def _route(spark: SparkSession, args: Namespace) -> None:
     intake.route_by_shape({args.feed: read_folder(spark, args.source)}, args.destination)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Write the intent cleaner's records for a folder of nested BR responses."""
+    derived_tables.backfill_intents(read_folder(spark, args.source), args.destination)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Read named key paths from a folder of JSON lines."""
     _deliver(extract_paths(read_folder(spark, args.source), dict(args.paths)), args)
@@ -174,6 +187,11 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     await_all([days.start(table, args.late, args.quarantine, _schedule(args))])
 
 
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model on the landing tables, save it and score every applicant."""
+    _deliver(_MODELS[args.model](inputs.responses(spark, args.tables), args.save_to), args)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a plan on the landing tables."""
     _deliver(PLANS[args.plan](spark, args.tables), args)
@@ -247,6 +265,7 @@ def _parser() -> ArgumentParser:
     add("mask", _mask, "copy").add_argument("--salt-file", required=True, type=Path, help="holds the secret salt")
     add("validate", _validate, "copy", "feed", "quarantine")
     add("dedupe", _dedupe, "copy")
+    add("backfill", _backfill, "copy")
     add("route", _route, "copy", "feed")
     extract = add("extract", _extract, "preview")
     extract.add_argument("source")
@@ -269,6 +288,9 @@ def _parser() -> ArgumentParser:
     add("stream-scores", _stream_scores, *streaming, "quarantine").add_argument(
         "--late", required=True, help="folder for reports that land too late"
     )
+    fit = add("fit", _fit, "tables", "preview")
+    fit.add_argument("model", choices=_MODELS)
+    fit.add_argument("--save-to", required=True, help="new folder for the fitted model")
     add("run", _run, "tables", "preview").add_argument("plan", choices=PLANS, metavar="plan")
     commands.add_parser("plans", help="List the plans.").set_defaults(command=None)
     return parser

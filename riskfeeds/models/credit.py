@@ -7,9 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfeeds.functions.values import as_count, is_filled, log_count
+from riskfeeds.functions.values import as_count, log_count
 from riskfeeds.models.training import fit_and_save, is_held_out, training_rows, with_probability
-from riskfeeds.operators.records import union_all
 from riskfeeds.operators.selection import LANDING_ORDER, latest, latest_side_by_side
 from riskfeeds.operators.validation import accepted
 from riskfeeds.providers import br, ja, tz
@@ -65,22 +64,18 @@ def reject_prediction(responses: PerProvider[DataFrame], model_path: str) -> Dat
     ja_inputs = {name.replace(".", "_"): log_count(as_count(f"stats.{name}")) for name in _JA_HISTORY}
     ja_inputs["no_statistics"] = F.col("stats").isNull()
     tz_inputs = _tz_inputs(tz.SCORES)
-    decision = br.decision(br.FINAL_DECISION)
-    sides = {
-        "ja": (ja.decode_statistics(responses.ja, *_JA_HISTORY), F.col("stats"), ja_inputs),
-        "tz": (_tz_reports(responses.tz), F.col("data"), tz_inputs),
-        "br": (br.decode(responses.br, "idCard", br.FINAL_DECISION), decision, {"rejected": decision == br.REJECT}),
+    rejected = br.decision(br.FINAL_DECISION) == br.REJECT
+    lines = {
+        "ja": _with_columns(ja.decode_statistics(responses.ja, *_JA_HISTORY), F.col("stats"), ja_inputs),
+        "tz": _with_columns(_tz_reports(responses.tz), F.col("data"), tz_inputs),
+        "br": _with_columns(br.decode(responses.br, "idCard", br.FINAL_DECISION), rejected, {"rejected": rejected}),
     }
-    lines = union_all(
-        rows.select("idCard", _by_use_and_age(content, columns).alias(side))
-        for side, (rows, content, columns) in sides.items()
-    )
+    # A failed call does not hide an earlier answer.
     applicants = materialize(
-        lines.where(is_filled("idCard"))
-        .groupBy("idCard")
-        .agg(*(F.max(side)["columns"].alias(side) for side in sides))
+        latest_side_by_side(lines, "idCard", order=("is_answer", *LANDING_ORDER))
         .dropna(subset=["ja", "tz"])
         .select("idCard", "br.rejected", is_held_out(), "ja.*", "tz.*")
+        .drop("is_answer", *LANDING_ORDER)
     )
     estimator = LogisticRegression(regParam=0.05, tol=1e-4)
     scored = with_probability(applicants, "rejected", [*ja_inputs, *tz_inputs], estimator, model_path)
@@ -90,11 +85,8 @@ def reject_prediction(responses: PerProvider[DataFrame], model_path: str) -> Dat
 def impute_long_score(tz_lines: DataFrame, model_path: str) -> DataFrame:
     """TZ's long score as a ridge regression predicts it from the rest of the report, and the gaps filled."""
     inputs = _tz_inputs(["score_s"])
-    reports = (
-        _tz_reports(tz_lines)
-        .where(F.col("data").isNotNull())
-        .select("idCard", *LANDING_ORDER, "data.score_l", *(value.alias(name) for name, value in inputs.items()))
-    )
+    columns = {"score_l": F.col("data.score_l"), **inputs}
+    reports = _with_columns(_tz_reports(tz_lines), F.col("data"), columns).where("is_answer")
     applicants = materialize(latest(reports, "idCard").select("*", is_held_out()))
     training = training_rows(applicants, "score_l")
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
@@ -120,7 +112,7 @@ def _tz_inputs(scores: Sequence[str]) -> dict[str, Column]:
     return inputs
 
 
-def _by_use_and_age(content: Column, columns: dict[str, Column]) -> Column:
-    """A line's columns in a struct whose maximum is the latest line with content, or else the latest."""
-    named = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return F.struct(content.isNotNull().alias("has_content"), *LANDING_ORDER, named.alias("columns"))
+def _with_columns(responses: DataFrame, answer: Column, columns: dict[str, Column]) -> DataFrame:
+    """Only the named columns of each response, and whether it holds an ``answer`` at all."""
+    named = (value.alias(name) for name, value in columns.items())
+    return responses.select("idCard", *LANDING_ORDER, answer.isNotNull().alias("is_answer"), *named)

@@ -22,11 +22,10 @@ def latest(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(is_filled(key)).groupBy(key).agg(winner).select(key, "winner.*")
 
 
-def latest_side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+def latest_side_by_side(tables: Mapping[str, DataFrame], key: str, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Per key, each named table's last row as a struct, or null: a full outer join in a single shuffle."""
     rows = union_all(
-        table.select(key, whole_row(table, LANDING_ORDER, without=[key]).alias(name))
-        for name, table in tables.items()
+        table.select(key, whole_row(table, order, without=[key]).alias(name)) for name, table in tables.items()
     )
     return rows.where(is_filled(key)).groupBy(key).agg(*(F.max(name).alias(name) for name in tables))
 

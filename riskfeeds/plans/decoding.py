@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfeeds.functions import values
-from riskfeeds.functions.csv_text import csv_line
+from riskfeeds.jobs.derived_tables import backfill_intents
 from riskfeeds.operators import records
 from riskfeeds.plans.inputs import lines_of
 from riskfeeds.providers import br, ja, tz
@@ -17,8 +17,7 @@ from riskfeeds.providers.feeds import (
     TZ_PAYLOADS,
     TZ_RESPONSES,
 )
-from riskfeeds.schemas import BR_INTENT_COLUMNS
-from riskfeeds.sources.scratch import materialize, scratch_path
+from riskfeeds.sources.scratch import scratch_path
 
 ANALYST_PATHS = {
     "channel": "channel",
@@ -112,9 +111,7 @@ def unpivot_br_intent(spark: SparkSession, tables: str) -> DataFrame:
 
 def flatten_br_responses(spark: SparkSession, tables: str) -> DataFrame:
     """The intent cleaner's columns backfilled from nested responses, and written in the cleaner's format."""
-    intents = materialize(br.as_intents(lines_of(spark, tables, BR_RESPONSES)))
-    intents.select(csv_line(BR_INTENT_COLUMNS)).write.text(scratch_path(spark, "intent-backfill"))
-    return intents
+    return backfill_intents(lines_of(spark, tables, BR_RESPONSES), scratch_path(spark, "intent-backfill"))
 
 
 def extract_paths(spark: SparkSession, tables: str) -> DataFrame:

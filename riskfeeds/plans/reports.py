@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskfeeds.analytics import report_views
 from riskfeeds.functions.times import month_of
-from riskfeeds.jobs import export, intake, report
+from riskfeeds.jobs import derived_tables, export, intake, report
 from riskfeeds.jobs.incremental_report import IncrementalReport
 from riskfeeds.jobs.report_table import ReportTable
 from riskfeeds.operators.joins import salted_join
@@ -122,7 +122,7 @@ def report_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def br_feature_history(spark: SparkSession, tables: str) -> DataFrame:
     """The stored history of each applicant's BR features."""
-    return materialize(report_views.br_feature_history(inputs.lines_of(spark, tables, BR_RESPONSES)))
+    return derived_tables.write_br_history(inputs.lines_of(spark, tables, BR_RESPONSES), scratch_path(spark, "history"))
 
 
 def export_report(spark: SparkSession, tables: str) -> DataFrame:

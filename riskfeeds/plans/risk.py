@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfeeds.analytics import applicants, decisions, scores, sketches
+from riskfeeds.jobs.derived_tables import append_applicant_summaries
 from riskfeeds.plans.inputs import lines_of, responses
 from riskfeeds.providers.feeds import BR_RESPONSES, BR_SPECIAL_LIST, JA_PAYLOADS, JA_RESPONSES, TZ_RESPONSES
-from riskfeeds.sources.scratch import materialize
+from riskfeeds.sources.scratch import scratch_path
 
 
 def special_list_screening(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +33,7 @@ def carrier_region_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_applicants(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated applicants per provider and month and overall, answered from stored summaries."""
-    summaries = materialize(sketches.applicant_summaries(responses(spark, tables).by_feed()))
+    summaries = append_applicant_summaries(responses(spark, tables).by_feed(), scratch_path(spark, "summaries"))
     return sketches.distinct_applicants(summaries)
 
 

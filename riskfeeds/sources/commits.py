@@ -58,7 +58,7 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 200,
+        fold_every: int = 1000,
     ):
         self._spark = spark
         self._snapshots = CommitFolder(spark, f"{path}/snapshots")

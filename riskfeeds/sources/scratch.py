@@ -23,10 +23,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a table without lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rows to a Parquet table and return that table."""
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:

@@ -61,6 +61,8 @@ def test_questions_are_answered_into_parquet(spark, run, tmp_path):
     "command",
     [
         f"upsert {RESPONSES} --output @output",
+        "backfill @br @output",
+        "fit long-score --tables TABLES --save-to @output",
         "grow --tables TABLES --output @output --until 2024-02-01",
         "load-tz --tables TABLES --output @output --quarantine @bad --since 2024-01-05 --until 2024-02-01",
         "clean --br-intent-flat @br --output @output --quarantine @bad --checkpoint @state --drain",

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskfeeds.analytics import sketches
+from riskfeeds.jobs.derived_tables import append_applicant_summaries
 from riskfeeds.plans import quality, risk
 from tests.support.compare import ask, rows_of
 from tests.support.lines import landed
@@ -32,6 +33,13 @@ def test_distinct_applicants_are_within_five_percent(spark, tables):
         assert abs(estimate - applicants) <= max(2, 0.05 * applicants)
 
 
+def test_summaries_stored_at_different_times_count_an_applicant_once(spark, tmp_path):
+    for people in ("AB", "BC"):
+        lines = landed(spark, [{"idCard": person} for person in people])
+        summaries = append_applicant_summaries({"br_responses": lines}, str(tmp_path))
+    assert {row[2:] for row in rows_of(sketches.distinct_applicants(summaries))} == {(4, 3)}
+
+
 def test_percentiles_are_scores_within_one_percent_of_their_rank(spark, tables):
     groups = defaultdict(list)
     scores = """

@@ -64,6 +64,12 @@ def carrier(city):
     return {"ISPNUM": {"city": city, "isp": ""}}
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.2)
+
+
 def state_rows(query):
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
@@ -108,9 +114,7 @@ def test_running_cleaners_pick_up_new_files_until_one_fails(spark, tmp_path):
     schedule, output = Schedule(str(tmp_path / "checkpoint"), every="200 milliseconds"), tmp_path / "output"
     queries = cleaning.start_cleaners(spark, folders, str(output), str(tmp_path / "quarantine"), schedule)
     land_file(tmp_path / JA_PAYLOADS.name, [carrier("later")])
-    deadline = time.monotonic() + 120
-    while not text_lines(output) and time.monotonic() < deadline:
-        time.sleep(0.2)
+    wait_until(lambda: text_lines(output))
 
     # A file that claims to be compressed but is not, made up to break one stream.
     (tmp_path / "broken.gz").write_text("plain text")
@@ -153,6 +157,23 @@ def test_the_streamed_report_waits_for_the_last_line_and_then_forgets(spark, tmp
     assert state_rows(query) == 0
 
 
+def test_the_running_report_picks_up_lines_that_land_later(spark, tmp_path, append):
+    output, schedule = str(tmp_path / "report"), Schedule(str(tmp_path / "checkpoint"), every="200 milliseconds")
+    tables = PerProvider(append([ja_line("A")], [0], "ja"), append([tz_line("A")], [0], "tz"), append([], [], "br"))
+
+    def reported():
+        return rows_of(spark.read.schema("idCard string").parquet(output))
+
+    queries = joins.start_report(spark, tables, output, str(tmp_path / "quarantine"), schedule)
+    try:
+        append([br_line("A")], [1], "br")
+        wait_until(reported)
+    finally:
+        for query in queries:
+            query.stop()
+    assert reported() == [("A",)]
+
+
 def test_an_intent_is_reported_unchecked_only_once_no_check_can_come(spark, tmp_path, drain, append, any_skew):
     output = str(tmp_path / "joined")
     intents = append([{"swift_number": call} for call in ("in time", "too late", "", None)], [0] * 4, "intents")
