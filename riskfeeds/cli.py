@@ -148,7 +148,7 @@ def _stream_report(spark: SparkSession, args: Namespace) -> None:
 def _stream_checks(spark: SparkSession, args: Namespace) -> None:
     """Append loan intents with their special-list checks, or without if none comes in time."""
     tables = (inputs.table_of(args.tables, feed) for feed in (feeds.BR_INTENT, feeds.BR_SPECIAL_LIST))
-    await_all([joins.start_intent_checks(spark, *tables, args.output, _schedule(args))])
+    await_all(joins.start_intent_checks(spark, *tables, args.output, args.quarantine, _schedule(args)))
 
 
 def _stream_enriched(spark: SparkSession, args: Namespace) -> None:
@@ -279,7 +279,7 @@ def _parser() -> ArgumentParser:
     )
     streaming = ("tables", "output", "schedule")
     add("stream-report", _stream_report, *streaming, "quarantine")
-    add("stream-checks", _stream_checks, *streaming)
+    add("stream-checks", _stream_checks, *streaming, "quarantine")
     add("stream-enriched", _stream_enriched, *streaming)
     add("stream-alerts", _stream_alerts, *streaming)
     add("stream-bursts", _stream_bursts, *streaming)

@@ -123,7 +123,8 @@ def stream_customer_report(spark: SparkSession, tables: str) -> DataFrame:
 def stream_intent_special_join(spark: SparkSession, tables: str) -> DataFrame:
     """Loan intents with their special-list checks, or without if none came within six hours."""
     run = _Replay(spark, tables, BR_INTENT, BR_SPECIAL_LIST)
-    run.as_tables(lambda: joins.start_intent_checks(spark, *run.sources, run.output, run.schedule), _QUIET_END)
+    start = partial(joins.start_intent_checks, spark, *run.sources, run.output, run.quarantine, run.schedule)
+    run.as_tables(start, _QUIET_END)
     return run.output_rows()
 
 

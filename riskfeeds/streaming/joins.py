@@ -1,34 +1,22 @@
-"""Joining feeds as they stream in. Watermarks drop a line from the state once it can match nothing more."""
+"""Joining feeds as they stream in: to each other, or to the archive at rest."""
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskfeeds.functions.values import filled, is_filled
+from riskfeeds.functions.values import filled
 from riskfeeds.operators import records, validation
-from riskfeeds.operators.joins import COPIES, SHARD, HotKey, find_hot_keys, lookup, narrowed_to, with_shard
+from riskfeeds.operators.joins import lookup, narrowed_to
 from riskfeeds.providers import archive, tz
-from riskfeeds.providers.feeds import FEEDS, RESPONSE_FEEDS, PerProvider
-from riskfeeds.schemas import REPORT_COLUMNS, REPORT_FEATURES
-from riskfeeds.sources import filesystem, landing
+from riskfeeds.providers.feeds import BR_INTENT, BR_SPECIAL_LIST, RESPONSE_FEEDS, PerProvider
+from riskfeeds.schemas import REPORT_COLUMNS, REPORT_FEATURES, record
+from riskfeeds.sources import landing
 from riskfeeds.sources.commits import CommitFolder
 from riskfeeds.sources.scratch import materialize
-from riskfeeds.streaming.runner import (
-    EVENT_TIME,
-    Schedule,
-    append_table,
-    await_all,
-    for_each_batch,
-    timed_lines,
-    with_clock,
-)
-
-_CLOCK_CHANGE = timedelta(hours=2)
+from riskfeeds.streaming.runner import Schedule, append_table, for_each_batch
+from riskfeeds.streaming.timed_join import TimedJoin, without_false_misses
 
 
 def start_report(
@@ -39,40 +27,18 @@ def start_report(
     schedule: Schedule,
     within: timedelta = timedelta(hours=24),
 ) -> list[StreamingQuery]:
-    """Append a report row for each JA line and each TZ and BR line that landed ``within`` that time of it.
-
-    One stream parses the three landing tables and sets invalid lines aside, and a second joins the features
-    that the first has stored, so no line is parsed twice. The backlog is parsed before this returns.
-    """
-    checked = records.union_labelled(
-        "feed",
-        {
-            name: FEEDS[name].check(landing.stream_table(spark, table, schedule.max_files))
-            for name, table in tables.by_feed().items()
-        },
-    )
-    features = CommitFolder(spark, schedule.part("features").checkpoint)
-    rejects = CommitFolder(spark, quarantine)
-    filesystem.make_folder(spark, features.path)
+    """Append a report row for each JA line and each TZ and BR line that landed ``within`` that time of it."""
+    feeds = {
+        feed.name: feed.check(landing.stream_table(spark, table, schedule.max_files)).withColumn("key", F.col("idCard"))
+        for feed, table in zip(RESPONSE_FEEDS, tables)
+    }
+    line_ids = [F.col(f"{feed.name}.line_id").alias(f"{feed.provider}_line_id") for feed in RESPONSE_FEEDS]
+    fields = {name: f"{feed.name}.{name}" for feed in RESPONSE_FEEDS for name in feed.columns}
 
-    def store(lines: DataFrame, batch: int) -> None:
-        features.commit(batch, lines.write.parquet)
-        stored = spark.read.schema(checked.schema).parquet(features.path_of(batch))
-        rejects.commit(batch, validation.rejected(landing.without_heartbeats(stored)).write.parquet)
+    def append(joined: DataFrame, joining: Schedule) -> StreamingQuery:
+        return append_table(joined.select(*line_ids, *map(fields.get, REPORT_COLUMNS)), output, joining)
 
-    def start_parsing(every: str | None) -> StreamingQuery:
-        parsing = replace(schedule.part("parsing"), every=every)
-        return for_each_batch(validation.without_valid_text(checked), store, parsing)
-
-    def hot_in_backlog() -> list[HotKey]:
-        backlog = validation.accepted(spark.read.schema(checked.schema).parquet(features.path))
-        return find_hot_keys([backlog.where(F.col("feed") == feed.name) for feed in RESPONSE_FEEDS], "idCard")
-
-    await_all([start_parsing(every=None)])
-    stream = spark.readStream.schema(checked.schema).parquet(features.path, recursiveFileLookup=True)
-    report = _join_providers(stream, _pinned(spark, schedule, hot_in_backlog), schedule, within)
-    queries = [append_table(report, output, schedule.part("joining"))]
-    return [*queries, start_parsing(schedule.every)] if schedule.every else queries
+    return TimedJoin(feeds, within, quarantine, schedule).start(append)
 
 
 def start_intent_checks(
@@ -80,50 +46,39 @@ def start_intent_checks(
     intent_table: str,
     special_table: str,
     output: str,
+    quarantine: str,
     schedule: Schedule,
     within: timedelta = timedelta(hours=6),
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append each loan intent with each special-list check of its call that landed ``within`` that time.
 
     An intent whose check does not arrive is appended with nulls once both feeds have moved past that time.
     """
-
-    def hot_in_backlog() -> list[HotKey]:
-        calls = (
-            records.extract_keys(landing.read_table(spark, table), ["swift_number"])
-            for table in (intent_table, special_table)
-        )
-        return find_hot_keys([rows.where(is_filled("swift_number")) for rows in calls], "swift_number")
-
-    hot_keys = _pinned(spark, schedule, hot_in_backlog)
-    intent_keys = ["swift_number", "rs_product_name", "rs_Rule_decision"]
-    intents = records.extract_keys(timed_lines(spark, intent_table, schedule), intent_keys)
-    checks = records.extract_keys(timed_lines(spark, special_table, schedule), ["swift_number", "flag_specialList_c"])
-    # Intents without a call match nothing; a shard each keeps them from piling up in one task's state.
-    shard = F.when(is_filled("swift_number"), F.col(SHARD)).otherwise(F.hash("line_id"))
-    intents = with_shard(intents, "swift_number", 0, hot_keys).select(
-        F.col("line_id").alias("intent_line_id"),
-        *intent_keys,
-        COPIES,
-        _join_key("swift_number", shard).alias("intent_key"),
-        F.col(EVENT_TIME).alias("intent_time"),
-    )
-    checks = with_shard(checks.where(is_filled("swift_number")), "swift_number", 1, hot_keys).select(
-        F.col("line_id").alias("special_line_id"),
-        "flag_specialList_c",
-        _join_key("swift_number", F.col(SHARD)).alias("check_key"),
-        F.col(EVENT_TIME).alias("check_time"),
-    )
+    intent, check = BR_INTENT.name, BR_SPECIAL_LIST.name
+    intent_keys = ("swift_number", "rs_product_name", "rs_Rule_decision")
     results = CommitFolder(spark, output)
 
+    def calls(table: str, *keys: str) -> DataFrame:
+        parsed = records.parse(landing.stream_table(spark, table, schedule.max_files), record(*keys))
+        return validation.check(parsed, ["record.*", filled("record.swift_number").alias("key")])
+
     def write(joined: DataFrame, batch: int) -> None:
-        # All copies of a hot intent leave the state in the same batch. It is unchecked only if all of them are.
-        columns = ["intent_line_id", "special_line_id", *intent_keys, "flag_specialList_c"]
-        is_final = F.col("special_line_id").isNotNull() | (F.col("count") == F.col(COPIES))
-        rows = joined.groupBy(*columns, COPIES).count().where(is_final)
-        results.commit(batch, rows.select(*columns).write.parquet)
+        rows = without_false_misses(joined, intent, check).select(
+            F.col(f"{intent}.line_id").alias("intent_line_id"),
+            F.col(f"{check}.line_id").alias("special_line_id"),
+            *(f"{intent}.{key}" for key in intent_keys),
+            f"{check}.flag_specialList_c",
+        )
+        results.commit(batch, rows.write.parquet)
 
-    return for_each_batch(intents.join(checks, _meet("intent", "check", within), "left"), write, schedule)
+    def append(joined: DataFrame, joining: Schedule) -> StreamingQuery:
+        return for_each_batch(joined, write, joining)
+
+    feeds = {
+        intent: calls(intent_table, *intent_keys),
+        check: calls(special_table, "swift_number", "flag_specialList_c"),
+    }
+    return TimedJoin(feeds, within, quarantine, schedule).start(append, how="left")
 
 
 def start_profile_enrichment(
@@ -151,49 +106,3 @@ def start_profile_enrichment(
         results.commit(batch, enriched.drop("applicant").write.parquet)
 
     return for_each_batch(profiles.withColumn("applicant", filled("idcard")), write, schedule)
-
-
-def _join_providers(checked: DataFrame, hot_keys: Sequence[HotKey], schedule: Schedule, within: timedelta) -> DataFrame:
-    sides = []
-    for side, feed in enumerate(RESPONSE_FEEDS):
-        lines = with_clock(checked.where(F.col("feed") == feed.name), schedule)
-        # Invalid lines and heartbeats lose their key only here, after they have moved the clock.
-        keyed = records.evaluate_once(lines, "key", F.when(F.col("reason").isNull(), F.col("idCard")))
-        sides.append(
-            with_shard(keyed.where(F.col("key").isNotNull()), "key", side, hot_keys).select(
-                F.col("line_id").alias(f"{feed.provider}_line_id"),
-                *(name for name in feed.columns if name != "idCard"),
-                _join_key("key", F.col(SHARD)).alias(f"{feed.provider}_key"),
-                F.col(EVENT_TIME).alias(f"{feed.provider}_time"),
-            )
-        )
-    ja_lines, tz_lines, br_lines = sides
-    return (
-        ja_lines.join(tz_lines, _meet("ja", "tz", within))
-        .drop("tz_key", "tz_time")
-        .join(br_lines, _meet("ja", "br", within))
-        .withColumn("idCard", F.col("ja_key.value"))
-        .select("ja_line_id", "tz_line_id", "br_line_id", *REPORT_COLUMNS)
-    )
-
-
-def _join_key(key: str, shard: Column) -> Column:
-    return F.struct(F.col(key).alias("value"), shard.alias("shard"))
-
-
-def _meet(left: str, right: str, within: timedelta) -> Column:
-    """Whether two sides, named by their columns' prefix, have the same key and landed close enough."""
-    first, second = F.col(f"{left}_time"), F.col(f"{right}_time")
-    is_close = F.abs(F.unix_micros(second) - F.unix_micros(first)) <= within // timedelta(microseconds=1)
-    # Spark learns from a range when to forget a line, but counts its days by the session's calendar. The range
-    # therefore leaves room for a change of the clocks, and the exact test is kept out of Spark's sight.
-    reach = F.lit(within + _CLOCK_CHANGE)
-    same_key = F.col(f"{left}_key") == F.col(f"{right}_key")
-    return same_key & second.between(first - reach, first + reach) & is_close.eqNullSafe(True)
-
-
-def _pinned(spark: SparkSession, schedule: Schedule, find: Callable[[], list[HotKey]]) -> list[HotKey]:
-    """The hot keys found at the first start. The state is laid out by them, so restarts must keep them."""
-    folder = CommitFolder(spark, schedule.part("hot_keys").checkpoint)
-    folder.commit(0, lambda path: filesystem.write_text(spark, f"{path}/keys.json", json.dumps(find())))
-    return [HotKey(*hot) for hot in json.loads(filesystem.read_text(spark, f"{folder.path_of(0)}/keys.json"))]

@@ -71,7 +71,7 @@ def test_questions_are_answered_into_parquet(spark, run, tmp_path):
             f"stream-{job} --tables @tables --output @output --checkpoint @state --drain"
             for job in (
                 "report --quarantine @bad",
-                "checks",
+                "checks --quarantine @bad",
                 "enriched",
                 "alerts",
                 "bursts",

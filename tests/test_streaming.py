@@ -2,12 +2,13 @@
 
 import time
 from datetime import date
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskfeeds.jobs.intake import read_quarantine
+from riskfeeds.operators.joins import ROWS_PER_KEY_SETTING
 from riskfeeds.providers.feeds import BR_SPECIAL_LIST, JA_PAYLOADS, STREAM_FEEDS, PerProvider
 from riskfeeds.session import overridden
 from riskfeeds.sources import filesystem, landing
@@ -157,6 +158,27 @@ def test_the_streamed_report_waits_for_the_last_line_and_then_forgets(spark, tmp
     assert state_rows(query) == 0
 
 
+def test_a_key_that_turns_hot_is_split_at_the_next_start_without_losing_a_row(spark, tmp_path, drain, append):
+    output, quarantine = str(tmp_path / "report"), str(tmp_path / "quarantine")
+    deliveries = [
+        PerProvider([10], [0, 10], [5]),
+        PerProvider([24, 34, 70], [40, 80], list(range(11, 90, 2))),
+        PerProvider([95], [], [90, 94, 99]),
+    ]
+    builders = (ja_line, tz_line, br_line)
+    with overridden(spark, {ROWS_PER_KEY_SETTING: "10"}):
+        for delivery in deliveries:
+            feeds = zip(builders, delivery, PerProvider._fields)
+            tables = PerProvider(*(append([line("A")] * len(hours), hours, name) for line, hours, name in feeds))
+            await_all(joins.start_report(spark, tables, output, quarantine, drain))
+
+    triples = product(*(sum(hours, []) for hours in zip(*deliveries)))
+    expected = sum(abs(tz - ja) <= 24 and abs(br - ja) <= 24 for ja, tz, br in triples)
+    report = spark.read.parquet(output)
+    assert report.count() == report.distinct().count() == expected
+    assert len(data_files(tmp_path / "checkpoint" / "splits")) == 1
+
+
 def test_the_running_report_picks_up_lines_that_land_later(spark, tmp_path, append):
     output, schedule = str(tmp_path / "report"), Schedule(str(tmp_path / "checkpoint"), every="200 milliseconds")
     tables = PerProvider(append([ja_line("A")], [0], "ja"), append([tz_line("A")], [0], "tz"), append([], [], "br"))
@@ -175,17 +197,17 @@ def test_the_running_report_picks_up_lines_that_land_later(spark, tmp_path, appe
 
 
 def test_an_intent_is_reported_unchecked_only_once_no_check_can_come(spark, tmp_path, drain, append, any_skew):
-    output = str(tmp_path / "joined")
+    output, quarantine = str(tmp_path / "joined"), str(tmp_path / "quarantine")
     intents = append([{"swift_number": call} for call in ("in time", "too late", "", None)], [0] * 4, "intents")
     too_early = [{"swift_number": "in time"}, {"swift_number": "too late"}] * 12
     checks = append([{"swift_number": ""}, *too_early], [0, *[-7] * 24], "checks")
-    await_all([joins.start_intent_checks(spark, intents, checks, output, drain)])
+    await_all(joins.start_intent_checks(spark, intents, checks, output, quarantine, drain))
     assert spark.read.parquet(output).isEmpty()
 
     append([{"swift_number": "in time"}, {"swift_number": "too late"}], [6, 6 + MICROSECOND], "checks")
     for table in (intents, checks):
         landing.write_heartbeat(spark, table, hour(100))
-    query = joins.start_intent_checks(spark, intents, checks, output, drain)
+    (query,) = joins.start_intent_checks(spark, intents, checks, output, quarantine, drain)
     await_all([query])
     found = spark.read.parquet(output).select("swift_number", "special_line_id")
     assert_same_rows(found, [("in time", 200), ("too late", None), ("", None), (None, None)])
