@@ -55,7 +55,7 @@ def decision_rates(br_lines: DataFrame) -> DataFrame:
 def rule_hits(br_lines: DataFrame) -> DataFrame:
     """Per strategy and rule: how often it fires, how often alone or with a rejection, and its mean weight."""
     fired = F.filter(entries(F.col("Rule.hit_rules.ruleapplyloan")), lambda rule: rule["value"].isNotNull())
-    responses = records.unpack(records.parse(br_lines, _ANY_RULE_HITS, encoded_levels=True)).select(
+    responses = records.unpack(records.parse(br_lines, _ANY_RULE_HITS, encoded=br.ENCODED)).select(
         "swift_number",
         "landed_at",
         "line_id",

@@ -9,7 +9,9 @@ The expressions follow the shape of the schema and are assembled as SQL text, wh
 call instead of one call per node.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,17 +28,22 @@ _PARSER_OPTIONS = (
 )
 
 
-def parse_object(text: str, schema: StructType | MapType, encoded_levels: bool = False) -> Column:
+class Encoded(NamedTuple):
+    """Says that the object under any top-level key may arrive as a string that holds it.
+
+    Under the keys in ``at_any_level``, so may every deeper object; their schemas hold only objects and text.
+    """
+
+    at_any_level: Collection[str] = ()
+
+
+def parse_object(text: str, schema: StructType | MapType, encoded: Encoded | None = None) -> Column:
     """Parse the SQL expression ``text``; null unless it is exactly one JSON object.
 
     A value that is not the declared object, list or 32-bit integer reads as null and spoils nothing around
     it. A text field takes any value: a string gives its content, anything else its JSON text.
-
-    With ``encoded_levels``, every nested object may also be a string that holds one. Such a schema consists
-    of objects and text only.
     """
-    forgiving = _level_by_level(text, schema, is_root=True) if encoded_levels else _through_variant(text, schema)
-    return F.expr(_typed_first(text, schema, forgiving))
+    return F.expr(_typed_first(text, schema, partial(_member_by_member, encoded) if encoded else _through_variant))
 
 
 def json_int(variant: str) -> Column:
@@ -82,12 +89,12 @@ def _parse_exactly(text: str, schema: DataType, then: Callable[[str], str] = str
     return _bind(parsed, "frame", then(f"if({whole}, frame.items[0], NULL)"))
 
 
-def _typed_first(text: str, schema: DataType, forgiving: str) -> str:
-    """One typed read of an object, and ``forgiving`` only where a mismatch is possible and happens."""
+def _typed_first(text: str, schema: DataType, forgiving: Callable[[str, DataType], str]) -> str:
+    """One typed read of an object, and a ``forgiving`` one only where a mismatch is possible and happens."""
     if not isinstance(schema, StructType | MapType):
-        return forgiving
+        return text
     typed = _parse_exactly(text, schema)
-    return typed if schema == _top_level(schema) else f"coalesce({typed}, {forgiving})"
+    return typed if schema == _top_level(schema) else f"coalesce({typed}, {forgiving(text, schema)})"
 
 
 def _top_level(schema: StructType | MapType) -> StructType | MapType:
@@ -95,22 +102,29 @@ def _top_level(schema: StructType | MapType) -> StructType | MapType:
     return open_record() if isinstance(schema, MapType) else record(*schema.names)
 
 
-def _level_by_level(text: str, schema: DataType, is_root: bool = False) -> str:
-    """Read each level as text and parse it anew, which treats objects and encoded objects alike."""
+def _member_by_member(encoded: Encoded, text: str, schema: StructType) -> str:
+    """Read each top-level member as text and parse it anew, which treats objects and encoded objects alike."""
+
+    def read(member_text: str, field: StructField) -> str:
+        forgiving = _level_by_level if field.name in encoded.at_any_level else _through_variant
+        return _typed_first(member_text, field.dataType, forgiving)
+
+    return _from_member_texts(text, schema, read)
+
+
+def _level_by_level(text: str, schema: DataType) -> str:
+    """Read the members of every level as text and parse them anew."""
     if isinstance(schema, MapType):
         values = _level_by_level("member", schema.valueType)
         return f"transform_values({_parse_exactly(text, open_record())}, (name, member) -> {values})"
-    if not isinstance(schema, StructType):
-        return text
+    if isinstance(schema, StructType):
+        return _from_member_texts(text, schema, lambda member_text, field: _level_by_level(member_text, field.dataType))
+    return text
 
-    def read_field(level: str, field: StructField) -> str:
-        member_text = f"{level}.{quoted(field.name)}"
-        value = _level_by_level(member_text, field.dataType)
-        # Mostly a sub-document is encoded as a whole, and then one typed call reads all of it.
-        return _typed_first(member_text, field.dataType, value) if is_root else value
 
+def _from_member_texts(text: str, schema: StructType, read: Callable[[str, StructField], str]) -> str:
     def assemble(level: str) -> str:
-        values = {field.name: read_field(level, field) for field in schema}
+        values = {field.name: read(f"{level}.{quoted(field.name)}", field) for field in schema}
         if BROKEN in values:
             return f"if(frame IS NULL, NULL, {_struct({**values, BROKEN: f'{level} IS NULL'})})"
         return f"if({level} IS NULL, NULL, {_struct(values)})"

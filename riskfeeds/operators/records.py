@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, MapType, StructType
 
-from riskfeeds.functions.json_text import BROKEN, parse_object, quoted
+from riskfeeds.functions.json_text import BROKEN, Encoded, parse_object, quoted
 from riskfeeds.schemas import TEXT, record
 
 KeyPath = str | Sequence[str]
@@ -29,12 +29,12 @@ def parse(
     schema: StructType | MapType,
     text: str = "line",
     into: str = "record",
-    encoded_levels: bool = False,
+    encoded: Encoded | None = None,
 ) -> DataFrame:
     """Add the column ``into``: the JSON object in ``text``, or null where there is none."""
     # Makes the last of two equal keys count in the forgiving read, as it does in from_json.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return evaluate_once(rows, into, parse_object(text, schema, encoded_levels))
+    return evaluate_once(rows, into, parse_object(text, schema, encoded))
 
 
 def parse_response(lines: DataFrame, schema: StructType, enveloped: bool = True) -> DataFrame:
@@ -72,7 +72,8 @@ def follow_paths(rows: DataFrame, paths: Mapping[str, KeyPath], text: str = "lin
     parsed, values, faults = rows, {}, {"false"}
     for number, tree in enumerate(_into_trees(keys.values())):
         column = f"record{number or ''}"
-        parsed = parse(parsed, _schema_of(tree), text, column, encoded_levels=True)
+        schema = _schema_of(tree)
+        parsed = parse(parsed, schema, text, column, Encoded(at_any_level=schema.names))
         for path in tree:
             values[path] = _field(column, path)
             faults.update(f"{_field(column, (*path[:depth], BROKEN))} IS TRUE" for depth in range(1, len(path)))

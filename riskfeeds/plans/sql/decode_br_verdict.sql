@@ -2,27 +2,30 @@ SELECT
     line_id,
     idCard,
     swift_number,
-    reduce([doc::TEXT, 'RiskStrategy', 'product_type'], lambda v, k: try(v ->> k)) AS product_type,
-    reduce([doc::TEXT, 'RiskStrategy', 'strategy_version'], lambda v, k: try(v ->> k)) AS strategy_version,
-    reduce([doc::TEXT, 'RiskStrategy', 'final_decision'], lambda v, k: try(v ->> k)) AS final_decision,
-    reduce([doc::TEXT, 'RiskStrategy', 'strategy_id'], lambda v, k: try(v ->> k)) AS strategy_id,
-    reduce([doc::TEXT, 'RiskStrategy', 'product_name'], lambda v, k: try(v ->> k)) AS product_name,
-    reduce([doc::TEXT, 'RiskStrategy', 'platform'], lambda v, k: try(v ->> k)) AS platform,
-    reduce([doc::TEXT, 'RiskStrategy', 'scene'], lambda v, k: try(v ->> k)) AS scene,
-    reduce([doc::TEXT, 'RiskStrategy', 'Rule', 'decision'], lambda v, k: try(v ->> k)) AS strategy_rule_decision,
-    reduce([doc::TEXT, 'RiskStrategy', 'Rule', 'weight'], lambda v, k: try(v ->> k)) AS strategy_rule_weight,
-    reduce([doc::TEXT, 'Rule', 'result', 'final_decision'], lambda v, k: try(v ->> k)) AS rule_decision,
-    reduce([doc::TEXT, 'Rule', 'result', 'final_weight'], lambda v, k: try(v ->> k)) AS rule_weight,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF076', 'weight'], lambda v, k: try(v ->> k))
-        AS qjf076_weight,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF076', 'name_rule'], lambda v, k: try(v ->> k))
-        AS qjf076_name_rule,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'weight'], lambda v, k: try(v ->> k))
-        AS qjf077_weight,
-    reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan', 'QJF077', 'name_rule'], lambda v, k: try(v ->> k))
-        AS qjf077_name_rule,
-    reduce([doc::TEXT, 'Flag', 'applyloanstr'], lambda v, k: try(v ->> k)) AS flag_applyloanstr,
-    reduce([doc::TEXT, 'Flag', 'riskstrategy'], lambda v, k: try(v ->> k)) AS flag_riskstrategy,
-    reduce([doc::TEXT, 'Flag', 'ruleapplyloan'], lambda v, k: try(v ->> k)) AS flag_ruleapplyloan
-FROM br_checked
+    strategy ->> 'product_type' AS product_type,
+    strategy ->> 'strategy_version' AS strategy_version,
+    strategy ->> 'final_decision' AS final_decision,
+    strategy ->> 'strategy_id' AS strategy_id,
+    strategy ->> 'product_name' AS product_name,
+    strategy ->> 'platform' AS platform,
+    strategy ->> 'scene' AS scene,
+    strategy ->> '$.Rule.decision' AS strategy_rule_decision,
+    strategy ->> '$.Rule.weight' AS strategy_rule_weight,
+    rules ->> '$.result.final_decision' AS rule_decision,
+    rules ->> '$.result.final_weight' AS rule_weight,
+    rules ->> '$.hit_rules.ruleapplyloan.QJF076.weight' AS qjf076_weight,
+    rules ->> '$.hit_rules.ruleapplyloan.QJF076.name_rule' AS qjf076_name_rule,
+    rules ->> '$.hit_rules.ruleapplyloan.QJF077.weight' AS qjf077_weight,
+    rules ->> '$.hit_rules.ruleapplyloan.QJF077.name_rule' AS qjf077_name_rule,
+    flags ->> 'applyloanstr' AS flag_applyloanstr,
+    flags ->> 'riskstrategy' AS flag_riskstrategy,
+    flags ->> 'ruleapplyloan' AS flag_ruleapplyloan
+FROM (
+    SELECT
+        *,
+        try_cast(doc ->> 'RiskStrategy' AS JSON) AS strategy,
+        try_cast(doc ->> 'Rule' AS JSON) AS rules,
+        try_cast(doc ->> 'Flag' AS JSON) AS flags
+    FROM br_checked
+)
 WHERE doc IS NOT NULL

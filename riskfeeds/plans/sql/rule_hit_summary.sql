@@ -3,14 +3,14 @@ WITH calls AS (
         line_id,
         decision,
         reduce([doc::TEXT, 'RiskStrategy', 'strategy_id'], lambda v, k: try(v ->> k)) AS strategy_id,
-        reduce([doc::TEXT, 'Rule', 'hit_rules', 'ruleapplyloan'], lambda v, k: try(v ->> k)) AS rules,
+        try_cast(doc ->> 'Rule' AS JSON) -> '$.hit_rules.ruleapplyloan' AS rules,
         count(*) OVER (PARTITION BY strategy_id) AS strategy_calls
     FROM br_calls
 ),
 fired AS (
-    SELECT *, rules ->> rule_code AS hit, count(*) OVER (PARTITION BY line_id) AS together
-    FROM (SELECT *, unnest(try(json_keys(rules))) AS rule_code FROM calls)
-    WHERE try(json_type(hit)) = 'OBJECT'
+    SELECT *, rules -> rule_code AS hit, count(*) OVER (PARTITION BY line_id) AS together
+    FROM (SELECT *, unnest(json_keys(rules)) AS rule_code FROM calls)
+    WHERE json_type(hit) = 'OBJECT'
 )
 SELECT
     strategy_id,

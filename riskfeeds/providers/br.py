@@ -1,13 +1,14 @@
 """Provider BR: loan intent, a verdict, and the special list.
 
 One *call* to BR has a ``swift_number`` and shows up in three feeds: as a nested response, as a flat intent
-record and as a flat special-list record. In responses, every object may arrive as a string holding it.
+record and as a flat special-list record. In responses, each sub-document and each level of the application
+tree may arrive as a string holding it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfeeds.functions.json_text import member
+from riskfeeds.functions.json_text import Encoded, member
 from riskfeeds.functions.values import ascii_lower
 from riskfeeds.operators import records, validation
 from riskfeeds.operators.selection import latest
@@ -27,6 +28,8 @@ from riskfeeds.schemas import (
     record,
 )
 
+ENCODED = Encoded(at_any_level=["ApplyLoanStr"])
+
 DECISIONS = ACCEPT, REVIEW, REJECT = ("accept", "review", "reject")
 FINAL_DECISION = "RiskStrategy.final_decision"
 
@@ -64,7 +67,7 @@ def decision(text: Column | str) -> Column:
 def decode(lines: DataFrame, *paths: str) -> DataFrame:
     """Typed, nested columns for each JSON object line; only those on ``paths`` if any are given."""
     schema = only(BR_RESPONSE, *paths) if paths else BR_RESPONSE
-    return records.unpack(records.parse(lines, schema, encoded_levels=True))
+    return records.unpack(records.parse(lines, schema, encoded=ENCODED))
 
 
 def calls(lines: DataFrame, *paths: str) -> DataFrame:

@@ -105,6 +105,13 @@ def test_long_scores_of_held_out_applicants_are_predicted_without_seeing_them(sp
     assert_same_rows(again.select("idCard", "predicted"), imputed.select("idCard", "predicted"))
 
 
+@pytest.mark.parametrize(("known", "expected"), [([], None), ([640], 640.0), ([600, 700], 650.0)])
+def test_a_long_score_is_filled_from_however_little_there_is(spark, tmp_path, known, expected):
+    lines = [tz_line("missing"), *(tz_line(f"{score}X", score_l=score) for score in known)]
+    imputed = credit.impute_long_score(landed(spark, lines), str(tmp_path / "model"))
+    assert_same_rows(imputed.where("idCard = 'missing'").select("filled_score"), [(expected,)], tolerance=1e-6)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_stable(spark, samples, tmp_path, size):
     tables, path = f"{samples}/{size}", str(tmp_path / "model")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from riskfeeds.functions.json_text import entries, member
+from riskfeeds.functions.json_text import Encoded, entries, member
 from riskfeeds.operators import records
 from riskfeeds.schemas import INT, TEXT, TZ_RESPONSE, only, open_record, record
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
@@ -15,6 +15,7 @@ from tests.support.lines import landed
 
 TYPED = record("t", n=INT, o=record("t", n=INT), items=ArrayType(record("t", n=INT, o=record("t"))))
 TREE = record("t", o=record("t", o=record("t")), open=open_record(record("t")))
+NESTED = [(TYPED, None), (TREE, Encoded()), (TREE, Encoded(at_any_level=["o", "open"]))]
 SCALARS = (None, "", "5", "text", "中文 \\ \"", "{", "[]", 0, -7, 2**31 - 1, 2**31, 10**20, 5.5, True)
 
 NOT_ONE_OBJECT = [
@@ -49,7 +50,7 @@ def member_types(schema, open_keys):
     return {field.name: field.dataType for field in schema}
 
 
-def read_plainly(value, schema, encoded_levels):
+def read_plainly(value, schema, encoded, path=()):
     if value is None:
         return None
     if schema == TEXT:
@@ -58,13 +59,13 @@ def read_plainly(value, schema, encoded_levels):
         return value if type(value) is int and -(2**31) <= value < 2**31 else None
     if isinstance(schema, ArrayType):
         is_list = isinstance(value, list)
-        return [read_plainly(element, schema.elementType, False) for element in value] if is_list else None
-    if encoded_levels and isinstance(value, str) and value.endswith("}"):
+        return [read_plainly(element, schema.elementType, None) for element in value] if is_list else None
+    if encoded and isinstance(value, str) and value.endswith("}") and (not path[1:] or path[0] in encoded.at_any_level):
         value = json.loads(value)
     if not isinstance(value, dict):
         return None
     kinds = member_types(schema, open_keys=value)
-    return {key: read_plainly(value.get(key), kind, encoded_levels) for key, kind in kinds.items()}
+    return {key: read_plainly(value.get(key), kind, encoded, (*path, key)) for key, kind in kinds.items()}
 
 
 def random_value(schema, chance, is_root=False):
@@ -79,24 +80,22 @@ def random_value(schema, chance, is_root=False):
     return json.dumps(members) if not is_root and chance.random() < 0.15 else members
 
 
-def parsed(spark, lines, schema, encoded_levels=False):
-    rows = records.parse(landed(spark, lines), schema, encoded_levels=encoded_levels).orderBy("line_id")
+def parsed(spark, lines, schema, encoded=None):
+    rows = records.parse(landed(spark, lines), schema, encoded=encoded).orderBy("line_id")
     return [row.asDict(recursive=True)["record"] for row in rows.collect()]
 
 
-@pytest.mark.parametrize(("schema", "encoded_levels"), [(TYPED, False), (TREE, True)])
-def test_a_wrong_value_reads_as_null_and_spoils_nothing_else(spark, schema, encoded_levels):
+@pytest.mark.parametrize(("schema", "encoded"), NESTED)
+def test_a_wrong_value_reads_as_null_and_spoils_nothing_else(spark, schema, encoded):
     chance = random.Random(3)
     documents = [random_value(schema, chance, is_root=True) for _ in range(1500)]
-    expected = [read_plainly(document, schema, encoded_levels) for document in documents]
-    assert parsed(spark, documents, schema, encoded_levels) == expected
+    expected = [read_plainly(document, schema, encoded) for document in documents]
+    assert parsed(spark, documents, schema, encoded) == expected
 
 
-@pytest.mark.parametrize(
-    ("schema", "encoded_levels"), [(TYPED, False), (TREE, True), (record("t"), False), (open_record(), False)]
-)
-def test_only_exactly_one_object_is_a_record(spark, schema, encoded_levels):
-    *others, padded = parsed(spark, [*NOT_ONE_OBJECT, ' {"t": "a"} \r'], schema, encoded_levels)
+@pytest.mark.parametrize(("schema", "encoded"), [*NESTED, (record("t"), None), (open_record(), None)])
+def test_only_exactly_one_object_is_a_record(spark, schema, encoded):
+    *others, padded = parsed(spark, [*NOT_ONE_OBJECT, ' {"t": "a"} \r'], schema, encoded)
     assert others == [None] * len(NOT_ONE_OBJECT)
     assert padded["t"] == "a"
 
