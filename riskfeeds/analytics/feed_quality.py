@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,8 @@ from riskfeeds.schemas import BR_INTENT_METRICS, JA_ACTIVITIES, JA_PERIODS, REPO
 
 SUCCESS_CODE = "00"
 
-_CHECKED_SUFFIXES = ("times", "times_bank", "times_nonbank", "platforms")
+# The JA metrics that are checked against each other are an activity followed by one of these.
+_SUFFIXES = ("times", "times_bank", "times_nonbank", "platforms")
 
 
 def daily_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,44 +114,17 @@ def ja_contradictions(ja_lines: DataFrame) -> DataFrame:
 
     A rule applies only where all its values are counts.
     """
-    metrics = [
-        f"{period}.{activity}{suffix}"
-        for period in JA_PERIODS
-        for activity in JA_ACTIVITIES
-        for suffix in _CHECKED_SUFFIXES
-    ]
-
-    def cell(period: str, longer: str | None, activity: str) -> str:
-        own = ", ".join(f"stats.{period}.{activity}{suffix} AS {suffix}" for suffix in _CHECKED_SUFFIXES)
-        longer_times = f"stats.{longer}.{activity}times" if longer else "string(NULL)"
-        return f"struct('{period}' AS period, '{activity}' AS activity, {own}, {longer_times} AS longer_times)"
-
-    cells = ", ".join(
-        cell(period, longer, activity)
-        for period, longer in zip(JA_PERIODS, (*JA_PERIODS[1:], None))
-        for activity in JA_ACTIVITIES
-    )
-    keep = ["line_id", "idCard", "period", "activity"]
-    bounds = {
-        "lender_sum": as_count("times_bank") + as_count("times_nonbank"),
-        "platforms": as_count("times"),
-        "period_order": as_count("longer_times"),
+    times, found, bound = F.col("times"), F.col("found"), F.col("bound")
+    rules = {
+        "lender_sum": (times, F.col("times_bank") + F.col("times_nonbank")),
+        "platforms": (F.col("platforms"), times),
+        "period_order": (times, F.col("longer_times")),
     }
-    name, found, bound = F.col("check_name"), F.col("found"), F.col("bound")
+    checks = F.stack(F.lit(len(rules)), *(part for name, sides in rules.items() for part in (F.lit(name), *sides)))
     return (
-        ja.decode_statistics(ja_lines, *metrics)
-        .where(F.col("stats").isNotNull())
-        .selectExpr("line_id", "idCard", f"inline(array({cells}))")
-        .select(
-            *keep,
-            as_count("times").alias("events"),
-            as_count("platforms").alias("lenders"),
-            *(value.cast("bigint").alias(check) for check, value in bounds.items()),
-        )
-        .unpivot([*keep, "events", "lenders"], list(bounds), "check_name", "bound")
-        .withColumn("found", F.when(name == "platforms", F.col("lenders")).otherwise(F.col("events")))
-        .where(F.when(name == "lender_sum", found != bound).otherwise(found > bound))
-        .select(*keep, "check_name", found.cast("bigint"), "bound")
+        _activity_counts(ja_lines)
+        .select("line_id", "idCard", "period", "activity", checks.alias("check_name", "found", "bound"))
+        .where(F.when(F.col("check_name") == "lender_sum", found != bound).otherwise(found > bound))
     )
 
 
@@ -169,3 +144,21 @@ def br_disagreements(br_lines: DataFrame, intent_lines: DataFrame) -> DataFrame:
         .select("swift_number", F.inline(F.arrays_zip("metric", "nested_value", "flat_value")))
         .where(~F.col("nested_value").eqNullSafe(F.col("flat_value")))
     )
+
+
+def _activity_counts(ja_lines: DataFrame) -> DataFrame:
+    """One row per response, period and activity, with its counts and the events of the next longer period."""
+    metrics = (f"{period}.{name}{suffix}" for period, name, suffix in product(JA_PERIODS, JA_ACTIVITIES, _SUFFIXES))
+    longer = [*(f"stats.{period}" for period in JA_PERIODS[1:]), "NULL"]
+    periods = ", ".join(f"'{period}', stats.{period}, {next_one}" for period, next_one in zip(JA_PERIODS, longer))
+    activities = ", ".join(
+        ", ".join([f"'{name}'", *(f"own.{name}{suffix}" for suffix in _SUFFIXES), f"longer.{name}times"])
+        for name in JA_ACTIVITIES
+    )
+    counts = (*_SUFFIXES, "longer_times")
+    return (
+        ja.decode_statistics(ja_lines, *metrics)
+        .selectExpr("line_id", "idCard", f"stack({len(JA_PERIODS)}, {periods}) AS (period, own, longer)")
+        .selectExpr("*", f"stack({len(JA_ACTIVITIES)}, {activities}) AS (activity, {', '.join(counts)})")
+        .withColumns({name: as_count(name).cast("bigint") for name in counts})
+    )

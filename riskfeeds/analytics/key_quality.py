@@ -7,7 +7,7 @@ from riskfeeds.functions.values import ascii_upper, filled, is_filled, most_freq
 from riskfeeds.operators import records
 from riskfeeds.operators.selection import LANDING_ORDER
 from riskfeeds.providers.feeds import RESPONSE_FEEDS, PerProvider, valid_features
-from riskfeeds.sources.scratch import materialize_measured
+from riskfeeds.sources.scratch import materialize
 
 _LINE_COUNTS = PerProvider("ja_lines", "tz_lines", "br_lines")
 
@@ -15,12 +15,12 @@ _LINE_COUNTS = PerProvider("ja_lines", "tz_lines", "br_lines")
 def join_fanout(responses: PerProvider[DataFrame]) -> DataFrame:
     """The identity numbers that give more than one report row, with their share of the whole report."""
     ja_lines, tz_lines, br_lines = map(F.col, _LINE_COUNTS)
-    fanout = (
+    fanout = materialize(
         _lines_per_key(_valid_keys(responses).where(F.col("idCard").isNotNull()), "idCard")
         .withColumn("report_rows", ja_lines * tz_lines * br_lines)
         .where(F.col("report_rows") > 0)
     )
-    fanout, all_rows = materialize_measured(fanout, F.sum("report_rows"))
+    all_rows = fanout.agg(F.sum("report_rows")).first()[0]
     share = F.col("report_rows") / F.lit(all_rows).cast("double")
     return fanout.where(F.col("report_rows") > 1).withColumn("share", share)
 

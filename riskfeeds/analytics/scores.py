@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeeds.functions.times import exact_time, month_of
@@ -13,7 +13,7 @@ from riskfeeds.operators.selection import LANDING_ORDER, latest, latest_side_by_
 from riskfeeds.operators.timeline import with_count_below
 from riskfeeds.providers import ja, tz
 from riskfeeds.providers.feeds import PerProvider
-from riskfeeds.sources.scratch import materialize, materialize_measured
+from riskfeeds.sources.scratch import materialize
 
 _SMOOTHING = 0.5
 _PROVIDER_PAIRS = tuple(combinations(PerProvider._fields, 2))
@@ -42,7 +42,7 @@ def score_drift(tz_lines: DataFrame, band_width: int = 50) -> DataFrame:
     )
     occupied = cells.groupBy("score").agg(F.count_distinct("band").alias("bands"))
 
-    def share(month):
+    def share(month: Column) -> Column:
         in_band = F.coalesce(F.try_element_at("by_month", month["month"]), F.lit(0))
         return (in_band + _SMOOTHING) / (month["lines"] + _SMOOTHING * F.col("bands"))
 
@@ -88,13 +88,13 @@ def gains_table(tz_lines: DataFrame) -> DataFrame:
     reports = tz.decode(tz_lines, "idCard", "data.score_s", *tz.OVERDUES_IN_YEAR.paths).select(
         "idCard", *LANDING_ORDER, "data.score_s", (tz.OVERDUES_IN_YEAR.value() > 0).alias("is_overdue")
     )
-    histogram, everyone = materialize_measured(
+    histogram = materialize(
         latest(reports, "idCard")
         .dropna(subset=["score_s", "is_overdue"])
         .groupBy("score_s")
-        .agg(F.count("*").alias("applicants"), F.count_if("is_overdue").alias("overdue")),
-        F.sum("applicants"),
+        .agg(F.count("*").alias("applicants"), F.count_if("is_overdue").alias("overdue"))
     )
+    everyone = histogram.agg(F.sum("applicants")).first()[0]
     decile = F.expr(f"int(1 + 10 * below div {everyone or 1})")
     deciles = (
         with_count_below(histogram, [], "score_s", "applicants")

@@ -202,7 +202,7 @@ def _response_lines(spark: SparkSession, args: Namespace) -> PerProvider[DataFra
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.checkpoint, None if args.drain else args.every, args.max_files)
+    return Schedule(args.checkpoint, None if args.drain else args.every, args.max_files, args.max_disorder)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -237,6 +237,9 @@ def _shared_options() -> dict[str, ArgumentParser]:
     options["schedule"].add_argument("--every", default=Schedule.every, help="interval between batches")
     options["schedule"].add_argument("--drain", action="store_true", help="work off the backlog and stop")
     options["schedule"].add_argument("--max-files", type=int, help="most files in one batch")
+    options["schedule"].add_argument(
+        "--max-disorder", default=Schedule.max_disorder, help="how far out of order lines may reach a windowed job"
+    )
     return options
 
 

@@ -14,7 +14,7 @@ from riskfeeds.operators.selection import LANDING_ORDER, latest, latest_side_by_
 from riskfeeds.providers import ja, tz
 from riskfeeds.providers.feeds import PerProvider
 from riskfeeds.schemas import JA_ACTIVITIES
-from riskfeeds.sources.scratch import materialize, materialize_counted
+from riskfeeds.sources.scratch import materialize
 
 UNUSUAL_DISTANCE = 13.28
 """The 99th percentile of the chi-squared distribution with four degrees of freedom."""
@@ -39,7 +39,8 @@ def segment_applicants(ja_lines: DataFrame, model_path: str, segments: int = 5)
         *(F.zeroifnull(as_count(f"stats.{metric}")).alias(name) for metric, name in zip(metrics, _ACTIVITY_COUNTS)),
     )
     applicants = materialize(latest(activity, "idCard").drop(*LANDING_ORDER))
-    points, distinct_points = materialize_counted(applicants.groupBy(*_ACTIVITY_COUNTS).count())
+    points = materialize(applicants.groupBy(*_ACTIVITY_COUNTS).count())
+    distinct_points = points.count()
     if distinct_points < 2:
         return applicants.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*(log_count(F.col(name)) for name in _ACTIVITY_COUNTS)))

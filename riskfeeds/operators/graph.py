@@ -5,13 +5,14 @@ in the tasks that read it or split by adaptive execution.
 """
 
 from collections.abc import Mapping
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeeds.operators.joins import lookup
 from riskfeeds.operators.selection import top_per_group
-from riskfeeds.sources.scratch import materialize, materialize_counted
+from riskfeeds.sources.scratch import materialize
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -27,14 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     The number of steps is logarithmic even for one long chain.
     """
-    edges, remaining = materialize_counted(both_ways(edges.where(_is_no_loop())).distinct())
+    edges = materialize(both_ways(edges.where(_is_no_loop())).distinct())
     steps = []
-    while remaining:
+    while not edges.isEmpty():
         lowest = F.least(_ranked("node", len(steps)), _ranked("other", len(steps)))
         one_hop = edges.groupBy(F.col("node").alias("via")).agg(F.min(lowest).alias("lowest"))
         two_hops = lookup(edges.withColumnRenamed("other", "via"), one_hop, "via")
         steps.append(materialize(two_hops.groupBy("node").agg(F.min("lowest")["id"].alias("leader"))))
-        edges, remaining = materialize_counted(_contract(edges, steps[-1]).distinct())
+        edges = materialize(_contract(edges, steps[-1]).distinct())
     return _follow(steps) if steps else edges.withColumnRenamed("other", "leader")
 
 
@@ -46,27 +47,30 @@ def capped_communities(edges: DataFrame, max_size: int) -> DataFrame:
     until no two tied groups fit together, so a component within the cap ends up whole.
     """
     sized = both_ways(edges.where(_is_no_loop())).withColumns({"size": F.lit(1), "other_size": F.lit(1)})
-    ties, remaining = materialize_counted(_ties_that_fit(sized, max_size))
+    ties = materialize(_ties_that_fit(sized, max_size))
     steps = []
-    while remaining:
+    while not ties.isEmpty():
         moves = materialize(_merge_strongest(ties, max_size))
         steps.append(moves.select("node", "leader"))
         merged = _contract(ties.drop("size", "other_size"), moves, carried={"size": "other_size"})
-        ties, remaining = materialize_counted(_ties_that_fit(merged, max_size))
+        ties = materialize(_ties_that_fit(merged, max_size))
     return _follow(steps) if steps else ties.select("node", F.col("other").alias("leader"))
 
 
 def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
-    """The largest subset of distinct links in which each value of each named column has enough links."""
-    links, size = materialize_counted(links)
-    while size:
-        for column, needed in min_links.items():
-            strong = links.groupBy(column).count().where(F.col("count") >= needed)
-            links = lookup(links, strong, column, how="left_semi")
-        before = size
-        links, size = materialize_counted(links)
-        if size == before:
+    """The largest subset of a stored table's links in which each value of each named column has enough links.
+
+    Values with too few are peeled off column by column. They soon become few, and then no link is shuffled.
+    """
+    settled: set[str] = set()
+    for column, needed in cycle(min_links.items()):
+        if column in settled:
             break
+        weak = materialize(links.groupBy(column).count().where(F.col("count") < needed))
+        if not weak.isEmpty():
+            links = materialize(lookup(links, weak, column, how="left_anti"))
+            settled.clear()
+        settled.add(column)
     return links
 
 

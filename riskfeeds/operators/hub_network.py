@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskfeeds.operators.graph import both_ways
 from riskfeeds.operators.joins import lookup, salted_join
 from riskfeeds.operators.records import union_all
-from riskfeeds.sources.scratch import materialize, materialize_counted, materialize_measured
+from riskfeeds.sources.scratch import materialize
 
 CROWDED_ABOVE = 16
 """A hub is crowded if both its sides have more nodes than this. Other hubs give that many pairs per link."""
@@ -24,20 +24,19 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for the source nodes and all that can reach one, at any distance.
 
     ``source`` is the smallest of the nearest sources. The search advances one hop per step, through the hubs.
+    Frontier and reached hubs are stored, so Spark knows when they are small enough to spare the links a shuffle.
     """
     links = materialize(_two_sided(links).drop("smaller_side"))
-    frontier, found = materialize_counted(sources.select("node", F.col("node").alias("source")))
-    levels = [frontier]
-    while found:
-        offers = (
-            lookup(links, frontier, "node")
+    levels = [materialize(sources.select("node", F.col("node").alias("source")))]
+    while not levels[-1].isEmpty():
+        offers = materialize(
+            lookup(links, levels[-1], "node")
             .groupBy("hub", (~F.col("side")).alias("side"))
             .agg(F.min("source").alias("source"))
         )
         reached = lookup(links, offers, "hub", "side").groupBy("node").agg(F.min("source").alias("source"))
         # A neighbour of the frontier that is not new lies in the frontier or just before it.
-        frontier, found = materialize_counted(reached.join(union_all(levels[-2:]), "node", "left_anti"))
-        levels.append(frontier)
+        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "left_anti")))
     return union_all(level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
 
 
@@ -63,9 +62,10 @@ def diffuse(
     while True:
         missed_by = (1 - pull) * F.col("prior") + pulled - F.col("value")
         checked = values.join(neighbourhoods.sums(values), "node").select(*values.columns, missed_by.alias("miss"))
-        state, worst = materialize_measured(checked, F.max(F.abs("miss")))
+        state = materialize(checked)
+        worst = state.agg(F.max(F.abs("miss"))).first()[0] or 0
         # The equation contracts by ``pull``, so no value is further from the solution than this.
-        if (worst or 0) / (1 - pull) <= tolerance:
+        if worst / (1 - pull) <= tolerance:
             break
         highest, *lower = _inverse_coefficients(pull)
         correction = state.select("node", (highest * F.col("miss")).alias("value"))
@@ -87,11 +87,11 @@ class Neighbourhoods:
     """
 
     def __init__(self, links: DataFrame, crowded_above: int = CROWDED_ABOVE):
-        links, largest = materialize_measured(_two_sided(links), F.max("smaller_side"))
+        links = materialize(_two_sided(links))
         is_crowded = F.col("smaller_side") > crowded_above
         pairs = _facing_pairs(links.where(~is_crowded)).where(F.col("node") != F.col("other"))
         self._members = self._crowd_pairs = None
-        if (largest or 0) > crowded_above:
+        if not links.where(is_crowded).isEmpty():
             self._members, self._crowd_pairs = _crowds(links.where(is_crowded))
             other_members = self._members.toDF("other", "other_crowd")
             pairs = lookup(lookup(pairs, self._members, "node", how="left"), other_members, "other", how="left")

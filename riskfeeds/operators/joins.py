@@ -100,6 +100,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     shuffle and nothing later relies on its partitioning. A table just aggregated by the same key spoils
     that. Joining on the key's hash as well gives the join a shuffle of its own.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     route = F.hash(*keys)
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")

@@ -129,6 +129,17 @@ def test_each_neighbour_counts_once_whether_hubs_are_crowded_or_not(spark, crowd
     assert_same_rows(sums, [(node, sum(map(values.get, others))) for node, others in neighbours.items() if others])
 
 
+def test_diffusion_through_crowded_hubs_solves_its_equations(spark):
+    links = random_links(7)
+    neighbours = neighbours_of(links)
+    priors = {node: float(place % 5 == 0) for place, node in enumerate([*neighbours, "alone"])}
+    exact = solve_exactly(priors, neighbours, pull=0.15)
+    solved = hub_network.diffuse(
+        table(spark, links, LINK), table(spark, priors.items(), "node string, prior double"), 0.15, crowded_above=3
+    )
+    assert_same_rows(solved.select("node", "value"), exact.items())
+
+
 def test_contact_risk_solves_its_equations(spark, samples):
     tables = f"{samples}/sf0.01"
     listed = {person for (person,) in ask("SELECT * FROM listed_applicants", tables)}

@@ -86,6 +86,11 @@ def test_adaptive_execution_splits_a_lookup_between_aggregates_on_its_key(spark)
         assert "skew=true" in physical_plan(totals)
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        joins.lookup(spark.range(1), table(spark, [(0,)], "id int"), "id")
+
+
 def test_a_table_is_narrowed_by_broadcast_only_for_few_keys(spark):
     large, rows = skewed(spark, 30, "id"), table(spark, zip(["1", "2", "2", None]), "key string")
     assert_same_rows(joins.narrowed_to(large, rows, "key"), [("1", 1), ("2", 2)])
