@@ -1,11 +1,19 @@
 """The session and the sample tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from riskfeeds.operators.joins import ROWS_PER_KEY_SETTING
+from riskfeeds.plans.catalog import PLANS
 from riskfeeds.session import build_session, overridden
+from riskfeeds.sources import filesystem
+from tests.support.compare import physical_plan
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
+
+ODD_SETTINGS = {"spark.sql.session.timeZone": "America/Los_Angeles", ROWS_PER_KEY_SETTING: "20"}
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +41,65 @@ def any_skew(request, spark):
     """Runs a test as is, and again with a limit so low that its larger keys are split."""
     with overridden(spark, {ROWS_PER_KEY_SETTING: request.param}):
         yield
+
+
+@pytest.fixture
+def breaking_off(monkeypatch, tmp_path):
+    """Gives a ``with`` block in which a job dies at its first commit, before or after that is published."""
+    rename = filesystem.rename
+
+    @contextmanager
+    def block(published):
+        def rename_or_die(spark, source, target):
+            is_own = target.startswith(str(tmp_path))
+            if published or not is_own:
+                rename(spark, source, target)
+            if is_own:
+                raise OSError("the run breaks off here")
+
+        with monkeypatch.context() as patched:
+            patched.setattr(filesystem, "rename", rename_or_die)
+            yield
+
+    return block
+
+
+@pytest.fixture(scope="session")
+def folders(samples, tmp_path_factory):
+    """Three folders of landing tables: a sample, a badly damaged copy and one without rows."""
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_odd_tables(f"{samples}/sf0.001", odd)
+    write_empty_tables(f"{samples}/sf0.001", empty)
+    return {"sample": f"{samples}/sf0.01", "odd": str(odd), "empty": str(empty)}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_plans(request, spark):
+    """Runs the selected plans beside the other tests, in sessions of their own; alone, most cores would idle."""
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        rows = PLANS[name](session, folder)
+        return rows.toArrow(), physical_plan(rows)
+
+    def start(name, tables):
+        folder = request.getfixturevalue("folders")[tables]
+        return pool.submit(run, name, folder, ODD_SETTINGS if tables == "odd" else {})
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = (item for item in request.session.items if "plan_run" in item.fixturenames)
+    yield {item.nodeid: start(**item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def plan_run(request, started_plans):
+    """The rows and the physical plan of the test's plan ``name`` on its ``tables``."""
+    return started_plans[request.node.nodeid].result()
+
+
+def pytest_collection_modifyitems(items):
+    """The tests that wait for a plan come last."""
+    items.sort(key=lambda item: "plan_run" in item.fixturenames)

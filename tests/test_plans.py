@@ -1,59 +1,24 @@
 """Every plan gives what its SQL statement gives: on sample tables, on badly damaged ones and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from riskfeeds.operators.joins import ROWS_PER_KEY_SETTING
 from riskfeeds.plans import sql
 from riskfeeds.plans.catalog import PLANS
-from tests.support.compare import assert_same_rows, physical_plan, run_sql
-from tests.support.odd_tables import write_empty_tables, write_odd_tables
-
-SETTINGS = {
-    "sample": {},
-    "odd": {"spark.sql.session.timeZone": "America/Los_Angeles", ROWS_PER_KEY_SETTING: "20"},
-    "empty": {},
-}
-
-
-@pytest.fixture(scope="module")
-def folders(samples, tmp_path_factory):
-    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
-    write_odd_tables(f"{samples}/sf0.001", odd)
-    write_empty_tables(f"{samples}/sf0.001", empty)
-    return {"sample": f"{samples}/sf0.01", "odd": str(odd), "empty": str(empty)}
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, folders):
-    """The selected plans, run a few at a time in sessions of their own; alone, each leaves most cores idle."""
-
-    def run(name, tables):
-        session = spark.newSession()
-        for setting, value in SETTINGS[tables].items():
-            session.conf.set(setting, value)
-        rows = PLANS[name](session, folders[tables])
-        return rows.toArrow(), physical_plan(rows)
-
-    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+from tests.support.compare import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement(runs, folders, name, tables):
-    rows, plan = runs[name, tables].result()
+def test_plan_matches_its_statement(plan_run, folders, name, tables):
+    rows, plan = plan_run
     assert_same_rows(rows, run_sql(sql.statement(name), folders[tables]))
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("name", sorted(set(PLANS) - set(sql.names())))
-def test_plan_without_statement_copes_with_any_tables(runs, name, tables):
-    rows, _ = runs[name, tables].result()
+def test_plan_without_statement_copes_with_any_tables(plan_run, name, tables):
+    rows, _ = plan_run
     assert (rows.num_rows == 0) == (tables == "empty")
 
 

@@ -13,16 +13,12 @@ from riskfeeds.jobs.tz_report_store import TzReportStore
 from riskfeeds.providers.feeds import PerProvider
 from riskfeeds.schemas import REPORT
 from riskfeeds.session import overridden
-from riskfeeds.sources import filesystem, scratch
+from riskfeeds.sources import scratch
 from riskfeeds.sources.commits import CommitFolder, KeyedTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.lines import br_line, data_files, hour, ja_line, landed, table, tz_line
 
 
-def break_off(*_):
-    raise OSError("the run breaks off here")
-
-
 def tz_report(number, day, score=1):
     return tz_line("A", score_s=score, report_info={"report_no": number, "time": f"2024-01-{day} 10:00:00"})
 
@@ -49,7 +45,7 @@ def test_a_commit_appears_whole_and_only_once(spark, tmp_path):
 
     def write_and_break_off(path):
         spark.range(5).write.parquet(path)
-        break_off()
+        raise OSError("the run breaks off here")
 
     with pytest.raises(OSError):
         folder.commit(0, write_and_break_off)
@@ -72,7 +68,7 @@ def test_a_keyed_table_counts_each_upsert_once_across_snapshots(spark, tmp_path)
     assert read_folders == {("snapshots", "commit=2"), ("upserts", "commit=3")}
 
 
-def test_the_incremental_report_writes_each_row_once(spark, tmp_path, monkeypatch):
+def test_the_incremental_report_writes_each_row_once(spark, tmp_path, breaking_off):
     responses = PerProvider(
         landed(spark, [ja_line("A", "old"), "", ja_line("A", "new")], hours=[0, 1, 10]),
         landed(spark, [tz_line("A", 1), tz_line("A", 2)], hours=[0, 10]),
@@ -81,8 +77,7 @@ def test_the_incremental_report_writes_each_row_once(spark, tmp_path, monkeypatc
     store = IncrementalReport(spark, str(tmp_path))
     store.run(responses, hour(10))
     store.run(responses, hour(10))
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(filesystem, "rename", break_off)
+    with breaking_off(published=False), pytest.raises(OSError):
         store.run(responses, hour(15))
     assert (store.read_until(), store.read().count()) == (hour(10), 1)
 

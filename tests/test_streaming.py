@@ -11,7 +11,7 @@ from riskfeeds.jobs.intake import read_quarantine
 from riskfeeds.operators.joins import ROWS_PER_KEY_SETTING
 from riskfeeds.providers.feeds import BR_SPECIAL_LIST, JA_PAYLOADS, STREAM_FEEDS, PerProvider
 from riskfeeds.session import overridden
-from riskfeeds.sources import filesystem, landing
+from riskfeeds.sources import landing
 from riskfeeds.streaming import alerts, cleaning, joins, live_tables
 from riskfeeds.streaming.landing_stream import start_landing
 from riskfeeds.streaming.runner import Schedule, await_all
@@ -45,17 +45,11 @@ def append(spark, tmp_path):
 
 
 @pytest.fixture
-def crash(monkeypatch):
+def crash(breaking_off):
     """Runs a stream that dies right after its first output has been published."""
-    rename = filesystem.rename
-
-    def rename_and_die(*arguments):
-        rename(*arguments)
-        raise OSError("the stream dies here")
 
     def run(start):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(filesystem, "rename", rename_and_die)
+        with breaking_off(published=True), pytest.raises(StreamingQueryException):
             await_all([start()])
 
     return run
