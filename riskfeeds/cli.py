@@ -21,7 +21,9 @@ from riskfeeds.plans import inputs
 from riskfeeds.plans.catalog import PLANS
 from riskfeeds.providers import feeds
 from riskfeeds.providers.feeds import FEEDS, STREAM_FEEDS, PerProvider
+from riskfeeds.schemas import REPORT
 from riskfeeds.session import build_session
+from riskfeeds.sources.csv_files import read_csv
 from riskfeeds.sources.landing import landed_between, read_folder
 from riskfeeds.streaming import alerts, joins, live_tables
 from riskfeeds.streaming.cleaning import start_cleaners
@@ -56,7 +58,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     """Join three folders of responses into the customer report and append it as CSV."""
     folders = PerProvider(args.ja, args.tz, args.br)
     if args.export:
-        export.run_daily_cycle(spark, folders, args.output, args.export, args.quarantine, args.files)
+        export.run_daily_cycle(spark, folders, args.output, args.export, args.quarantine, args.files, args.multi_line)
     else:
         run_report(spark, folders, args.output, args.quarantine)
 
@@ -82,7 +84,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _mask(spark: SparkSession, args: Namespace) -> None:
     """Export the report folder with masked names and tokens for identity numbers."""
     salt = args.salt_file.read_text(encoding="utf-8").strip()
-    export.export_masked(read_folder(spark, args.source), args.destination, salt)
+    # Read line by line, a name with a line break could shift an identity number into a field that is not masked.
+    export.export_masked(read_csv(spark, args.source, REPORT, multi_line=True), args.destination, salt)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -258,6 +261,7 @@ def _parser() -> ArgumentParser:
     report = add("report", _report, "responses", "output", "files")
     report.add_argument("--quarantine", help="folder for invalid lines; without it, one fails the run")
     report.add_argument("--export", help="afterwards export the whole report folder to this one")
+    report.add_argument("--multi-line", action="store_true", help="earlier reports' values hold line breaks")
     clean = add("clean", _clean, "output", "quarantine", "schedule")
     for feed in STREAM_FEEDS:
         clean.add_argument(f"--{feed.name.replace('_', '-')}", help="folder to watch")

@@ -79,6 +79,8 @@ def mask_report(reports: DataFrame, salt: str) -> DataFrame:
     return masked.toDF(*MASKED_REPORT.names)
 
 
-def export_masked(lines: DataFrame, destination: str, salt: str) -> None:
-    """Append the masked rows of the archive's lines to a CSV folder."""
-    append_csv(mask_report(archive.decode(lines), salt), destination)
+def export_masked(reports: DataFrame, destination: str, salt: str) -> None:
+    """Append report rows to a CSV folder, masked by :func:`mask_report`."""
+    if not salt:
+        raise ValueError("without a salt, the tokens would give the identity numbers away")
+    append_csv(mask_report(reports, salt), destination)

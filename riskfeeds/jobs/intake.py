@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskfeeds.functions.json_text import entries
+from riskfeeds.functions.values import filled
 from riskfeeds.operators import records, validation
 from riskfeeds.operators.selection import LANDING_ORDER
 from riskfeeds.providers.feeds import FEEDS, Feed
@@ -36,9 +37,11 @@ def quarantine_of(feed: Feed, quarantine: str) -> str:
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantined lines of all feeds, each with its ``feed`` and ``reason``."""
+    """The lines that batch jobs and streams have quarantined in a folder, each with its ``feed`` and ``reason``."""
     schema = StructType([*QUARANTINED_LINE]).add("feed", TEXT)
-    return spark.read.schema(schema).parquet(quarantine).select("feed", *QUARANTINED_LINE.names)
+    feed = F.coalesce("feed", filled(F.regexp_extract("_metadata.file_path", r".*/feed=(\w+)/", 1)))
+    lines = spark.read.schema(schema).parquet(quarantine, recursiveFileLookup=True)
+    return lines.select(feed.alias("feed"), *QUARANTINED_LINE.names)
 
 
 def separate_invalid(feed: Feed, lines: DataFrame, accepted: str, quarantine: str) -> None:

@@ -11,6 +11,7 @@ from riskfeeds.jobs.report_table import ReportTable
 from riskfeeds.operators.joins import salted_join
 from riskfeeds.operators.validation import InvalidLineError
 from riskfeeds.plans import inputs
+from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import BR_RESPONSES, JA_RESPONSES, RESPONSE_FEEDS, TZ_RESPONSES, Feed, PerProvider
 from riskfeeds.schemas import JA_FEATURES, REPORT, TZ_FEATURES
 from riskfeeds.session import map_together
@@ -148,5 +149,5 @@ def compact_report_archive(spark: SparkSession, tables: str) -> DataFrame:
 def masked_report_export(spark: SparkSession, tables: str) -> DataFrame:
     """The archive exported with masked names and tokens for identity numbers, under a demonstration salt."""
     destination = scratch_path(spark, "masked-report")
-    export.export_masked(inputs.archive_lines(spark, tables), destination, DEMO_SALT)
+    export.export_masked(archive.decode(inputs.archive_lines(spark, tables)), destination, DEMO_SALT)
     return read_csv(spark, destination, export.MASKED_REPORT)

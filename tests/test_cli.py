@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from riskfeeds.cli import main
+from riskfeeds.jobs.intake import read_quarantine
 from tests.support.compare import TABLE_NAMES, rows_of
 from tests.support.lines import br_line, data_files, ja_line, land_file, text_lines, tz_line
 
@@ -37,6 +38,23 @@ def test_the_report_is_built_exported_compacted_and_masked(run, tmp_path):
     assert text_lines(tmp_path / "masked")[0].startswith("N***,")
 
 
+def test_a_line_break_in_a_name_does_not_unmask_the_identity_number(run, tmp_path):
+    # The salt is made up for the test.
+    (tmp_path / "salt").write_text("pepper")
+    land_file(tmp_path / "report", ['"Doe\nJr, A",SECRET-ID,,,,,,,,'])
+    run("mask @report @masked --salt-file @salt")
+    (line,) = text_lines(tmp_path / "masked")
+    assert "SECRET" not in line
+
+
+def test_batch_jobs_and_streams_may_share_a_quarantine(spark, run, tmp_path):
+    land_file(tmp_path / "br", [""])
+    run(f"report {RESPONSES} --output @report --quarantine @bad")
+    run("clean --br-intent-flat @br --output @cleaned --quarantine @bad --checkpoint @state --drain")
+    feeds = read_quarantine(spark, str(tmp_path / "bad")).select("feed")
+    assert sorted(rows_of(feeds)) == [("br_intent_flat",), ("br_responses",)]
+
+
 def test_an_invalid_line_fails_the_report_until_the_feed_is_repaired(run, tmp_path, capsys):
     land_file(tmp_path / "br", ["", br_line("A")])
     assert run(f"report {RESPONSES} --output @report") == 1

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from riskfeeds.jobs import export, intake
+from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import JA_PAYLOADS, PerProvider
 from riskfeeds.sources import landing
 from tests.support.compare import assert_same_rows
@@ -56,8 +57,11 @@ def test_compaction_drops_copies_but_keeps_null_apart_from_empty(spark, tmp_path
 
 
 def test_a_masked_export_holds_no_name_number_or_salt(spark, tmp_path):
+    reports = archive.decode(landed(spark, ["𠮷é b,42", '"",""', ","]))
+    with pytest.raises(ValueError):
+        export.export_masked(reports, str(tmp_path), salt="")
     # The salt is made up for the test.
-    export.export_masked(landed(spark, ["𠮷é b,42", '"",""', ","]), str(tmp_path), salt="pepper")
+    export.export_masked(reports, str(tmp_path), salt="pepper")
     token = hashlib.sha256(b"pepper42").hexdigest()
     assert text_lines(tmp_path) == ['"","",,,,,,,,', ",,,,,,,,,", f"𠮷****,{token},,,,,,,,"]
 
