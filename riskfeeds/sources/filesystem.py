@@ -46,10 +46,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
