@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _locate(spark, path)
