@@ -1,7 +1,11 @@
-"""A small classifier of single documents: sparse logistic regression on a text's shape and its telling words."""
+"""A small classifier of single documents: logistic regression on a text's shape and on its telling terms.
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+A *term* is a word or the first few bytes of one, so that the inflections of a stem count together. Its strength
+in a text grows with its count and falls with the text's length, as in BM25.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
@@ -22,26 +26,78 @@ _BYTE_GROUPS = [
 _IN_GROUP = np.array([[byte in group for group in _BYTE_GROUPS] for byte in range(256)], float)
 _SHAPE_WIDTH = len(_BYTE_GROUPS) + 5
 _LEAST_SPREAD = 0.05
-_SIEVE = np.uint64((1 << 16) - 1)
-_STEPS = 600
+_STEM_BYTES = (4, 5, 6, 7)
+_TYPICAL_WORDS = 300
+_SIEVE_BITS = 16
+_STEPS = 400
 
 
-class Features(NamedTuple):
-    """Per text a row of ``shape`` measures and, between two ``offsets``, the hashes of its different ``words``."""
+class Features:
+    """What the classifier sees in a batch of texts."""
 
-    shape: np.ndarray
-    words: np.ndarray
-    offsets: np.ndarray
+    def __init__(self, texts: pa.Array) -> None:
+        self._texts = texts
+        self._words = Words.of(texts, ALPHANUMERIC)
+        self._hashes = self._words.hashes()
+        self._n_words = np.diff(self._words.offsets)
 
     def matrix(self, vocabulary: np.ndarray) -> np.ndarray:
-        """The shape measures, then for each word of a sorted vocabulary whether the text has it."""
-        sieve = np.zeros(int(_SIEVE) + 1, bool)
-        sieve[vocabulary & _SIEVE] = True
-        found = np.flatnonzero(sieve[self.words & _SIEVE])
-        found = found[np.isin(self.words[found], vocabulary)]
-        present = np.zeros((len(self.shape), len(vocabulary)), np.float32)
-        present[np.searchsorted(self.offsets, found, "right") - 1, np.searchsorted(vocabulary, self.words[found])] = 1
-        return np.hstack([self.shape, present])
+        """Per text, its shape measures and then the strength of each term of a sorted vocabulary."""
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[vocabulary >> (64 - _SIEVE_BITS)] = True
+        counts = np.zeros((len(self._texts), len(vocabulary)))
+        for terms, places in self._terms:
+            found = np.flatnonzero(sieve[(terms >> (64 - _SIEVE_BITS)).view(np.int64)])
+            column = np.searchsorted(vocabulary[:-1], terms[found])
+            is_known = vocabulary[column] == terms[found]
+            np.add.at(counts, (self._owners[places[found[is_known]]], column[is_known]), 1)
+        return np.hstack([self._shape, _strength(counts, self._n_words[:, None])], dtype=np.float32)
+
+    def strengths(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(text, term, strength)`` for all terms of all texts."""
+        for terms, places in self._terms:
+            owners = self._owners[places]
+            _, firsts, counts = np.unique(terms + owners.view(np.uint64), return_index=True, return_counts=True)
+            yield owners[firsts], terms[firsts], _strength(counts, self._n_words[owners[firsts]])
+
+    def families(self) -> np.ndarray:
+        """One MinHash value per text, which near copies mostly share."""
+        phrases, offsets = distinct_per_text(*shingles(self._hashes, self._words.offsets, 5))
+        return np.append(phrases.view(np.int64), 0)[np.where(self._n_words > 0, offsets[:-1], -1)]
+
+    @cached_property
+    def _owners(self) -> np.ndarray:
+        return arrays.owners_of(self._words.offsets)
+
+    @cached_property
+    def _terms(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of term, the hashes and the numbers of the words that they come from."""
+        openings = arrays.eight_bytes_at(self._words.data)[self._words.starts]
+        kinds = [(self._hashes, np.arange(len(openings)))]
+        for size in _STEM_BYTES:
+            places = np.flatnonzero(self._words.lengths >= size)
+            kinds.append(((openings[places] & np.uint64(256**size - 1)) * arrays.GOLDEN, places))
+        return kinds
+
+    @cached_property
+    def _shape(self) -> np.ndarray:
+        data, bounds = arrays.bytes_of(self._texts)
+        histograms = np.array([np.bincount(own, minlength=256) for own in np.split(data, bounds[1:-1])])
+        phrases, offsets = shingles(self._hashes, self._words.offsets, 3)
+
+        def per_word(values: np.ndarray) -> np.ndarray:
+            return np.diff(arrays.offsets_of(values)[self._words.offsets]) / np.maximum(self._n_words, 1)
+
+        return np.column_stack(
+            [
+                np.sqrt(histograms @ _IN_GROUP / np.maximum(np.diff(bounds), 1)[:, None]),
+                np.log1p(self._n_words),
+                1 / np.sqrt(self._n_words + 1),
+                np.log1p(per_word(self._words.lengths)),
+                per_word(self._words.lengths <= 3),
+                (np.diff(distinct_per_text(phrases, offsets)[1]) + 1) / (np.diff(offsets) + 1),
+            ]
+        )
 
 
 class Classifier(NamedTuple):
@@ -62,24 +118,23 @@ def fit_classifiers(
     labels: DataFrame,
     targets: Sequence[str],
     max_examples: int = 10_000,
-    max_words: int = 256,
-    penalty: float = 1.0,
+    max_terms: int = 512,
+    penalty: float = 0.1,
 ) -> dict[str, Classifier]:
     """One classifier for each 0/1 column of ``labels`` that ``targets`` names.
 
     They are fitted on a hash sample of at most ``max_examples`` labelled documents, in which a family of near
-    copies counts once. Each uses the ``max_words`` words that go most with its label, under an L1 ``penalty``.
+    copies counts once. Each uses the ``max_terms`` terms that go most with its label, under an L1 ``penalty``.
     Null labels are skipped, a document's repeated labels are averaged, and without examples the log odds are 0.
     """
     known = labels.select(F.col("doc_id").cast("long"), *targets).dropna("all", subset=list(targets))
     means = known.groupBy("doc_id").agg(*(F.avg(F.col(name).cast("double")).alias(name) for name in targets))
     sample = means.join(texts.select("doc_id"), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    measures = ", ".join(f"`{name}` double" for name in targets)
-    schema = f"doc_id long, {measures}, family long, shape array<float>, words array<long>"
-    described = map_batches(attach(texts.select("doc_id", "text"), store(sample), "doc_id"), _describe_examples, schema)
-    examples = store(top_per_group(described, ["family"], ["doc_id"], 1))
+    chosen = attach(texts.select("doc_id", "text"), store(sample), "doc_id")
+    related = map_batches(chosen, _with_families, f"{chosen.schema.toDDL()}, family long")
+    examples = store(top_per_group(related, ["family"], ["doc_id"], 1))
     return {
-        name: _fit(examples.select("doc_id", "shape", "words", F.col(name).alias("label")).dropna(), max_words, penalty)
+        name: _fit(examples.select("doc_id", "text", F.col(name).alias("label")).dropna(), max_terms, penalty)
         for name in targets
     }
 
@@ -90,91 +145,70 @@ def apply_classifiers(texts: DataFrame, classifiers: Mapping[str, Classifier]) -
     return map_batches(texts, partial(_apply, classifiers=classifiers), schema)
 
 
-def _fit(examples: DataFrame, max_words: int, penalty: float) -> Classifier:
+def _fit(examples: DataFrame, max_terms: int, penalty: float) -> Classifier:
     count, positives = examples.select(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     prior = float(np.log((positives + 0.5) / (count - positives + 0.5)))
     if positives in (0, count):
         return Classifier(np.zeros(0, np.uint64), np.zeros(_SHAPE_WIDTH), prior, prior)
-    holders = F.count("*")
-    chi_squared = (F.sum("label") - holders * positives / count) ** 2 / (holders * (count + 1 - holders))
-    words = examples.select(F.explode("words").alias("word"), "label").groupBy("word").agg(chi_squared.alias("telling"))
-    chosen = words.orderBy(F.desc("telling"), "word").limit(max_words).collect()
-    vocabulary = np.sort(np.array([row.word for row in chosen], np.int64).view(np.uint64))
+    moments = map_batches(examples, partial(_term_moments, rate=positives / count), "term long, xy double, xx double")
+    terms = moments.groupBy("term").agg(F.round(F.sum("xy") ** 2 / F.sum("xx"), 6).alias("telling"))
+    chosen = terms.orderBy(F.desc("telling"), "term").limit(max_terms).collect()
+    vocabulary = np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64))
     encode = partial(_encode_examples, vocabulary=vocabulary)
     table = map_batches(examples, encode, "doc_id long, label double, row binary").toArrow().sort_by("doc_id")
     matrix = arrays.binary_as_rows(table["row"].combine_chunks()).view(np.float32)
-    return Classifier(vocabulary, *_lasso(matrix, table["label"].to_numpy().astype(np.float32), penalty), prior)
+    return Classifier(vocabulary, *_regress(matrix, table["label"].to_numpy().astype(np.float32), penalty), prior)
+
 
+def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and bias of penalised logistic regression, by FISTA (Beck and Teboulle, 2009).
 
-def _lasso(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and bias of L1-penalised logistic regression, by FISTA (Beck and Teboulle, 2009)."""
-    centre, scale = matrix.mean(axis=0), np.ones(matrix.shape[1], np.float32)
-    scale[:_SHAPE_WIDTH] = 2 * np.maximum(matrix[:, :_SHAPE_WIDTH].std(axis=0), _LEAST_SPREAD)
+    The lasso keeps few of the many terms. A ridge spreads weight over the shape measures that tell the same story.
+    """
+    centre, scale = matrix.mean(axis=0), matrix.std(axis=0) + 1e-6
+    scale[:_SHAPE_WIDTH] += _LEAST_SPREAD
     design = np.column_stack([(matrix - centre) / scale, np.ones(len(matrix), np.float32)])
     step = 4 / np.linalg.eigvalsh(design.T @ design)[-1]
-    shrinkage = np.append(np.full(matrix.shape[1], step * penalty), 0).astype(np.float32)
+    lasso, ridge = np.zeros((2, design.shape[1]), np.float32)
+    lasso[_SHAPE_WIDTH:-1], ridge[:_SHAPE_WIDTH] = step * penalty / scale[_SHAPE_WIDTH:], step
     weights = ahead = np.zeros(design.shape[1], np.float32)
     for number in range(_STEPS):
         moved = ahead - step * (((1 + np.tanh(design @ ahead / 2)) / 2 - labels) @ design)
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - lasso, 0) / (1 + ridge)
         weights, ahead = shrunk, shrunk + number / (number + 3) * (shrunk - weights)
     unscaled = (weights[:-1] / scale).astype(float)
     return unscaled, float(weights[-1] - centre @ unscaled)
 
 
-def _describe(texts: pa.Array) -> tuple[Features, np.ndarray]:
-    """The texts' features, and one MinHash value each, which near copies mostly share."""
-    data, bounds = arrays.bytes_of(texts)
-    histograms = np.array([np.bincount(own, minlength=256) for own in np.split(data, bounds[1:-1])])
-    words = Words.of(texts, ALPHANUMERIC)
-    hashes = words.hashes()
-    distinct, offsets = distinct_per_text(hashes, words.offsets)
-    all_phrases, all_offsets = shingles(hashes, words.offsets, 3)
-    phrases, phrase_offsets = distinct_per_text(all_phrases, all_offsets)
-    n_words = np.diff(words.offsets)
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return np.diff(arrays.offsets_of(values)[words.offsets]) / np.maximum(n_words, 1)
-
-    shape = np.column_stack(
-        [
-            np.sqrt(histograms @ _IN_GROUP / np.maximum(np.diff(bounds), 1)[:, None]),
-            np.log1p(n_words),
-            1 / np.sqrt(n_words + 1),
-            np.log1p(per_word(words.lengths)),
-            per_word(words.lengths <= 3),
-            (np.diff(phrase_offsets) + 1) / (np.diff(all_offsets) + 1),
-        ]
-    )
-    family = np.append(phrases, np.uint64(0))[np.where(n_words > 0, phrase_offsets[:-1], -1)]
-    return Features(shape.astype(np.float32), distinct, offsets), family
-
-
-def _describe_examples(batches: Batches) -> Batches:
+def _strength(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return counts / (counts + 0.25 + 0.75 * n_words / _TYPICAL_WORDS)
+
+
+def _with_families(batches: Batches) -> Batches:
     for rows in arrays.in_slices(batches):
-        (shape, words, offsets), family = _describe(rows["text"])
-        yield (
-            rows.drop_columns("text")
-            .append_column("family", family.view(np.int64))
-            .append_column("shape", arrays.list_column(shape.ravel(), np.arange(len(offsets)) * _SHAPE_WIDTH))
-            .append_column("words", arrays.list_column(words.view(np.int64), offsets))
-        )
+        yield rows.append_column("family", Features(rows["text"]).families())
+
+
+def _term_moments(batches: Batches, rate: float) -> Batches:
+    """Per term, the sums from which the correlation of its strength with the label follows."""
+    for rows in arrays.in_slices(batches, 4 << 20):
+        surprise = rows["label"].to_numpy() - rate
+        for text, term, strength in Features(rows["text"]).strengths():
+            if len(term):
+                terms, kind = np.unique(term, return_inverse=True)
+                sums = {"xy": np.bincount(kind, strength * surprise[text]), "xx": np.bincount(kind, strength**2)}
+                yield pa.record_batch({"term": terms.view(np.int64), **sums})
 
 
 def _encode_examples(batches: Batches, vocabulary: np.ndarray) -> Batches:
-    for rows in batches:
-        features = Features(
-            rows["shape"].flatten().to_numpy().reshape(-1, _SHAPE_WIDTH),
-            rows["words"].flatten().to_numpy().view(np.uint64),
-            arrays.offsets_of(rows["words"].value_lengths().to_numpy()),
-        )
-        yield rows.select(["doc_id", "label"]).append_column("row", arrays.rows_as_binary(features.matrix(vocabulary)))
+    for rows in arrays.in_slices(batches):
+        matrix = Features(rows["text"]).matrix(vocabulary)
+        yield rows.select(["doc_id", "label"]).append_column("row", arrays.rows_as_binary(matrix))
 
 
 def _apply(batches: Batches, classifiers: Mapping[str, Classifier]) -> Batches:
     for rows in arrays.in_slices(batches):
-        features, _ = _describe(rows["text"])
-        scored = rows.drop_columns("text")
+        features, scored = Features(rows["text"]), rows.drop_columns("text")
         for name, classifier in classifiers.items():
             scored = scored.append_column(name, classifier.log_odds(features))
         yield scored
