@@ -26,7 +26,8 @@ STOP_WORDS = (
 )
 
 _SPACE = r"\x20\x09-\x0D"
-_PRIOR_ACCURACY = 0.8
+# Before any votes are seen: good text seldom breaks a rule, while one kind of junk still passes many.
+_PRIOR_ACCURACY = {GOOD: 0.95, BAD: 0.5}
 _PRIOR_VOTES = 10
 _CONVERGED = 1e-9
 _MOST_ITERATIONS = 500
@@ -148,7 +149,7 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
     A weak prior that rules beat chance names the two classes, and stands in for a rule that hardly ever votes.
     """
     patterns = dict(sorted(patterns.items()))
-    model = LabelModel(0.5, [Accuracy(_PRIOR_ACCURACY, _PRIOR_ACCURACY)] * n_rules)
+    model = LabelModel(0.5, [Accuracy(_PRIOR_ACCURACY[GOOD], _PRIOR_ACCURACY[BAD])] * n_rules)
     for _ in range(_MOST_ITERATIONS):
         good = {votes: count * model.posterior(votes) for votes, count in patterns.items()}
         bad = {votes: count - good[votes] for votes, count in patterns.items()}
@@ -163,7 +164,7 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
 def _accuracy(members: Mapping[tuple[int, ...], float], rule: int, truth: int) -> float:
     right = sum(count for votes, count in members.items() if votes[rule] == truth)
     cast = sum(count for votes, count in members.items() if votes[rule] != ABSTAIN)
-    return (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
+    return (right + _PRIOR_ACCURACY[truth] * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
 
 
 def _with_repeats(split: DataFrame) -> DataFrame:
