@@ -11,6 +11,7 @@ call instead of one call per node.
 
 from collections.abc import Callable, Collection
 from functools import partial
+from secrets import token_hex
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -19,8 +20,14 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructF
 
 from riskfeeds.schemas import open_record, record
 
-BROKEN = "_broken"
-"""A boolean field that a nested level may declare, to learn that it was present but held no object."""
+# Drawn anew in every process, so that no line can contain it.
+_SEAL = f"k{token_hex(8)}"
+
+BROKEN = f"broken_{_SEAL}"
+"""A boolean field that a nested level may declare, to learn that it was present but held no object.
+
+No line can know its name, so it is only ever computed and never read from the data.
+"""
 
 _PARSER_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -71,22 +78,23 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _framed(text: str) -> str:
-    """Embed the text in a frame, so that anything after its first value breaks or lengthens the frame."""
-    return f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-
-
 def _bind(value: str, name: str, body: str) -> str:
     """Evaluate ``value`` once and use it in ``body`` under ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _parse_exactly(text: str, schema: DataType, then: Callable[[str], str] = str) -> str:
-    """``then`` of the object in ``text``, or of null unless all of it fits the schema."""
-    frame = f"struct<items:array<{_ddl(schema)}>,closed:boolean,mismatch:string>"
-    parsed = f"from_json({_framed(text)}, {_literal(frame)}, {_PARSER_OPTIONS})"
-    whole = "frame.mismatch IS NULL AND frame.closed AND size(frame.items) = 1"
-    return _bind(parsed, "frame", then(f"if({whole}, frame.items[0], NULL)"))
+    """``then`` of the object in ``text``, or of null unless all of it fits the schema.
+
+    The text is read inside a frame that it cannot forge. Anything after its first value breaks the frame, lengthens
+    its list, adds a key to it or cuts off its seal.
+    """
+    framed = f"""concat('{{"{_SEAL}":{{"items":[', {text}, '],"{_SEAL}":null}}}}')"""
+    frame = f"struct<{_SEAL}:map<string,array<{_ddl(schema)}>>,mismatch:string>"
+    parsed = f"from_json({framed}, {_literal(frame)}, {_PARSER_OPTIONS})"
+    items = f"frame.{_SEAL}['items']"
+    whole = f"frame.mismatch IS NULL AND get(map_keys(frame.{_SEAL}), 1) = '{_SEAL}' AND size({items}) = 1"
+    return _bind(parsed, "frame", then(f"if({whole}, {items}[0], NULL)"))
 
 
 def _typed_first(text: str, schema: DataType, forgiving: Callable[[str, DataType], str]) -> str:
@@ -134,9 +142,10 @@ def _from_member_texts(text: str, schema: StructType, read: Callable[[str, Struc
 
 def _through_variant(text: str, schema: DataType) -> str:
     """Parse without a schema, which keeps every value's JSON type, and then keep the values that fit."""
-    whole = "try_variant_get(frame, '$.closed', 'boolean') AND variant_get(frame, '$.items[1]') IS NULL"
-    value = _conform("variant_get(frame, '$.items[0]')", schema)
-    return _bind(f"try_parse_json({_framed(text)})", "frame", f"if({whole}, {value}, NULL)")
+    framed = f"""concat('[', {text}, ',"{_SEAL}"]')"""
+    whole = f"try_variant_get(frame, '$[1]', 'string') = '{_SEAL}'"
+    value = _conform("variant_get(frame, '$[0]')", schema)
+    return _bind(f"try_parse_json({framed})", "frame", f"if({whole}, {value}, NULL)")
 
 
 def _conform(variant: str, schema: DataType) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, MapType, StructType
 
 from riskfeeds.functions.json_text import BROKEN, Encoded, parse_object, quoted
 from riskfeeds.schemas import TEXT, record
+from riskfeeds.session import JSON_SETTINGS, set_defaults
 
 KeyPath = str | Sequence[str]
 """Keys joined with dots, or a sequence of keys if some hold dots themselves."""
@@ -32,8 +33,7 @@ def parse(
     encoded: Encoded | None = None,
 ) -> DataFrame:
     """Add the column ``into``: the JSON object in ``text``, or null where there is none."""
-    # Makes the last of two equal keys count in the forgiving read, as it does in from_json.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_defaults(rows.sparkSession, JSON_SETTINGS)
     return evaluate_once(rows, into, parse_object(text, schema, encoded))
 
 

@@ -17,7 +17,10 @@ START_SETTINGS = {
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Makes the last of two equal keys count in the forgiving read of a JSON line, as it does in from_json.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Landing tables expand about twelvefold into JSON that must be parsed, so tasks get smaller splits.
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -39,10 +42,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("riskfeeds").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings that the session's owner has not chosen a value for."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -36,6 +36,11 @@ NOT_ONE_OBJECT = [
     '{"t": "a"},{"t": "b"}',
     '{"t": "a"},null',
     '{"t": "a"},"n":1',
+    '{"t": "a"}],"x":[1',
+    '{"t": "a"}],"closed":true} junk',
+    '{"t": "a"}],"items":[{"t": "b"}',
+    '{"n": "x", "o": 1}],"x":[1',
+    '{"n": "x", "o": 1}],"closed":true} junk',
     "{'t': 'a'}",
     '{"t": NaN}',
     '{"t": 01}',
@@ -140,6 +145,13 @@ def test_paths_stop_at_missing_levels_and_flag_broken_ones(spark):
     ]
 
 
+def test_a_line_cannot_declare_itself_broken(spark):
+    level = {"_broken": True, "broken": True, "b": 1}
+    lines = landed(spark, [{"a": level}, {"a": json.dumps(level)}])
+    rows = records.extract_paths(lines, {"b": "a.b", "own": "a._broken"})
+    assert rows_of(rows.select("b", "own", "broken")) == [("1", "true", False)] * 2
+
+
 def test_paths_may_overlap_and_hold_any_keys(spark):
     line = {"a": {"id": 1, "ID": 2}, "it's `odd`.\\": {"x y": 3}}
     paths = {"whole": "a", "lower": "a.id", "upper": "a.ID", "odd name": ["it's `odd`.\\", "x y"]}
