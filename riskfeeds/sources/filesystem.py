@@ -1,11 +1,25 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A folder under a new, unique name. It is the only thing that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -43,7 +57,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     if exists(spark, target):
         raise FileExistsError(target)
     system, location = _locate(spark, source)
@@ -51,6 +65,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the path's file system can join files by itself, as HDFS does without copying them."""
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Have the file system make a new file of non-empty files in the same folder."""
+    write_bytes(spark, target, b"")
+    sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for place, part in enumerate(parts):
+        sources[place] = _locate(spark, part)[1]
+    system, location = _locate(spark, target)
+    system.concat(location, sources)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new text file."""
     write_bytes(spark, path, text.encode())

@@ -6,7 +6,7 @@ the JSON behind it once, survives the loss of any executor, and gives the optimi
 
 import tempfile
 from functools import cache
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +14,28 @@ from riskfeeds.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, filesystem.OwnFolder] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    folder = _application_folder(spark, spark.conf.get(SHARED_FOLDER_SETTING, None))
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a table without lineage."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    folder = _new_folder(rows.sparkSession, "table")
+    table = write_and_read(rows, folder.path)
+    _FOLDER_OF_TABLE[table] = folder
+    return table
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize an iteration's next table, and free the ``earlier`` one if :func:`materialize` made it."""
+    table = materialize(rows)
+    if folder := _FOLDER_OF_TABLE.pop(earlier, None):
+        folder.remove()
+    return table
 
 
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -32,6 +44,10 @@ def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> filesystem.OwnFolder:
+    return filesystem.OwnFolder(spark, _application_folder(spark, spark.conf.get(SHARED_FOLDER_SETTING, None)), purpose)
+
+
 @cache
 def _application_folder(spark: SparkSession, shared_folder: str | None) -> str:
     shared_folder = shared_folder or spark.sparkContext.getCheckpointDir()
