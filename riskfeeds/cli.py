@@ -19,11 +19,9 @@ from riskfeeds.operators.records import extract_paths
 from riskfeeds.operators.validation import InvalidLineError
 from riskfeeds.plans import inputs
 from riskfeeds.plans.catalog import PLANS
-from riskfeeds.providers import feeds
+from riskfeeds.providers import archive, feeds
 from riskfeeds.providers.feeds import FEEDS, STREAM_FEEDS, PerProvider
-from riskfeeds.schemas import REPORT
 from riskfeeds.session import build_session
-from riskfeeds.sources.csv_files import read_csv
 from riskfeeds.sources.landing import landed_between, read_folder
 from riskfeeds.streaming import alerts, joins, live_tables
 from riskfeeds.streaming.cleaning import start_cleaners
@@ -58,7 +56,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     """Join three folders of responses into the customer report and append it as CSV."""
     folders = PerProvider(args.ja, args.tz, args.br)
     if args.export:
-        export.run_daily_cycle(spark, folders, args.output, args.export, args.quarantine, args.files, args.multi_line)
+        export.run_daily_cycle(spark, folders, args.output, args.export, args.quarantine, args.files)
     else:
         run_report(spark, folders, args.output, args.quarantine)
 
@@ -73,19 +71,19 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Merge the report folder's files and append them to another folder."""
-    export.export_report(spark, args.source, args.destination, args.files, args.multi_line)
+    export.export_report(spark, args.source, args.destination, args.files)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the report folder without the copies that reruns appended."""
-    export.compact_archive(read_folder(spark, args.source), args.destination, args.files)
+    files = args.files or spark.sparkContext.defaultParallelism
+    export.compact_archive(archive.read_folder(spark, args.source), args.destination, files)
 
 
 def _mask(spark: SparkSession, args: Namespace) -> None:
     """Export the report folder with masked names and tokens for identity numbers."""
     salt = args.salt_file.read_text(encoding="utf-8").strip()
-    # Read line by line, a name with a line break could shift an identity number into a field that is not masked.
-    export.export_masked(read_csv(spark, args.source, REPORT, multi_line=True), args.destination, salt)
+    export.export_masked(spark, args.source, args.destination, salt)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -122,7 +120,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge each applicant's newest report into a table with one row per applicant."""
     table = ReportTable(spark, args.output)
     if args.archive:
-        table.create(read_folder(spark, args.archive))
+        table.create(archive.read_folder(spark, args.archive))
     table.merge(latest_report(_response_lines(spark, args), complete_only=True))
 
 
@@ -156,8 +154,8 @@ def _stream_checks(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_enriched(spark: SparkSession, args: Namespace) -> None:
     """Append new TZ scores with the applicant's last archived report."""
-    table, archive = inputs.table_of(args.tables, feeds.TZ_PAYLOADS), inputs.archive_lines(spark, args.tables)
-    await_all([joins.start_profile_enrichment(spark, table, archive, args.output, _schedule(args))])
+    table, archived = inputs.table_of(args.tables, feeds.TZ_PAYLOADS), inputs.archive_lines(spark, args.tables)
+    await_all([joins.start_profile_enrichment(spark, table, archived, args.output, _schedule(args))])
 
 
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +167,7 @@ def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
 def _stream_bursts(spark: SparkSession, args: Namespace) -> None:
     """Append each finished burst of inquiries about one applicant."""
     table = inputs.table_of(args.tables, feeds.BR_RESPONSES)
-    await_all([alerts.start_inquiry_bursts(spark, table, args.output, _schedule(args))])
+    await_all(alerts.start_inquiry_bursts(spark, table, args.output, args.quarantine, _schedule(args)))
 
 
 def _stream_profiles(spark: SparkSession, args: Namespace) -> None:
@@ -230,7 +228,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     options["tables"].add_argument("--tables", required=True, help="folder of the landing tables")
     options["copy"].add_argument("source")
     options["copy"].add_argument("destination")
-    options["files"].add_argument("--files", type=int, default=1, help="files to write, one task each")
+    options["files"].add_argument("--files", type=int, default=1, help="files to export")
     options["feed"].add_argument("--feed", required=True, choices=FEEDS)
     options["output"].add_argument("--output", required=True, help="folder of the results")
     options["preview"].add_argument("--output", help="new Parquet folder; without it, some rows are shown")
@@ -241,7 +239,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     options["schedule"].add_argument("--drain", action="store_true", help="work off the backlog and stop")
     options["schedule"].add_argument("--max-files", type=int, help="most files in one batch")
     options["schedule"].add_argument(
-        "--max-disorder", default=Schedule.max_disorder, help="how far out of order lines may reach a windowed job"
+        "--max-disorder", default=Schedule.max_disorder, help="lines further out of order are quarantined as late"
     )
     return options
 
@@ -261,14 +259,11 @@ def _parser() -> ArgumentParser:
     report = add("report", _report, "responses", "output", "files")
     report.add_argument("--quarantine", help="folder for invalid lines; without it, one fails the run")
     report.add_argument("--export", help="afterwards export the whole report folder to this one")
-    report.add_argument("--multi-line", action="store_true", help="earlier reports' values hold line breaks")
     clean = add("clean", _clean, "output", "quarantine", "schedule")
     for feed in STREAM_FEEDS:
         clean.add_argument(f"--{feed.name.replace('_', '-')}", help="folder to watch")
-    add("export", _export, "copy", "files").add_argument(
-        "--multi-line", action="store_true", help="values hold line breaks"
-    )
-    add("compact", _compact, "copy", "files")
+    add("export", _export, "copy", "files")
+    add("compact", _compact, "copy").add_argument("--files", type=int, help="files to write; by default one per core")
     add("mask", _mask, "copy").add_argument("--salt-file", required=True, type=Path, help="holds the secret salt")
     add("validate", _validate, "copy", "feed", "quarantine")
     add("dedupe", _dedupe, "copy")
@@ -289,7 +284,7 @@ def _parser() -> ArgumentParser:
     add("stream-checks", _stream_checks, *streaming, "quarantine")
     add("stream-enriched", _stream_enriched, *streaming)
     add("stream-alerts", _stream_alerts, *streaming)
-    add("stream-bursts", _stream_bursts, *streaming)
+    add("stream-bursts", _stream_bursts, *streaming, "quarantine")
     add("stream-profiles", _stream_profiles, *streaming)
     add("stream-decisions", _stream_decisions, *streaming)
     add("stream-scores", _stream_scores, *streaming, "quarantine").add_argument(

@@ -16,6 +16,9 @@ WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
 # of Unicode noncharacters leaves only the fields with nothing in them null.
 READ_OPTIONS = {"nullValue": "￿￾"}
 
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+
 
 def csv_line(columns: Sequence[Column | str]) -> Column:
     """The values as one CSV record, unchanged."""
@@ -25,3 +28,19 @@ def csv_line(columns: Sequence[Column | str]) -> Column:
 def csv_fields(line: Column | str, schema: StructType) -> Column:
     """Split a CSV line by position. Missing last fields are null and surplus fields are ignored."""
     return F.from_csv(line, schema.simpleString(), READ_OPTIONS)
+
+
+def is_well_quoted(line: Column | str) -> Column:
+    """Whether every quote of a line opens or closes a whole field, or is escaped inside one."""
+    return F.rlike(line, F.lit(rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\r?\z"))
+
+
+def has_unpaired_quote(line: Column | str) -> Column:
+    """Whether a line has an odd number of unescaped quotes, as the first and last line of a longer record do."""
+    unescaped = F.regexp_count(F.regexp_replace(line, r"(?s)\\.", ""), F.lit('"'))
+    return F.contains(line, F.lit('"')) & (unescaped % 2 == 1)
+
+
+def separator_count(line: Column | str) -> Column:
+    """The number of commas between the fields of a well-quoted line."""
+    return F.regexp_count(F.regexp_replace(line, f"(?s){_QUOTED}", ""), F.lit(","))

@@ -8,21 +8,16 @@ from riskfeeds.jobs.report import run_report
 from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import PerProvider
 from riskfeeds.schemas import REPORT, REPORT_COLUMNS, REPORT_FEATURES, record
-from riskfeeds.sources.csv_files import append_csv, compact_csv, read_csv
+from riskfeeds.sources.csv_files import append_csv, compact_csv
 from riskfeeds.sources.scratch import materialize
 
 MASKED_REPORT = record("masked_name", "id_token", *REPORT_FEATURES)
 
 
-def export_report(
-    spark: SparkSession, source: str, destination: str, files: int = 1, multi_line: bool = False
-) -> DataFrame:
-    """Append the report folder's content to ``destination`` as ``files`` files; return what is there now.
-
-    ``multi_line`` is needed if any value holds a line break.
-    """
-    compact_csv(spark, source, destination, files, records=REPORT if multi_line else None)
-    return read_csv(spark, destination, REPORT, multi_line)
+def export_report(spark: SparkSession, source: str, destination: str, files: int = 1) -> DataFrame:
+    """Append the report folder's text, unchanged, to ``destination`` as ``files`` files; return what is there now."""
+    compact_csv(spark, source, destination, len(REPORT), files)
+    return archive.decode(archive.read_folder(spark, destination)).select(*REPORT_COLUMNS)
 
 
 def run_daily_cycle(
@@ -32,15 +27,10 @@ def run_daily_cycle(
     destination: str,
     quarantine: str | None = None,
     files: int = 1,
-    multi_line: bool = False,
 ) -> DataFrame:
-    """Append a new report beside the earlier ones, export the whole folder and return the exported rows.
-
-    Line breaks in the new rows are noticed. ``multi_line`` says that earlier reports hold some.
-    """
-    report = run_report(spark, inputs, report_folder, quarantine)
-    multi_line = multi_line or not report.where(F.concat_ws("", *REPORT_COLUMNS).rlike(r"[\r\n]")).isEmpty()
-    return export_report(spark, report_folder, destination, files, multi_line)
+    """Append a new report beside the earlier ones, export the whole folder and return the exported rows."""
+    run_report(spark, inputs, report_folder, quarantine)
+    return export_report(spark, report_folder, destination, files)
 
 
 def distinct_reports(lines: DataFrame) -> DataFrame:
@@ -79,8 +69,11 @@ def mask_report(reports: DataFrame, salt: str) -> DataFrame:
     return masked.toDF(*MASKED_REPORT.names)
 
 
-def export_masked(reports: DataFrame, destination: str, salt: str) -> None:
-    """Append report rows to a CSV folder, masked by :func:`mask_report`."""
+def export_masked(spark: SparkSession, source: str, destination: str, salt: str) -> None:
+    """Append a row for each non-blank line of a report folder to a CSV folder, masked by :func:`mask_report`.
+
+    A line that is no whole, well-quoted record gives a row of nulls, as its personal data could be in any field.
+    """
     if not salt:
         raise ValueError("without a salt, the tokens would give the identity numbers away")
-    append_csv(mask_report(reports, salt), destination)
+    append_csv(mask_report(archive.decode_cautiously(archive.read_folder(spark, source)), salt), destination)

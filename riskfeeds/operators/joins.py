@@ -6,7 +6,7 @@ from operator import mul
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfeeds.operators.records import union_all
@@ -26,6 +26,11 @@ class HotKey(NamedTuple):
     shards: int
 
 
+def rows_per_key(spark: SparkSession) -> int:
+    """How many rows one key may read or make before it is split."""
+    return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+
+
 def find_hot_keys(sides: Sequence[DataFrame], key: str) -> list[HotKey]:
     """The keys for which a join of the sides reads or makes more rows than ``spark.riskfeeds.rowsPerKey``.
 
@@ -33,7 +38,7 @@ def find_hot_keys(sides: Sequence[DataFrame], key: str) -> list[HotKey]:
     therefore has no more than one partition's fair share of the work.
     """
     spark = sides[0].sparkSession
-    limit = int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+    limit = rows_per_key(spark)
     partitions = shuffle_partitions(spark)
     numbers = range(len(sides))
     keys = union_all(sides[number].select(key, F.lit(number).alias("side")) for number in numbers)

@@ -43,7 +43,7 @@ def compact_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The report folder's lines after merging its files into one per core."""
     source = inputs.restored_folder(inputs.archive_lines(spark, tables))
     destination = scratch_path(spark, "compacted")
-    csv_files.compact_csv(spark, source, destination, files=spark.sparkContext.defaultParallelism)
+    csv_files.compact_csv(spark, source, destination, len(REPORT), files=spark.sparkContext.defaultParallelism)
     return landing.read_folder(spark, destination).select("line")
 
 

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfeeds.functions.times import from_instant, to_instant
 from riskfeeds.operators.records import union_all
+from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import RESPONSE_FEEDS, Feed, PerProvider
 from riskfeeds.session import map_together
 from riskfeeds.sources import landing
@@ -45,6 +47,15 @@ def restored_folder(lines: DataFrame) -> str:
     return folder
 
 
+def restored_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """The archive as read from a folder of CSV files. Restored files are new, so their subfolders keep the times."""
+    folder = scratch_path(spark, "archive")
+    landed = archive_lines(spark, tables).withColumn("landed", F.unix_micros(to_instant("landed_at")))
+    landing.write_folder(landed, folder, by=("landed",))
+    micros = F.regexp_extract("file", r"/landed=(-?\d+)/[^/]*\z", 1).cast("bigint")
+    return archive.read_folder(spark, folder).withColumn("landed_at", from_instant(F.timestamp_micros(micros)))
+
+
 def response_folders(spark: SparkSession, tables: str) -> PerProvider[str]:
     """The three response feeds as new scratch folders of JSON lines."""
     return PerProvider(*map_together(spark, restored_folder, responses(spark, tables)))

@@ -53,7 +53,7 @@ def customer_report_fail_fast(spark: SparkSession, tables: str) -> DataFrame:
     filesystem.make_folder(spark, output)
 
     def published() -> int:
-        return read_csv(spark, output, REPORT, multi_line=True).count()
+        return archive.read_folder(spark, output).count()
 
     def attempt(name: str, folders: PerProvider[str]) -> DataFrame:
         before, aborted = published(), False
@@ -143,11 +143,11 @@ def report_append_and_export(spark: SparkSession, tables: str) -> DataFrame:
 def compact_report_archive(spark: SparkSession, tables: str) -> DataFrame:
     """The report folder rewritten without the copies that reruns appended, and how many each row had."""
     destination, files = scratch_path(spark, "compacted"), spark.sparkContext.defaultParallelism
-    return export.compact_archive(inputs.archive_lines(spark, tables), destination, files)
+    return export.compact_archive(inputs.restored_archive(spark, tables), destination, files)
 
 
 def masked_report_export(spark: SparkSession, tables: str) -> DataFrame:
     """The archive exported with masked names and tokens for identity numbers, under a demonstration salt."""
     destination = scratch_path(spark, "masked-report")
-    export.export_masked(archive.decode(inputs.archive_lines(spark, tables)), destination, DEMO_SALT)
+    export.export_masked(spark, inputs.restored_folder(inputs.archive_lines(spark, tables)), destination, DEMO_SALT)
     return read_csv(spark, destination, export.MASKED_REPORT)

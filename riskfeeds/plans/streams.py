@@ -147,7 +147,8 @@ def stream_special_list_alerts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_inquiry_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Bursts of three or more BR inquiries about one applicant."""
     run = _Replay(spark, tables, BR_RESPONSES)
-    run.as_tables(lambda: alerts.start_inquiry_bursts(spark, *run.sources, run.output, run.schedule), _QUIET_END)
+    start = partial(alerts.start_inquiry_bursts, spark, *run.sources, run.output, run.quarantine, run.schedule)
+    run.as_tables(start, _QUIET_END)
     return run.output_rows()
 
 

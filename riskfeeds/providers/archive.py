@@ -1,18 +1,35 @@
 """The report archive: the CSV lines that earlier runs appended to the report folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskfeeds.functions.csv_text import csv_fields
+from riskfeeds.functions.csv_text import csv_fields, is_well_quoted
 from riskfeeds.functions.values import is_blank
 from riskfeeds.operators import records
 from riskfeeds.operators.selection import latest
 from riskfeeds.schemas import REPORT
+from riskfeeds.sources.csv_files import read_records
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a report folder as landed lines. One whose values hold line breaks stays whole."""
+    return read_records(spark, path, len(REPORT))
 
 
 def decode(lines: DataFrame) -> DataFrame:
     """The ten report fields of each line that is not blank."""
     rows = records.evaluate_once(lines.where(~is_blank("line")), "record", csv_fields("line", REPORT))
-    return records.unpack(rows).drop("file_name")
+    return records.unpack(rows).drop("file_name", "file")
+
+
+def decode_cautiously(lines: DataFrame) -> DataFrame:
+    """Like :func:`decode`, but with a row per physical line, and no value where it could be in the wrong field.
+
+    All fields are null for a line with broken quoting, and for each line of a record that spans several.
+    """
+    is_sound = is_well_quoted("line") & ~F.col("line").contains("\n")
+    physical = lines.withColumn("part", F.explode(F.split("line", "\n"))).where(~is_blank("part"))
+    return decode(physical.withColumn("line", F.when(is_sound, F.col("line")).otherwise(",")).drop("part"))
 
 
 def last_reports(lines: DataFrame) -> DataFrame:

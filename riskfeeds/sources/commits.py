@@ -43,6 +43,11 @@ class CommitFolder:
         write(staged)
         filesystem.rename(self.spark, staged, self.path_of(number))
 
+    def commit_rows(self, number: int, rows: DataFrame) -> None:
+        """Commit stored or cached rows as Parquet. Only commit 0, which gives readers a schema, may be empty."""
+        if number == 0 or not rows.isEmpty():
+            self.commit(number, rows.write.parquet)
+
 
 class KeyedTable:
     """A table with one row per key, which a stream keeps current by upserts.

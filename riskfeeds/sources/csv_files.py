@@ -1,12 +1,24 @@
 """Folders of headerless CSV files: reading, appending and merging them."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from riskfeeds.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
+from riskfeeds.functions.csv_text import (
+    READ_OPTIONS,
+    WRITE_OPTIONS,
+    has_unpaired_quote,
+    is_well_quoted,
+    separator_count,
+)
 from riskfeeds.functions.values import is_blank
-from riskfeeds.sources import landing
+from riskfeeds.operators.joins import lookup
+from riskfeeds.operators.timeline import in_chunks, over_earlier_rows, running_max
+from riskfeeds.session import shuffle_partitions
+from riskfeeds.sources import filesystem, landing
+from riskfeeds.sources.scratch import materialize
 
 _MISFIT = "_misfit"
 
@@ -31,6 +43,20 @@ def read_csv(
     return rows.where(~is_white_space.eqNullSafe(True)).select(*schema.names)
 
 
+def read_records(spark: SparkSession, path: str, n_fields: int) -> DataFrame:
+    """A CSV folder's records as landed lines, unparsed and with their ``file``. Files are read in splits.
+
+    A record ends with LF or CRLF, and blank ones are left out. Consecutive lines are one record only if together
+    they are well quoted and have exactly ``n_fields``, so a line that is cut off in a quote swallows no other.
+    """
+    lines = landing.read_folder(spark, path).withColumns(
+        {"file": F.col("_metadata.file_path"), "split": F.col("_metadata.file_block_start")}
+    )
+    if not lines.where(has_unpaired_quote("line")).isEmpty():
+        lines = _joined_into_records(materialize(lines), n_fields)
+    return lines.where(~is_blank("line")).withColumn("line", F.regexp_replace("line", r"\r\z", "")).drop("split")
+
+
 def append_csv(rows: DataFrame, path: str, strip: bool = False) -> None:
     """Append the rows as new files, which appear only if the whole write succeeds.
 
@@ -42,18 +68,53 @@ def append_csv(rows: DataFrame, path: str, strip: bool = False) -> None:
     rows.write.mode("append").options(**WRITE_OPTIONS).csv(path)
 
 
-def compact_csv(
-    spark: SparkSession, source: str, destination: str, files: int = 1, records: StructType | None = None
-) -> None:
-    """Append the content of a CSV folder to another folder as ``files`` files, each written by one task.
+def compact_csv(spark: SparkSession, source: str, destination: str, n_fields: int, files: int = 1) -> None:
+    """Append the text of a CSV folder's :func:`records <read_records>`, unchanged, to a folder as ``files`` files.
 
-    Lines are carried over as text, so none changes, and blank ones are left out. If values hold line breaks,
-    pass their schema as ``records``: whole records are then parsed and written anew.
+    Where the file system can concatenate files, all tasks write parts and it joins them. Elsewhere each file is
+    written by one task.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    if records:
-        append_csv(read_csv(spark, source, records, multi_line=True).repartition(files), destination)
-    else:
-        lines = landing.read_folder(spark, source).select("line").where(~is_blank("line"))
-        landing.write_folder(lines.repartition(files), destination)
+    records = read_records(spark, source, n_fields).select("line")
+    if not filesystem.can_concatenate(spark, destination) or records.isEmpty():
+        landing.write_folder(records.repartition(files), destination)
+        return
+    staged = filesystem.OwnFolder(spark, destination, "_parts")
+    dealt = records.repartition(files * -(-shuffle_partitions(spark) // files))
+    landing.write_folder(dealt.withColumn("file", F.spark_partition_id() % files), staged.path, by=("file",))
+    groups = [f"{staged.path}/{name}" for name in filesystem.child_names(spark, staged.path) if "=" in name]
+    for group in groups:
+        parts = [f"{group}/{name}" for name in filesystem.child_names(spark, group) if name.startswith("part-")]
+        filesystem.concatenate(spark, parts, f"{group}/whole")
+    for group in groups:
+        filesystem.rename(spark, f"{group}/whole", f"{destination}/part-{uuid4().hex}.txt")
+    staged.remove()
+
+
+def _joined_into_records(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Join the lines from one unpaired quote to the next in their file, where they make a record."""
+    place, unpaired, quote = F.struct("split", "line_id"), has_unpaired_quote("line"), F.lit('"')
+    order = ["split", "line_id"]
+    marked = materialize(
+        over_earlier_rows(in_chunks(lines, "file", order), ["file"], order, open=running_max(F.when(unpaired, place)))
+        .select(*lines.columns, F.col("open.line_id").alias("follows"))
+        .where(unpaired | F.col("follows").isNotNull())
+    )
+    # With its open ends closed, each line of a would-be record can be judged by itself.
+    first = marked.where(unpaired).withColumns({"record": F.col("line_id"), "closed": F.concat("line", quote)})
+    closed = F.concat(quote, "line", F.when(unpaired, "").otherwise(quote))
+    parts = first.union(marked.dropna(subset="follows").withColumns({"record": F.col("follows"), "closed": closed}))
+    fits = F.every(is_well_quoted("closed")) & (F.sum(separator_count("closed")) == n_fields - 1)
+    sound = materialize(
+        parts.groupBy("record")
+        .agg((fits & (F.count_if(unpaired) == 2)).alias("is_sound"), F.min_by("follows", place).alias("follows"))
+        .where("is_sound")
+    )
+    # A line that ends one record cannot begin the next.
+    chosen = sound.join(sound.select(F.col("record").alias("follows")), "follows", "left_anti").select("record")
+    members = materialize(lookup(parts, chosen, "record").select("record", *lines.columns))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(place, "line")))["line"], "\n")
+    records = members.groupBy("record", "file", "file_name", "landed_at").agg(text.alias("line"))
+    singles = lines.join(members.select("line_id"), "line_id", "left_anti")
+    return singles.unionByName(records.withColumnRenamed("record", "line_id"), allowMissingColumns=True)

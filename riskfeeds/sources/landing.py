@@ -21,8 +21,8 @@ from riskfeeds.schemas import TEXT, record
 
 LANDED_LINE = record(line_id=LongType(), file_name=TEXT, landed_at=TimestampNTZType(), line=TEXT)
 
-# Spark silently skips a file written a week before the newest one, but catch-up files can be weeks old.
-_OLDEST_FILE = "365d"
+# Spark silently skips a file written a week before the newest one, but a catch-up file can be of any age.
+_OLDEST_FILE = "1000000d"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The lines and heartbeats of a landing table as they are appended, at most ``max_files`` files per batch."""
-    return _watcher(spark, max_files).schema(LANDED_LINE).parquet(path, recursiveFileLookup=True)
+    return watcher(spark, max_files).schema(LANDED_LINE).parquet(path, recursiveFileLookup=True)
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +47,13 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The lines of a folder's files as they land, starting with those already there. They have no ids."""
-    return _describe(_watcher(spark, max_files).text(path, lineSep="\n"))
+    return _describe(watcher(spark, max_files).text(path, lineSep="\n"))
+
+
+def watcher(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear in a folder, however old they are, at most ``max_files`` per batch."""
+    reader = spark.readStream.option("maxFileAge", _OLDEST_FILE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def write_folder(lines: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
@@ -84,8 +90,3 @@ def without_heartbeats(rows: DataFrame) -> DataFrame:
 def _describe(text: DataFrame) -> DataFrame:
     landed_at = from_instant("_metadata.file_modification_time")
     return text.select("_metadata.file_name", landed_at.alias("landed_at"), F.col("value").alias("line"))
-
-
-def _watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _OLDEST_FILE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

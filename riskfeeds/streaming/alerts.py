@@ -1,17 +1,20 @@
 """Streams that raise a flag: a call found on the special list, or a burst of inquiries about one applicant."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskfeeds.functions.values import filled, is_filled
-from riskfeeds.operators import records
+from riskfeeds.operators import records, validation
 from riskfeeds.operators.selection import LANDING_ORDER
 from riskfeeds.providers import br
+from riskfeeds.providers.feeds import BR_RESPONSES
+from riskfeeds.schemas import BR_RESPONSE, only
 from riskfeeds.session import overridden
 from riskfeeds.sources import landing
 from riskfeeds.sources.commits import CommitFolder
-from riskfeeds.streaming.runner import EVENT_TIME, Schedule, append_table, for_each_batch, timed_lines
+from riskfeeds.streaming.runner import EVENT_TIME, Schedule, append_table, for_each_batch
+from riskfeeds.streaming.staging import Source, StagedFeeds
 
 _ALERT_KEYS = ("swift_number", "rs_strategy_id", "rs_product_name")
 # Each task merges its own lines into sessions first, so a busy applicant sends few rows through the shuffle.
@@ -49,21 +52,35 @@ def start_special_list_alerts(spark: SparkSession, table: str, output: str, sche
 
 
 def start_inquiry_bursts(
-    spark: SparkSession, table: str, output: str, schedule: Schedule, gap: str = "6 hours", min_lines: int = 3
-) -> StreamingQuery:
+    spark: SparkSession,
+    table: str,
+    output: str,
+    quarantine: str,
+    schedule: Schedule,
+    gap: str = "6 hours",
+    min_lines: int = 3,
+) -> list[StreamingQuery]:
     """Append each finished run of ``min_lines`` or more BR responses about one applicant, ``gap`` apart at most."""
-    inquiries = br.decode(timed_lines(spark, table, schedule), "idCard", br.FINAL_DECISION)
+    staged = StagedFeeds(spark, {BR_RESPONSES.name: Source(table, _check_inquiries)}, quarantine, schedule)
+    staged.catch_up()
+    # A plain filter would be pushed below the watermark, and then heartbeats could not move it.
     bursts = (
-        inquiries.where(is_filled("idCard"))
+        records.evaluate_once(staged.stream(BR_RESPONSES.name), "is_named", is_filled("idCard"))
+        .where("is_named")
         .groupBy("idCard", F.session_window(EVENT_TIME, gap))
         .agg(
             F.min("landed_at").alias("first_at"),
             F.max("landed_at").alias("last_at"),
             F.count("*").alias("lines"),
-            F.count_if(br.decision(br.FINAL_DECISION) == br.REJECT).alias("rejected"),
+            F.count_if(F.col("decision") == br.REJECT).alias("rejected"),
         )
         .where(F.col("lines") >= min_lines)
         .drop("session_window")
     )
     with overridden(spark, _MERGE_BEFORE_SHUFFLE):
-        return append_table(bursts, output, schedule)
+        return [append_table(bursts, output, schedule.part("sessions")), *staged.follow()]
+
+
+def _check_inquiries(lines: DataFrame) -> DataFrame:
+    parsed = records.parse(lines, only(BR_RESPONSE, "idCard", br.FINAL_DECISION), encoded=br.ENCODED)
+    return validation.check(parsed, ["record.idCard", br.decision(f"record.{br.FINAL_DECISION}").alias("decision")])

@@ -43,7 +43,7 @@ def start_cleaner(
 
     def write(checked: DataFrame, batch: int) -> None:
         results.commit(batch, validation.accepted(checked).select(csv_line(feed.columns)).write.text)
-        rejects.commit(batch, validation.rejected(checked).write.parquet)
+        rejects.commit_rows(batch, validation.rejected(checked))
 
     lines = landing.stream_folder(spark, folder, schedule.max_files)
     return for_each_batch(validation.without_valid_text(feed.check(lines)), write, schedule)

@@ -1,6 +1,7 @@
 """Joining feeds as they stream in: to each other, or to the archive at rest."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from riskfeeds.functions.values import filled
 from riskfeeds.operators import records, validation
 from riskfeeds.operators.joins import lookup, narrowed_to
 from riskfeeds.providers import archive, tz
-from riskfeeds.providers.feeds import BR_INTENT, BR_SPECIAL_LIST, RESPONSE_FEEDS, PerProvider
+from riskfeeds.providers.feeds import BR_INTENT, BR_SPECIAL_LIST, RESPONSE_FEEDS, Feed, PerProvider
 from riskfeeds.schemas import REPORT_COLUMNS, REPORT_FEATURES, record
 from riskfeeds.sources import landing
 from riskfeeds.sources.commits import CommitFolder
 from riskfeeds.sources.scratch import materialize
-from riskfeeds.streaming.runner import Schedule, append_table, for_each_batch
+from riskfeeds.streaming.runner import Query, Schedule, append_table, for_each_batch
+from riskfeeds.streaming.staging import Source
 from riskfeeds.streaming.timed_join import TimedJoin, without_false_misses
 
 
@@ -26,19 +28,20 @@ def start_report(
     quarantine: str,
     schedule: Schedule,
     within: timedelta = timedelta(hours=24),
-) -> list[StreamingQuery]:
+) -> list[Query]:
     """Append a report row for each JA line and each TZ and BR line that landed ``within`` that time of it."""
-    feeds = {
-        feed.name: feed.check(landing.stream_table(spark, table, schedule.max_files)).withColumn("key", F.col("idCard"))
-        for feed, table in zip(RESPONSE_FEEDS, tables)
-    }
+
+    def keyed(feed: Feed, lines: DataFrame) -> DataFrame:
+        return feed.check(lines).withColumn("key", F.col("idCard"))
+
+    feeds = {feed.name: Source(table, partial(keyed, feed)) for feed, table in zip(RESPONSE_FEEDS, tables)}
     line_ids = [F.col(f"{feed.name}.line_id").alias(f"{feed.provider}_line_id") for feed in RESPONSE_FEEDS]
     fields = {name: f"{feed.name}.{name}" for feed in RESPONSE_FEEDS for name in feed.columns}
 
     def append(joined: DataFrame, joining: Schedule) -> StreamingQuery:
         return append_table(joined.select(*line_ids, *map(fields.get, REPORT_COLUMNS)), output, joining)
 
-    return TimedJoin(feeds, within, quarantine, schedule).start(append)
+    return TimedJoin(spark, feeds, within, quarantine, schedule).start(append)
 
 
 def start_intent_checks(
@@ -49,7 +52,7 @@ def start_intent_checks(
     quarantine: str,
     schedule: Schedule,
     within: timedelta = timedelta(hours=6),
-) -> list[StreamingQuery]:
+) -> list[Query]:
     """Append each loan intent with each special-list check of its call that landed ``within`` that time.
 
     An intent whose check does not arrive is appended with nulls once both feeds have moved past that time.
@@ -58,8 +61,8 @@ def start_intent_checks(
     intent_keys = ("swift_number", "rs_product_name", "rs_Rule_decision")
     results = CommitFolder(spark, output)
 
-    def calls(table: str, *keys: str) -> DataFrame:
-        parsed = records.parse(landing.stream_table(spark, table, schedule.max_files), record(*keys))
+    def calls(keys: tuple[str, ...], lines: DataFrame) -> DataFrame:
+        parsed = records.parse(lines, record(*keys))
         return validation.check(parsed, ["record.*", filled("record.swift_number").alias("key")])
 
     def write(joined: DataFrame, batch: int) -> None:
@@ -75,10 +78,10 @@ def start_intent_checks(
         return for_each_batch(joined, write, joining)
 
     feeds = {
-        intent: calls(intent_table, *intent_keys),
-        check: calls(special_table, "swift_number", "flag_specialList_c"),
+        intent: Source(intent_table, partial(calls, intent_keys)),
+        check: Source(special_table, partial(calls, ("swift_number", "flag_specialList_c"))),
     }
-    return TimedJoin(feeds, within, quarantine, schedule).start(append, how="left")
+    return TimedJoin(spark, feeds, within, quarantine, schedule).start(append, how="left")
 
 
 def start_profile_enrichment(

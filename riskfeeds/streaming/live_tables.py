@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskfeeds.functions.times import exact_time, from_instant
+from riskfeeds.functions.times import exact_time, from_instant, to_instant
 from riskfeeds.functions.values import is_filled
 from riskfeeds.operators import records, validation
 from riskfeeds.operators.selection import LANDING_ORDER, whole_row
@@ -14,7 +14,7 @@ from riskfeeds.providers import br, tz
 from riskfeeds.schemas import TZ_PAYLOAD, only
 from riskfeeds.sources import landing
 from riskfeeds.sources.commits import CommitFolder, KeyedTable
-from riskfeeds.streaming.runner import EVENT_TIME, Schedule, for_each_batch, timed_lines
+from riskfeeds.streaming.runner import Schedule, for_each_batch
 
 
 class Profiles:
@@ -40,7 +40,7 @@ class Profiles:
             exact_time("data.report_info.time").alias("report_time"),
             F.lit(1).alias("lines"),
         )
-        return for_each_batch(profiles.where(is_filled("idcard")), self._table.upsert, schedule)
+        return for_each_batch(profiles.where(is_filled("idcard")), self._table.upsert, schedule, cached=False)
 
     def read(self) -> DataFrame:
         """One row per applicant, with the number of ``lines`` seen about them."""
@@ -69,20 +69,17 @@ class DecisionWindows:
     def start(
         self, intent_table: str, schedule: Schedule, length: str = "24 hours", slide: str = "6 hours"
     ) -> StreamingQuery:
-        """Upsert the windows that each batch of loan intents changes. Closed windows leave the state."""
-        lines = timed_lines(self._spark, intent_table, schedule)
-        windows = (
-            records.extract_keys(lines, ["rs_product_name", "rs_Rule_decision"])
-            .withColumn("decision", br.decision("rs_Rule_decision"))
-            .groupBy(F.window(EVENT_TIME, length, slide), "rs_product_name")
-            .agg(
-                F.count("*").alias("lines"),
-                F.count("decision").alias("decided"),
-                F.count_if(F.col("decision") == br.REJECT).alias("rejected"),
-            )
-            .select(from_instant("window.start").alias("window_start"), "rs_product_name", *self._COUNTS)
+        """Add each batch of loan intents to its windows. Counts add up in any order, so no line is too late."""
+        lines = landing.stream_table(self._spark, intent_table, schedule.max_files)
+        decision = br.decision("rs_Rule_decision")
+        counts = records.extract_keys(lines, ["rs_product_name", "rs_Rule_decision"]).select(
+            from_instant(F.window(to_instant("landed_at"), length, slide)["start"]).alias("window_start"),
+            "rs_product_name",
+            F.lit(1).alias("lines"),
+            decision.isNotNull().cast("int").alias("decided"),
+            decision.eqNullSafe(br.REJECT).cast("int").alias("rejected"),
         )
-        return for_each_batch(windows, self._table.upsert, schedule, "update")
+        return for_each_batch(counts, self._table.upsert, schedule, cached=False)
 
     def read(self) -> DataFrame:
         """One row per window and product."""
@@ -90,8 +87,7 @@ class DecisionWindows:
 
     @classmethod
     def _merge(cls, rows: DataFrame) -> DataFrame:
-        # A window's counts only grow, so their maxima are its latest figures.
-        return rows.groupBy(*cls._KEYS).agg(*(F.max(name).alias(name) for name in cls._COUNTS))
+        return rows.groupBy(*cls._KEYS).agg(*(F.sum(name).alias(name) for name in cls._COUNTS))
 
 
 class ScoreDays:
@@ -133,8 +129,8 @@ class ScoreDays:
         ]
 
         def write(checked: DataFrame, batch: int) -> None:
-            rejects.commit(batch, validation.rejected(checked).write.parquet)
-            late_lines.commit(batch, lambda path: landing.write_table(checked.where(is_late), path))
+            rejects.commit_rows(batch, validation.rejected(checked))
+            late_lines.commit_rows(batch, checked.where(is_late).select(*landing.LANDED_LINE.names))
             self._table.upsert(validation.accepted(checked).select(*figures), batch)
 
         lines = landing.without_heartbeats(landing.stream_table(self._spark, payload_table, schedule.max_files))

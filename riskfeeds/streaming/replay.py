@@ -7,12 +7,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskfeeds.operators.records import union_all
 from riskfeeds.session import map_together, overridden, shuffle_partitions
 from riskfeeds.sources import landing
-from riskfeeds.streaming.runner import await_all
+from riskfeeds.streaming.runner import Query, await_all
 
 _LINES_PER_STATE_PARTITION = 25_000
 _LEAST_STATE_PARTITIONS = 4
@@ -21,7 +20,7 @@ _LEAST_STATE_PARTITIONS = 4
 def replay(
     spark: SparkSession,
     history: Mapping[str, DataFrame],
-    start: Callable[[], StreamingQuery | Sequence[StreamingQuery]],
+    start: Callable[[], Query | Sequence[Query]],
     land: Callable[[DataFrame, str], None] = landing.write_table,
     deliveries: int = 2,
     then_quiet_for: timedelta | None = None,
@@ -60,4 +59,4 @@ def replay(
         }
         with overridden(spark, settings):
             started = start()
-        await_all([started] if isinstance(started, StreamingQuery) else started)
+        await_all(started if isinstance(started, Sequence) else [started])

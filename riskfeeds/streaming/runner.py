@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskfeeds.functions.csv_text import csv_line
 from riskfeeds.functions.times import to_instant
-from riskfeeds.sources import landing
 
 EVENT_TIME = "event_time"
 
@@ -21,7 +21,7 @@ class Schedule:
 
     ``checkpoint`` is the shared folder where it keeps its progress and state. It looks for new files at the
     interval ``every``; with ``None`` it drains the backlog and stops. ``max_files`` limits one batch.
-    ``max_disorder`` is how far out of landing order lines may still arrive at a windowed job.
+    ``max_disorder`` is how far out of landing order lines may reach a watermarked job before they are set aside.
     """
 
     checkpoint: str
@@ -39,13 +39,41 @@ class Schedule:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def timed_lines(spark: SparkSession, table: str, schedule: Schedule) -> DataFrame:
-    """A landing table as a stream whose clock is the landing time, watermarked as ``event_time``.
+class RestartableQuery:
+    """A stream that its job can start anew from the checkpoint, unnoticed by those who wait for it."""
 
-    The watermark comes before any parsing, so malformed lines and heartbeats move the clock as well.
-    """
-    lines = landing.stream_table(spark, table, schedule.max_files)
-    return with_clock(lines, schedule)
+    def __init__(self, start: Callable[[], StreamingQuery]):
+        self._start = start
+        self._lock = Lock()
+        self._query = start()
+
+    def restart(self) -> None:
+        """Stop the stream and start it again, unless it has ended already."""
+        with self._lock:
+            if self._query.isActive:
+                self._query.stop()
+                self._query = self._start()
+
+    def stop(self) -> None:
+        """Stop the stream for good."""
+        with self._lock:
+            self._query.stop()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Whether the stream ended for good within the time, in seconds. Raises its error if it failed."""
+        while True:
+            awaited = self._query
+            if awaited.awaitTermination(timeout) is False:
+                return False
+            with self._lock:
+                if awaited is self._query:
+                    return True
+
+    def __getattr__(self, name: str):
+        return getattr(self._query, name)
+
+
+Query = StreamingQuery | RestartableQuery
 
 
 def with_clock(rows: DataFrame, schedule: Schedule) -> DataFrame:
@@ -64,12 +92,17 @@ def append_table(rows: DataFrame, path: str, schedule: Schedule) -> StreamingQue
 
 
 def for_each_batch(
-    rows: DataFrame, write: Callable[[DataFrame, int], None], schedule: Schedule, output_mode: str = "append"
+    rows: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    schedule: Schedule,
+    output_mode: str = "append",
+    cached: bool = True,
 ) -> StreamingQuery:
     """Hand each batch of a stream to ``write``, which may get a batch again after a failure.
 
-    The batch is computed in full and cached first. ``write`` may then read it several times, or not at all
-    if it has been written before; a stateful stream saves its state only when its batch is computed.
+    A ``cached`` batch is computed in full first. ``write`` may then read it several times, or not at all if it has
+    been written before; a stateful stream saves its state only when its batch is computed. A stateless stream
+    whose batch is read once needs no cache.
     """
 
     def write_cached(batch_rows: DataFrame, batch: int) -> None:
@@ -79,10 +112,10 @@ def for_each_batch(
         finally:
             batch_rows.unpersist()
 
-    return schedule.start(rows.writeStream.outputMode(output_mode).foreachBatch(write_cached))
+    return schedule.start(rows.writeStream.outputMode(output_mode).foreachBatch(write_cached if cached else write))
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[Query]) -> None:
     """Wait until every stream has ended. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:

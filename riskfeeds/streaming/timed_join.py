@@ -1,30 +1,26 @@
 """Stream-stream joins of feeds on one key and on closeness in landing time, with hot keys split.
 
-One stream parses the feeds, sets invalid lines aside and stores the few fields that are needed. A second one
-joins those, so no line is parsed twice. Watermarks drop a line from the state once it can match nothing more.
+The feeds are staged first, so no line is parsed twice. Watermarks drop a line from the state once it can match
+nothing more. Keys are counted as lines come in, and the job restarts its own join when one has turned hot.
 """
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskfeeds.functions.times import time_literal
-from riskfeeds.operators import records, validation
-from riskfeeds.operators.joins import COPIES, SHARD, HotKey, find_hot_keys, with_shard
-from riskfeeds.sources import filesystem, landing
+from riskfeeds.operators.joins import COPIES, SHARD, HotKey, find_hot_keys, rows_per_key, with_shard
+from riskfeeds.sources import filesystem
 from riskfeeds.sources.commits import CommitFolder
-from riskfeeds.streaming.runner import EVENT_TIME, Schedule, await_all, for_each_batch, with_clock
+from riskfeeds.streaming.runner import EVENT_TIME, Query, RestartableQuery, Schedule
+from riskfeeds.streaming.staging import Progress, Source, StagedFeeds
 
 _CLOCK_CHANGE = timedelta(hours=2)
-# A restart looks for hot keys in its backlog and this far back before it.
-_RECENT = timedelta(days=7)
-_MOST_SPLITS = 10_000
 
 
 class _Split(NamedTuple):
@@ -35,86 +31,86 @@ class _Split(NamedTuple):
 
 
 class TimedJoin:
-    """Joins checked streams, each with a text column ``key``, to the first of them.
+    """Joins feeds, whose checked lines have a text column ``key``, to the first of them.
 
     In the joined rows, each feed's name is a struct of its ``line_id`` and values. Lines match if their keys
     are equal and not null, and they landed at most ``within`` apart.
     """
 
-    def __init__(self, feeds: Mapping[str, DataFrame], within: timedelta, quarantine: str, schedule: Schedule):
-        self._feeds = feeds
+    def __init__(
+        self, spark: SparkSession, feeds: Mapping[str, Source], within: timedelta, quarantine: str, schedule: Schedule
+    ):
+        self._spark = spark
+        self._feeds = list(feeds)
         self._within = within
         self._schedule = schedule
-        self._checked = validation.without_valid_text(records.union_labelled("feed", feeds))
-        self._spark = self._checked.sparkSession
-        self._rejects = CommitFolder(self._spark, quarantine)
-        self._parsed = CommitFolder(self._spark, schedule.part("parsed").checkpoint)
-        self._split_log = CommitFolder(self._spark, schedule.part("splits").checkpoint)
-
-    def start(self, sink: Callable[[DataFrame, Schedule], StreamingQuery], how: str = "inner") -> list[StreamingQuery]:
-        """Parse the backlog, split the keys that have turned hot, and start ``sink`` on the joined rows."""
-        filesystem.make_folder(self._spark, self._parsed.path)
-        parsed_until = self._read_parsed().agg(F.max("landed_at")).first()[0] if self._parsed.numbers() else None
-        await_all([self._start_parsing(every=None)])
-        splits = self._extend_splits(parsed_until)
-
-        reader = self._spark.readStream.schema(self._checked.schema)
-        parsed = reader.parquet(self._parsed.path, recursiveFileLookup=True)
-        first, *others = self._feeds
-        joined = self._side(parsed, first, splits)
-        for name in others:
-            matched = joined.join(self._side(parsed, name, splits), self._meet(first, name), how)
-            joined = matched.drop(f"{name}_key", f"{name}_time")
-        queries = [sink(joined.select(*self._feeds), self._schedule.part("joining"))]
-        return [*queries, self._start_parsing(self._schedule.every)] if self._schedule.every else queries
-
-    def _start_parsing(self, every: str | None) -> StreamingQuery:
-        def store(lines: DataFrame, batch: int) -> None:
-            self._parsed.commit(batch, lines.write.parquet)
-            self._rejects.commit(batch, validation.rejected(landing.without_heartbeats(lines)).write.parquet)
-
-        return for_each_batch(self._checked, store, replace(self._schedule.part("parsing"), every=every))
-
-    def _read_parsed(self) -> DataFrame:
-        return self._spark.read.schema(self._checked.schema).parquet(self._parsed.path)
+        self._staged = StagedFeeds(spark, feeds, quarantine, schedule)
+        self._split_log = CommitFolder(spark, schedule.part("splits").checkpoint)
+        self._examined = self._staged.progress()
+
+    def start(self, sink: Callable[[DataFrame, Schedule], StreamingQuery], how: str = "inner") -> list[Query]:
+        """Parse the backlog and start ``sink`` on the joined rows.
+
+        Hot keys are looked for now, and then whenever as many lines have landed as one key may have.
+        """
+        self._staged.catch_up()
+        self._split_hot_keys(self._staged.progress(), whole_until=self._examined.until)
+        joining = RestartableQuery(lambda: sink(self._joined(how), self._schedule.part("joining")))
+
+        def after_batch(progress: Progress) -> None:
+            is_due = progress.lines - self._examined.lines >= rows_per_key(self._spark)
+            if is_due and self._split_hot_keys(progress, whole_until=progress.until):
+                joining.restart()
+
+        return [joining, *self._staged.follow(after_batch)]
+
+    def _split_hot_keys(self, progress: Progress, whole_until: datetime | None) -> bool:
+        """Record the keys that are hot among the new lines and those they can meet in the state, if there are any."""
+        since = self._examined.until and self._examined.until - 2 * self._within
+        recent = self._staged.valid_since(since)
+        recent = recent.where(~F.col("key").isin([split.hot.key for split in self._splits()]))
+        self._examined = progress
+        found = find_hot_keys([recent.where(F.col("feed") == name) for name in self._feeds], "key")
+        if found:
+            entry = json.dumps([whole_until and whole_until.isoformat(), found])
+            self._split_log.commit(
+                self._split_log.next_number(),
+                lambda path: filesystem.write_text(self._spark, f"{path}/keys.json", entry),
+            )
+        return bool(found)
 
-    def _extend_splits(self, parsed_until: datetime | None) -> list[_Split]:
-        """The splits so far and any new ones. The state is laid out by them, so none is ever changed."""
+    def _splits(self) -> list[_Split]:
+        """All splits so far. The state is laid out by them, so none is ever changed."""
         splits = []
         for number in self._split_log.numbers():
             until, keys = json.loads(filesystem.read_text(self._spark, f"{self._split_log.path_of(number)}/keys.json"))
             splits += [_Split(HotKey(*hot), until and datetime.fromisoformat(until)) for hot in keys]
+        return splits
 
-        recent = validation.accepted(self._read_parsed())
-        if parsed_until:
-            recent = recent.where(F.col("landed_at") > time_literal(parsed_until - _RECENT))
-        known = {split.hot.key for split in splits}
-        found = find_hot_keys([recent.where(F.col("feed") == name) for name in self._feeds], "key")
-        new = [hot for hot in found if hot.key not in known][: _MOST_SPLITS - len(splits)]
-        if new:
-            entry = json.dumps([parsed_until and parsed_until.isoformat(), new])
-            self._split_log.commit(
-                self._split_log.next_number(),
-                lambda path: filesystem.write_text(self._spark, f"{path}/keys.json", entry),
-            )
-        return splits + [_Split(hot, parsed_until) for hot in new]
+    def _joined(self, how: str) -> DataFrame:
+        splits = self._splits()
+        first, *others = self._feeds
+        joined = self._side(first, splits)
+        for name in others:
+            matched = joined.join(self._side(name, splits), self._meet(first, name), how)
+            joined = matched.drop(f"{name}_key", f"{name}_time")
+        return joined.select(*self._feeds)
 
-    def _side(self, parsed: DataFrame, name: str, splits: list[_Split]) -> DataFrame:
-        side = list(self._feeds).index(name)
-        lines = with_clock(parsed.where(F.col("feed") == name), self._schedule)
-        # Invalid lines and heartbeats are dropped only here, after they have moved the clock.
-        valid = records.evaluate_once(lines, "is_valid", F.col("reason").isNull()).where("is_valid")
+    def _side(self, name: str, splits: list[_Split]) -> DataFrame:
+        side = self._feeds.index(name)
+        valid = self._staged.stream(name)
+        values = valid.drop("landed_at", "key", EVENT_TIME).columns
+        sharded = with_shard(valid, "key", side, [split.hot for split in splits])
         key = F.col("key")
         # Lines without a key get shards of their own side, so that they neither match nor pile up in one task.
         shard = F.when(key.isNull(), F.hash("line_id").cast("bigint") * len(self._feeds) + side)
-        for hot, whole_until in splits:
-            if whole_until and hot.side == side:
-                # Earlier partners are in the first shard only, so a line stays there while it could meet one.
-                may_meet_earlier = F.col("landed_at") <= time_literal(whole_until + 2 * self._within)
-                shard = shard.when((key == hot.key) & may_meet_earlier, 0)
-        values = self._feeds[name].drop("file_name", "landed_at", "line", "reason", "key").columns
+        # Earlier partners are in the first shard only, so a line stays there while it could meet one.
+        if stays := {hot.key: until + 2 * self._within for hot, until in splits if until and hot.side == side}:
+            table = pa.table({"key": list(stays), "stays_until": [time.isoformat() for time in stays.values()]})
+            sharded = sharded.join(F.broadcast(self._spark.createDataFrame(table)), "key", "left")
+            shard = shard.when(F.col("landed_at") <= F.col("stays_until").cast("timestamp_ntz"), 0)
         # The state's schema must stay the same when a key is split, down to which fields may be null.
-        return with_shard(valid, "key", side, [split.hot for split in splits]).select(
+        return sharded.select(
             F.struct(*values, F.coalesce(COPIES, F.lit(1)).alias(COPIES)).alias(name),
             F.struct(key, F.coalesce(shard, SHARD, F.lit(0)).alias("shard")).alias(f"{name}_key"),
             F.col(EVENT_TIME).alias(f"{name}_time"),

@@ -43,8 +43,7 @@ def test_a_line_break_in_a_name_does_not_unmask_the_identity_number(run, tmp_pat
     (tmp_path / "salt").write_text("pepper")
     land_file(tmp_path / "report", ['"Doe\nJr, A",SECRET-ID,,,,,,,,'])
     run("mask @report @masked --salt-file @salt")
-    (line,) = text_lines(tmp_path / "masked")
-    assert "SECRET" not in line
+    assert text_lines(tmp_path / "masked") == [",,,,,,,,,"] * 2
 
 
 def test_batch_jobs_and_streams_may_share_a_quarantine(spark, run, tmp_path):
@@ -92,7 +91,7 @@ def test_questions_are_answered_into_parquet(spark, run, tmp_path):
                 "checks --quarantine @bad",
                 "enriched",
                 "alerts",
-                "bursts",
+                "bursts --quarantine @bad",
                 "profiles",
                 "decisions",
                 "scores --quarantine @bad --late @late",

@@ -8,11 +8,13 @@ import pytest
 from riskfeeds.jobs import export, intake
 from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import JA_PAYLOADS, PerProvider
-from riskfeeds.sources import landing
+from riskfeeds.session import overridden
+from riskfeeds.sources import filesystem, landing
 from tests.support.compare import assert_same_rows
 from tests.support.lines import START, br_line, data_files, hour, ja_line, land_file, landed, text_lines, tz_line
 
 ARCHIVE = [' padded ,1,"",,5,6,7,8,9,10', '"a, \\"b\\"",2,short', "c,3,3,4,5,6,7,8,9,10,11"]
+CUT_OFF = 'Ann,ID111,"2020-01'
 
 
 def test_an_export_appends_one_file_with_every_line_unchanged(spark, tmp_path):
@@ -37,12 +39,40 @@ def test_an_export_needs_at_least_one_file(spark, tmp_path):
         export.export_report(spark, str(tmp_path), str(tmp_path / "export"), files=0)
 
 
-def test_the_daily_cycle_keeps_a_value_with_line_breaks_whole(spark, tmp_path):
-    lines = (ja_line("A", "one\n\ntwo"), tz_line("A"), br_line("A"))
-    inputs = PerProvider(*(land_file(tmp_path / str(place), [line]) for place, line in enumerate(lines)))
-    report_folder = land_file(tmp_path / "report", ARCHIVE)
-    exported = export.run_daily_cycle(spark, inputs, report_folder, str(tmp_path / "export"), files=3)
-    assert_same_rows(exported.select("realName"), zip([" padded ", 'a, "b"', "c", "one\n\ntwo"]))
+def test_daily_cycles_keep_every_archived_line_and_every_row_with_line_breaks(spark, tmp_path, any_skew):
+    names = ["one\n\ntwo", "\n", 'a "b",\r\nc, d\n']
+    feeds = ([ja_line("A", name) for name in names], [tz_line("A")], [br_line("A")])
+    inputs = PerProvider(*(land_file(tmp_path / str(place), lines) for place, lines in enumerate(feeds)))
+    archived = [CUT_OFF, *ARCHIVE, "d,4,3,4,5,6,7,8", CUT_OFF, *ARCHIVE * 2]
+    report_folder = land_file(tmp_path / "report", archived)
+    for day in (1, 2):
+        exported = export.run_daily_cycle(spark, inputs, report_folder, str(tmp_path / f"export{day}"), files=day)
+        expected = ["Ann", "Ann", "d", *[" padded ", 'a, "b"', "c"] * 3, *names * day]
+        assert_same_rows(exported.select("realName"), zip(expected))
+        assert text_lines(tmp_path / f"export{day}") == text_lines(tmp_path / "report")
+
+
+def test_a_record_stays_whole_across_file_splits(spark, tmp_path):
+    records = [f'"first\nmiddle {number}\nlast",{number},,,,,,,,' for number in range(40)]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert_same_rows(archive.read_folder(spark, land_file(tmp_path, records)).select("line"), zip(records))
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_parts_are_joined_by_a_file_system_that_can(spark, tmp_path, monkeypatch, files):
+    locate = filesystem._locate
+    # Without its checksums, the local file system concatenates too.
+    monkeypatch.setattr(filesystem, "_locate", lambda *place: (locate(*place)[0].getRaw(), locate(*place)[1]))
+    assert filesystem.can_concatenate(spark, str(tmp_path))
+    export.export_report(spark, land_file(tmp_path / "report", ARCHIVE * 20), str(tmp_path / "export"), files)
+    assert len(list((tmp_path / "export").iterdir())) == files
+    assert text_lines(tmp_path / "export") == sorted(ARCHIVE * 20)
+
+
+def test_crlf_ends_a_line_like_lf(spark, tmp_path):
+    folder = land_file(tmp_path, ["a,1,,,,,,,,j\r", "a,1,,,,,,,,j", 'a,1,,,,,,,,"j"\r', "\r"])
+    lines = archive.read_folder(spark, folder)
+    assert_same_rows(export.distinct_reports(lines).select("m12_night_allnum_str", "copies"), [("j", 3)])
 
 
 def test_compaction_drops_copies_but_keeps_null_apart_from_empty(spark, tmp_path):
@@ -57,13 +87,22 @@ def test_compaction_drops_copies_but_keeps_null_apart_from_empty(spark, tmp_path
 
 
 def test_a_masked_export_holds_no_name_number_or_salt(spark, tmp_path):
-    reports = archive.decode(landed(spark, ["𠮷é b,42", '"",""', ","]))
+    source, destination = land_file(tmp_path / "report", ["𠮷e\u0301 b,42", '"",""', ","]), tmp_path / "masked"
     with pytest.raises(ValueError):
-        export.export_masked(reports, str(tmp_path), salt="")
+        export.export_masked(spark, source, str(destination), salt="")
     # The salt is made up for the test.
-    export.export_masked(reports, str(tmp_path), salt="pepper")
+    export.export_masked(spark, source, str(destination), salt="pepper")
     token = hashlib.sha256(b"pepper42").hexdigest()
-    assert text_lines(tmp_path) == ['"","",,,,,,,,', ",,,,,,,,,", f"𠮷****,{token},,,,,,,,"]
+    assert text_lines(destination) == ['"","",,,,,,,,', ",,,,,,,,,", f"𠮷****,{token},,,,,,,,"]
+
+
+def test_broken_quoting_and_line_breaks_unmask_nobody(spark, tmp_path):
+    spanning = ['"Ann\nLee, Jr",ID444,,,,,,,,', '"Dee\nLee, Jr, Roe\n\nX",ID555,,,,,,,,']
+    source = land_file(tmp_path / "report", [CUT_OFF, "Bob,ID222,,1", 'Cy,ID333,"",2', *spanning])
+    # The salt is made up for the test.
+    export.export_masked(spark, source, str(tmp_path / "masked"), salt="pepper")
+    bob, cy = (hashlib.sha256(number).hexdigest() for number in (b"pepperID222", b"pepperID333"))
+    assert text_lines(tmp_path / "masked") == [*[",,,,,,,,,"] * 6, f"B**,{bob},,1,,,,,,", f'C*,{cy},"",2,,,,,,']
 
 
 def test_a_folder_is_read_with_unique_ids_and_its_files_times(spark, tmp_path):

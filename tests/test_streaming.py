@@ -1,6 +1,8 @@
 """Streams lose and repeat nothing across restarts and failures. All people are made up for the tests."""
 
+import os
 import time
+from dataclasses import replace
 from datetime import date
 from itertools import count, product
 
@@ -227,13 +229,71 @@ def test_a_call_raises_one_alert_however_late_it_is_redelivered(spark, tmp_path,
 def test_a_burst_goes_on_across_a_restart_and_a_gap_of_exactly_six_hours(spark, tmp_path, drain, append):
     output = str(tmp_path / "bursts")
     table = append([br_line("A"), br_line("A", RiskStrategy='{"final_decision": "REJECT"}')], [0, 6])
-    await_all([alerts.start_inquiry_bursts(spark, table, output, drain)])
+    await_all(alerts.start_inquiry_bursts(spark, table, output, str(tmp_path / "quarantine"), drain))
     append([br_line("A")] * 3, [12, 18 + MICROSECOND, 19])
     landing.write_heartbeat(spark, table, hour(100))
-    await_all([alerts.start_inquiry_bursts(spark, table, output, drain)])
+    await_all(alerts.start_inquiry_bursts(spark, table, output, str(tmp_path / "quarantine"), drain))
     assert rows_of(spark.read.parquet(output)) == [("A", hour(0), hour(12), 3, 1)]
 
 
+def test_bursts_and_windows_do_not_depend_on_the_batch_size(spark, tmp_path, drain, append):
+    output, quarantine, one_by_one = str(tmp_path / "bursts"), str(tmp_path / "quarantine"), replace(drain, max_files=1)
+    # Like the files of one landed delivery, these overlap in time.
+    for first in range(4):
+        table = append([br_line("A"), br_line("B")], [first, 200 + first])
+    landing.write_heartbeat(spark, table, hour(500))
+    windows = live_tables.DecisionWindows(spark, str(tmp_path / "windows"))
+    await_all([windows.start(table, one_by_one.part("windows"))])
+    await_all(alerts.start_inquiry_bursts(spark, table, output, quarantine, one_by_one))
+    assert_same_rows(spark.read.parquet(output), [("A", hour(0), hour(3), 4, 0), ("B", hour(200), hour(203), 4, 0)])
+    assert sum(row.lines for row in windows.read().collect()) == 4 * 8
+    assert [folder.name for folder in (tmp_path / "quarantine").glob("commit=*")] == ["commit=0"]
+
+
+def test_a_join_loses_nothing_to_small_batches_and_sets_late_lines_aside(spark, tmp_path, drain, append):
+    output, quarantine, one_by_one = str(tmp_path / "joined"), str(tmp_path / "quarantine"), replace(drain, max_files=1)
+    for number in range(4):
+        calls = [{"swift_number": f"early{number}"}, {"swift_number": f"later{number}"}]
+        tables = [append(calls, [number, 200], name) for name in ("intents", "checks")]
+    await_all(joins.start_intent_checks(spark, *tables, output, quarantine, one_by_one))
+    append([{"swift_number": "later0"}, {"swift_number": "later1"}], [199, 199 + MICROSECOND], "intents")
+    await_all(joins.start_intent_checks(spark, *tables, output, quarantine, one_by_one))
+    assert spark.read.parquet(output).where("special_line_id IS NOT NULL").count() == 9
+    late = read_quarantine(spark, quarantine).select("feed", "line", "reason")
+    assert rows_of(late) == [("br_intent_flat", '{"swift_number": "later0"}', "late")]
+
+
+def test_a_file_of_any_age_is_read(spark, tmp_path, drain):
+    folder, table = tmp_path / "folder", str(tmp_path / "table")
+    await_all([start_landing(spark, land_file(folder, ["new"]), table, drain)])
+    (folder / "catch-up.txt").write_text("old\n")
+    os.utime(folder / "catch-up.txt", (0, 86_400))
+    await_all([start_landing(spark, str(folder), table, drain)])
+    assert_same_rows(landing.read_table(spark, table).select("line"), [("new",), ("old",)])
+
+
+def test_a_running_join_splits_a_key_that_turns_hot(spark, tmp_path, append):
+    output, schedule = str(tmp_path / "report"), Schedule(str(tmp_path / "checkpoint"), every="200 milliseconds")
+    tables = PerProvider(*(append([], [], name) for name in PerProvider._fields))
+
+    def reported():
+        return rows_of(spark.read.schema("ja_line_id long, tz_line_id long, br_line_id long").parquet(output))
+
+    with overridden(spark, {ROWS_PER_KEY_SETTING: "10"}):
+        queries = joins.start_report(spark, tables, output, str(tmp_path / "quarantine"), schedule)
+        first_run = queries[0].runId
+        try:
+            for at, expected in ((0, 20), (1, 2 * 2 * 40), (100, 2 * 2 * 40 + 20)):
+                for name, lines in zip(PerProvider._fields, ([ja_line("A")], [tz_line("A")], [br_line("A")] * 20)):
+                    append(lines, [at] * len(lines), name)
+                wait_until(lambda: len(reported()) >= expected)
+            assert queries[0].runId != first_run and not queries[0].awaitTermination(0.1)
+        finally:
+            for query in queries:
+                query.stop()
+    assert len(reported()) == len(set(reported())) == expected
+
+
 def test_a_late_old_report_does_not_replace_a_profile(spark, tmp_path, drain, append, crash):
     def payload(score, day):
         return {"basic_info": {"idcard": "A"}, "score_s": score, "report_info": {"time": f"2024-01-{day} 00:00:00"}}
