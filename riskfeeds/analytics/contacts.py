@@ -18,6 +18,7 @@ from riskfeeds.session import map_together
 from riskfeeds.sources.scratch import materialize
 
 _RELATED_PHONES = "data.relationPhone_infos.phone_number"
+_LIKENESS_HASHES = 4
 
 
 def shared_phones(responses: PerProvider[DataFrame]) -> DataFrame:
@@ -52,12 +53,12 @@ def rings(responses: PerProvider[DataFrame]) -> DataFrame:
     return lookup(members, totals, "leader").select("idCard", "ring_id", "ring_size", "ring_phones")
 
 
-def communities(responses: PerProvider[DataFrame], max_size: int = 30, min_tie: float = 0.2) -> DataFrame:
+def communities(responses: PerProvider[DataFrame], max_size: int = 30, strong_tie: float = 0.2) -> DataFrame:
     """Every applicant's community: a connected, closely tied group of at most ``max_size`` applicants.
 
     A phone with *n* holders ties them with a strength of ``1 / log2(n)``, summed over the phones that two
-    applicants share. A tie below ``min_tie`` is no evidence, so a service number alone groups nobody, while
-    several popular numbers in common still do. A community is named after its smallest member.
+    applicants share. No tie is dropped, but those below ``strong_tie``, such as a service number alone, come last:
+    they only fill the room that closer ties leave. A community is named after its smallest member.
     """
     links = materialize(_all_mentions(responses).select(F.col("idCard").alias("node"), "phone").distinct())
     strengths = (
@@ -67,16 +68,20 @@ def communities(responses: PerProvider[DataFrame], max_size: int = 30, min_tie:
         .where(F.col("count") > 1)
         .select("phone", (1 / F.log2("count")).alias("weight"))
     )
-    # Holders are chained in one fixed order, which gives one edge each and lets shared phones add up.
-    holders = in_chunks(materialize(lookup(links, strengths, "phone")), "phone", ["node"])
+    shared = materialize(lookup(links, strengths, "phone"))
+    # Holders are chained, which gives one edge each. All chains are ordered by a MinHash signature of the holders'
+    # phones, so people with the same phones are neighbours in each of them and their ties add up.
+    signature = F.array(*(F.min(F.xxhash64("phone", F.lit(seed))) for seed in range(_LIKENESS_HASHES)))
+    likeness = shared.groupBy("node").agg(signature.alias("signature"), F.bit_xor(F.xxhash64("phone")).alias("phones"))
+    order = ["signature", "phones", "node"]
+    holders = in_chunks(materialize(lookup(shared, likeness, "node")), "phone", order)
     ties = (
-        over_earlier_rows(holders, ["phone"], ["node"], other=running_max(F.col("node")))
-        .dropna(subset="other")
-        .groupBy("node", "other")
+        over_earlier_rows(holders, ["phone"], order, previous=running_max(F.struct(*order)))
+        .where(F.col("previous").isNotNull())
+        .groupBy("node", F.col("previous.node").alias("other"))
         .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= min_tie)
     )
-    members = _with_leaders(links.select("node").distinct(), graph.capped_communities(ties, max_size))
+    members = _with_leaders(links.select("node").distinct(), graph.capped_communities(ties, max_size, strong_tie))
     totals = members.groupBy("leader").agg(
         F.min("idCard").alias("community_id"), F.count("*").alias("community_size")
     )

@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeeds.operators.joins import lookup
+from riskfeeds.operators.records import union_all
 from riskfeeds.operators.selection import top_per_group
-from riskfeeds.sources.scratch import materialize
+from riskfeeds.sources.scratch import materialize, supersede
+
+_PEELS_PER_TABLE = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -35,43 +38,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
         one_hop = edges.groupBy(F.col("node").alias("via")).agg(F.min(lowest).alias("lowest"))
         two_hops = lookup(edges.withColumnRenamed("other", "via"), one_hop, "via")
         steps.append(materialize(two_hops.groupBy("node").agg(F.min("lowest")["id"].alias("leader"))))
-        edges = materialize(_contract(edges, steps[-1]).distinct())
+        edges = supersede(edges, _contract(edges, steps[-1]).distinct())
     return _follow(steps) if steps else edges.withColumnRenamed("other", "leader")
 
 
-def capped_communities(edges: DataFrame, max_size: int) -> DataFrame:
+def capped_communities(edges: DataFrame, max_size: int, strong: float = 0) -> DataFrame:
     """``(node, leader)`` for edges with a ``weight``: connected groups of at most ``max_size`` nodes.
 
     Groups grow along the strongest ties first. In every step, two groups that are each other's strongest tie
     merge, and the groups whose strongest tie leads to either of them follow while there is room. Steps repeat
-    until no two tied groups fit together, so a component within the cap ends up whole.
+    until no two tied groups fit together, so a component within the cap ends up whole. Ties that weigh less than
+    ``strong`` wait until no stronger one is left, so that they never take its room.
     """
     sized = both_ways(edges.where(_is_no_loop())).withColumns({"size": F.lit(1), "other_size": F.lit(1)})
     ties = materialize(_ties_that_fit(sized, max_size))
     steps = []
-    while not ties.isEmpty():
-        moves = materialize(_merge_strongest(ties, max_size))
+    while (strongest := ties.agg(F.max("weight").cast("double")).first()[0]) is not None:
+        moves = materialize(_merge_strongest(ties, max_size, strong if strongest >= strong else 0))
         steps.append(moves.select("node", "leader"))
         merged = _contract(ties.drop("size", "other_size"), moves, carried={"size": "other_size"})
-        ties = materialize(_ties_that_fit(merged, max_size))
+        ties = supersede(ties, _ties_that_fit(merged, max_size))
     return _follow(steps) if steps else ties.select("node", F.col("other").alias("leader"))
 
 
 def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
     """The largest subset of a stored table's links in which each value of each named column has enough links.
 
-    Values with too few are peeled off column by column. They soon become few, and then no link is shuffled.
+    Values with too few are peeled off column by column. They soon become few, and then no link is shuffled. Only
+    the peeled values are stored each time; the links are rewritten after the first, large peels and then seldom.
     """
+    remaining = stored = links.select("*")
+    peeled: dict[str, list[DataFrame]] = {}
     settled: set[str] = set()
-    for column, needed in cycle(min_links.items()):
+    for peel, (column, needed) in enumerate(cycle(min_links.items()), 1 - len(min_links)):
         if column in settled:
             break
-        weak = materialize(links.groupBy(column).count().where(F.col("count") < needed))
+        weak = materialize(remaining.groupBy(column).count().where(F.col("count") < needed))
         if not weak.isEmpty():
-            links = materialize(lookup(links, weak, column, how="left_anti"))
             settled.clear()
+            peeled.setdefault(column, []).append(weak)
+            remaining = stored
+            for name, values in peeled.items():
+                remaining = lookup(remaining, union_all(values), name, how="left_anti")
+            if peel % _PEELS_PER_TABLE == 0:
+                remaining = stored = supersede(stored, remaining)
+                peeled.clear()
         settled.add(column)
-    return links
+    return remaining
 
 
 def _is_no_loop() -> Column:
@@ -109,20 +122,21 @@ def _ties_that_fit(ties: DataFrame, max_size: int) -> DataFrame:
     )
 
 
-def _merge_strongest(ties: DataFrame, max_size: int) -> DataFrame:
+def _merge_strongest(ties: DataFrame, max_size: int, least: float) -> DataFrame:
     """``(node, leader, size)`` after one step of merging; a group that stays as it is leads itself."""
     ends = F.struct(F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"))
     # Both ends rank a tie alike, so the strongest tie of all is always chosen by both and every step merges.
     rank = F.struct("weight", (-F.col("size") - F.col("other_size")).alias("room"), F.xxhash64(ends).alias("lot"))
     best = F.max(F.struct(rank.alias("rank"), ends.alias("ends"), "other")).alias("best")
     choices = materialize(ties.groupBy("node", "size").agg(best).select("node", "size", "best.*"))
+    willing = choices.where(F.col("rank.weight").cast("double") >= least)
     cores = (
-        choices.groupBy("ends")
+        willing.groupBy("ends")
         .count()
         .where(F.col("count") == 2)
         .select(F.explode(F.array("ends.low", "ends.high")).alias("other"), F.col("ends.low").alias("leader"))
     )
-    queue = top_per_group(lookup(choices, cores, "other"), ["leader"], [F.desc("rank"), F.desc("ends")], max_size)
+    queue = top_per_group(lookup(willing, cores, "other"), ["leader"], [F.desc("rank"), F.desc("ends")], max_size)
     admitted = (
         queue.withColumn("filled", F.sum("size").over(Window.partitionBy("leader").orderBy("place")))
         .where(F.col("filled") <= max_size)

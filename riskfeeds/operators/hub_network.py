@@ -5,39 +5,45 @@ they are on opposite sides of some hub, as the owner of a phone and someone who
 and *b* nodes on its sides stands for *a·b* pairs, so the pairs of a crowded hub are never written out.
 """
 
+from itertools import count
+
 from numpy.polynomial import Chebyshev, Polynomial
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfeeds.operators.graph import both_ways
 from riskfeeds.operators.joins import lookup, salted_join
 from riskfeeds.operators.records import union_all
-from riskfeeds.sources.scratch import materialize
+from riskfeeds.operators.selection import top_per_group
+from riskfeeds.sources.scratch import materialize, scratch_path, supersede, write_and_read
 
 CROWDED_ABOVE = 16
 """A hub is crowded if both its sides have more nodes than this. Other hubs give that many pairs per link."""
 
 _HOPS_PER_PASS = 8
+_HOPS_PER_TABLE = 4
+_SUMMED_POOLS = 3
 
 
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for the source nodes and all that can reach one, at any distance.
 
-    ``source`` is the smallest of the nearest sources. The search advances one hop per step, through the hubs.
-    Frontier and reached hubs are stored, so Spark knows when they are small enough to spare the links a shuffle.
+    ``source`` is the smallest of the nearest sources. The search advances through the hubs, several hops per
+    stored table. Settled nodes are appended to the result and lose their links, which retires spent hubs.
     """
-    links = materialize(_two_sided(links).drop("smaller_side"))
-    levels = [materialize(sources.select("node", F.col("node").alias("source")))]
-    while not levels[-1].isEmpty():
-        offers = materialize(
-            lookup(links, levels[-1], "node")
-            .groupBy("hub", (~F.col("side")).alias("side"))
-            .agg(F.min("source").alias("source"))
-        )
-        reached = lookup(links, offers, "hub", "side").groupBy("node").agg(F.min("source").alias("source"))
-        # A neighbour of the frontier that is not new lies in the frontier or just before it.
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "left_anti")))
-    return union_all(level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
+    result = scratch_path(links.sparkSession, "distances")
+    routes = materialize(_routes(links))
+    wave = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    found = write_and_read(wave, result)
+    for depth in count(0, _HOPS_PER_TABLE):
+        reached = wave.where(F.col("hops") == depth)
+        if reached.isEmpty():
+            return found
+        if depth:
+            routes = supersede(routes, lookup(routes, wave.where(F.col("hops") < depth), "node", how="left_anti"))
+        for hops in range(depth, depth + _HOPS_PER_TABLE):
+            reached = _one_hop_further(routes, reached, hops)
+        wave = supersede(wave, reached)
+        found = write_and_read(wave.where(F.col("hops") > depth), result, mode="append")
 
 
 def diffuse(
@@ -73,7 +79,7 @@ def diffuse(
             term = coefficient * F.col("miss") + pulled
             correction = state.join(neighbourhoods.sums(correction), "node").select("node", term.alias("value"))
         corrected = state.join(correction.toDF("node", "correction"), "node")
-        values = materialize(corrected.select(*nodes.columns, F.expr("value + correction").alias("value")))
+        values = supersede(values, corrected.select(*nodes.columns, F.expr("value + correction").alias("value")))
     return priors.join(state.select("node", "neighbours", "value"), "node", "left").select(
         *priors.columns, F.zeroifnull("neighbours").alias("neighbours"), F.coalesce("value", "prior").alias("value")
     )
@@ -82,42 +88,60 @@ def diffuse(
 class Neighbourhoods:
     """Sums over each node's distinct neighbours, however many hubs a pair of them shares.
 
-    Pairs that meet at ordinary hubs are listed. Nodes with the same links to crowded hubs form a *crowd*; all
-    members of one crowd have the same neighbours through those hubs, so crowds are paired and summed instead.
+    Through each link, a node faces a *pool*: one side of a hub. Its few largest pools at crowded hubs are summed
+    once for all who face them, and their overlaps are corrected by inclusion and exclusion. Only the neighbours
+    that its smaller pools add are listed, so no pair is ever made across a node's largest hubs.
     """
 
     def __init__(self, links: DataFrame, crowded_above: int = CROWDED_ABOVE):
         links = materialize(_two_sided(links))
-        is_crowded = F.col("smaller_side") > crowded_above
-        pairs = _facing_pairs(links.where(~is_crowded)).where(F.col("node") != F.col("other"))
-        self._members = self._crowd_pairs = None
-        if not links.where(is_crowded).isEmpty():
-            self._members, self._crowd_pairs = _crowds(links.where(is_crowded))
-            other_members = self._members.toDF("other", "other_crowd")
-            pairs = lookup(lookup(pairs, self._members, "node", how="left"), other_members, "other", how="left")
-            pairs = lookup(pairs, self._crowd_pairs, "crowd", "other_crowd", how="left_anti")
-        self._pairs = materialize(pairs.select("node", "other"))
+        members = links.select(_pool(F.col("side")), F.col("node").alias("other"))
+        faced = links.select("node", _pool(~F.col("side")), "facing", "smaller_side")
+        crowded = faced.where(F.col("smaller_side") > crowded_above)
+        self.terms = self.overlaps = None
+        if crowded.isEmpty():
+            self.pairs = materialize(_listed(faced, members))
+            return
+        summed = materialize(top_per_group(crowded, ["node"], [F.desc("facing"), "pool"], _SUMMED_POOLS))
+        self.terms = materialize(_inclusion_exclusion_terms(summed))
+        self.overlaps = materialize(_members_of_all(self.terms.select("pools").distinct(), members))
+
+        def already_summed(pairs: DataFrame) -> DataFrame:
+            return lookup(lookup(pairs, summed, "node"), members, "pool", "other").select("node", "other").distinct()
+
+        listed = materialize(_listed(materialize(lookup(faced, summed, "node", "pool", how="left_anti")), members))
+        # A node on both sides of a hub is in a pool that it faces, but is not its own neighbour.
+        selves = already_summed(summed.where("place = 1").select("node", F.col("node").alias("other")))
+        added = listed.join(already_summed(listed), ["node", "other"], "left_anti")
+        self.pairs = materialize(added.unionByName(selves.withColumn("sign", F.lit(-1))))
 
     def sums(self, values: DataFrame) -> DataFrame:
         """From ``(node, value)`` to ``(node, total)``, for the nodes that have neighbours."""
-        values, shares = values.select("node", "value"), []
-        if self._members is not None:
+        values, shares = values.select(F.col("node").alias("other"), "value"), []
+        if self.terms is not None:
             values = materialize(values)
-            shares.append(self._from_crowds(values))
-        shares.append(lookup(self._pairs, values.toDF("other", "value"), "other").select("node", "value"))
-        return union_all(shares).groupBy("node").agg(F.sum("value").alias("total"))
-
-    def _from_crowds(self, values: DataFrame) -> DataFrame:
-        members = self._members.join(values, "node")
-        totals = members.groupBy(F.col("crowd").alias("other_crowd")).agg(F.sum("value").alias("total"))
-        facing = (
-            lookup(self._crowd_pairs, totals, "other_crowd")
-            .groupBy("crowd")
-            .agg(F.sum("total").alias("total"), F.bool_or(F.col("crowd") == F.col("other_crowd")).alias("own"))
-        )
-        # A crowd that is on both sides of a hub faces itself, but no member is their own neighbour.
-        share = F.col("total") - F.when(F.col("own"), F.col("value")).otherwise(0)
-        return lookup(members, facing, "crowd").select("node", share.alias("value"))
+            totals = lookup(self.overlaps, values, "other").groupBy("pools").agg(F.sum("value").alias("value"))
+            shares.append(lookup(self.terms, totals, "pools"))
+        shares.append(lookup(self.pairs, values, "other"))
+        signed = (share.select("node", (F.col("sign") * F.col("value")).alias("value")) for share in shares)
+        return union_all(signed).groupBy("node").agg(F.sum("value").alias("total"))
+
+
+def _routes(links: DataFrame) -> DataFrame:
+    """``(node, inbox, outbox)``: a node hears its own side of a hub and tells the other. It also tells itself."""
+    own = F.concat(F.lit("node "), "node")
+    to_itself = F.struct(own.alias("inbox"), own.alias("outbox"))
+    through_hub = F.struct(_pool(F.col("side")).alias("inbox"), _pool(~F.col("side")).alias("outbox"))
+    return _two_sided(links).select("node", F.inline(F.array(through_hub, to_itself))).distinct()
+
+
+def _one_hop_further(routes: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
+    """The reached nodes and the new neighbours of those at ``hops``. It reads them once, so hops can be chained."""
+    stays = F.col("inbox") == F.col("outbox")
+    offer = F.struct(F.when(stays, F.col("hops")).otherwise(hops + 1).alias("hops"), "source")
+    told = lookup(routes, reached, "node").where(stays | (F.col("hops") == hops))
+    offers = told.groupBy(F.col("outbox").alias("inbox")).agg(F.min(offer).alias("offer"))
+    return lookup(routes, offers, "inbox").groupBy("node").agg(F.min("offer").alias("best")).select("node", "best.*")
 
 
 def _inverse_coefficients(radius: float) -> list[float]:
@@ -127,21 +151,36 @@ def _inverse_coefficients(radius: float) -> list[float]:
 
 
 def _two_sided(links: DataFrame) -> DataFrame:
-    """The links of hubs with nodes on both sides, with the number of nodes on the ``smaller_side``."""
-    smaller_side = F.least(F.count_if("side"), F.count_if(~F.col("side"))).alias("smaller_side")
-    return lookup(links, links.groupBy("hub").agg(smaller_side).where(F.col("smaller_side") > 0), "hub")
+    """The links of hubs with nodes on both sides, with the numbers on the ``smaller_side`` and the ``facing`` one."""
+    sizes = links.groupBy("hub").agg(F.count_if("side").alias("here"), F.count_if(~F.col("side")).alias("there"))
+    return lookup(links, sizes.where("here > 0 AND there > 0"), "hub").selectExpr(
+        *links.columns, "least(here, there) AS smaller_side", "if(side, there, here) AS facing"
+    )
 
 
-def _facing_pairs(links: DataFrame) -> DataFrame:
-    here = links.where(F.col("side")).select("hub", "node")
-    there = links.where(~F.col("side")).select("hub", F.col("node").alias("other"))
-    return both_ways(salted_join([here, there], "hub").drop("hub")).distinct()
+def _pool(side: Column) -> Column:
+    return F.concat(side.cast("int").cast("string"), "hub").alias("pool")
+
+
+def _listed(faced: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, other, sign)`` for everyone else in the pools that a node faces."""
+    pairs = salted_join([faced.select("node", "pool"), members], "pool").where(F.col("node") != F.col("other"))
+    return pairs.select("node", "other").distinct().withColumn("sign", F.lit(1))
+
+
+def _inclusion_exclusion_terms(summed: DataFrame) -> DataFrame:
+    """``(node, pools, sign)`` for each non-empty subset of a node's summed pools, the smallest pool last."""
+    ordered = summed.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "pool")))["pool"].alias("own"))
+    return ordered.withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size(own)) - 1))")).selectExpr(
+        "node",
+        "filter(own, (pool, place) -> getbit(subset, place) = 1) AS pools",
+        "if(bit_count(subset) % 2 = 1, 1, -1) AS sign",
+    )
 
 
-def _crowds(crowded_links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(node, crowd)`` and ``(crowd, other_crowd)``. A crowd is named by a 128-bit digest of its links."""
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "hub", "side"))) for half in (0, 1))
-    members = materialize(crowded_links.groupBy("node").agg(F.concat_ws("-", *halves).alias("crowd")))
-    crowd_links = lookup(crowded_links, members, "node").select(F.col("crowd").alias("node"), "hub", "side")
-    crowd_pairs = _facing_pairs(materialize(crowd_links.distinct())).toDF("crowd", "other_crowd")
-    return members, materialize(crowd_pairs)
+def _members_of_all(subsets: DataFrame, members: DataFrame) -> DataFrame:
+    """``(pools, other)`` for the nodes that are in every one of the pools. Only the smallest is searched."""
+    smallest = materialize(subsets.withColumn("pool", F.element_at("pools", -1)))
+    asked = salted_join([smallest, members], "pool").select("pools", "other", F.explode("pools").alias("pool"))
+    found = lookup(asked, members, "pool", "other").groupBy("pools", "other").count()
+    return found.where(F.col("count") == F.size("pools")).drop("count")

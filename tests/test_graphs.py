@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -93,8 +93,21 @@ def test_communities_recover_planted_groups_that_a_service_number_and_acquaintan
     strangers = [f"stranger{number}" for number in range(20)]
     lines += [tz_line(stranger, related=["service"]) for stranger in strangers]
     found = contacts.communities(PerProvider(landed(spark, []), landed(spark, lines), landed(spark, [])), max_size=10)
-    expected = {*map(frozenset, planted), *(frozenset([stranger]) for stranger in strangers)}
-    assert_same_rows(found, [(person, min(group), len(group)) for group in expected for person in group])
+    groups = groups_of(rows_of(found.select("idCard", "community_id")))
+    assert_same_rows(found, [(person, min(group), len(group)) for group in groups for person in group])
+    assert {group.difference(strangers) for group in groups} - {frozenset()} == set(map(frozenset, planted))
+    assert max(map(len, groups)) <= 10 and sum(map(len, groups)) == 68
+
+
+def test_popular_phones_form_communities_and_several_in_common_keep_two_people_together(spark):
+    lines = [tz_line(f"{size}-{number}", mobile=f"mobile{size}") for size in (33, 200) for number in range(size)]
+    lines += [tz_line(f"m{number}-{phone}", related=[f"common{phone}"]) for phone in range(6) for number in range(38)]
+    lines += [tz_line(person, related=[f"common{phone}" for phone in range(6)]) for person in "az"]
+    found = contacts.communities(PerProvider(landed(spark, []), landed(spark, lines), landed(spark, [])))
+    groups = groups_of(rows_of(found.select("idCard", "community_id")))
+    per_mobile = Counter(min(group).partition("-")[0] for group in groups)
+    assert max(map(len, groups)) <= 30 and per_mobile["33"] <= 3 and per_mobile["200"] <= 13
+    assert any(group >= {"a", "z"} for group in groups)
 
 
 def test_the_dense_core_peels_until_nothing_changes(spark):
@@ -129,6 +142,18 @@ def test_each_neighbour_counts_once_whether_hubs_are_crowded_or_not(spark, crowd
     assert_same_rows(sums, [(node, sum(map(values.get, others))) for node, others in neighbours.items() if others])
 
 
+def test_what_is_stored_for_crowded_hubs_grows_like_the_links(spark):
+    def stored_rows(people):
+        chance = random.Random(people)
+        everyone = [(f"n{node}", "everyone", chance.random() < 0.5) for node in range(people)]
+        sides = product(range(people), (False, True))
+        circles = [(f"n{node}", f"h{chance.randrange(people // 40)}", side) for node, side in sides]
+        sums = hub_network.Neighbourhoods(table(spark, everyone + circles, LINK))
+        return sum(rows.count() for rows in (sums.pairs, sums.terms, sums.overlaps))
+
+    assert stored_rows(4000) <= 2.3 * stored_rows(2000)
+
+
 def test_diffusion_through_crowded_hubs_solves_its_equations(spark):
     links = random_links(7)
     neighbours = neighbours_of(links)
