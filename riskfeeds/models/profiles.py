@@ -44,7 +44,7 @@ def segment_applicants(ja_lines: DataFrame, model_path: str, segments: int = 5)
     if distinct_points < 2:
         return applicants.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*(log_count(F.col(name)) for name in _ACTIVITY_COUNTS)))
-    model = _fit_segments(points.withColumn("features", position), distinct_points, min(segments, distinct_points))
+    model = _fit_segments(points.withColumn("features", position), min(segments, distinct_points))
     model.save(model_path)
     return model.transform(applicants.withColumn("features", position)).drop("features")
 
@@ -93,13 +93,12 @@ def squared_mahalanobis(rows: DataFrame, columns: list[str]) -> Column:
     return sum(sum(float(whitening[i, j]) * centred[j] for j in range(i + 1)) ** 2 for i in range(size))
 
 
-def _fit_segments(points: DataFrame, distinct_points: int, segments: int) -> KMeansModel:
+def _fit_segments(points: DataFrame, segments: int) -> KMeansModel:
     """Run k-means to convergence, starting again if a segment ends up empty."""
-    # k-means|| fails if its sampling finds fewer centres than segments, which can happen among few points.
-    first_centres = "k-means||" if distinct_points > 10 * segments else "random"
     for start in range(_STARTS):
+        # With a sampling step per segment, k-means|| finds enough centres even among few and very uneven points.
         model = KMeans(
-            k=segments, weightCol="count", predictionCol="segment", initMode=first_centres, maxIter=300, seed=start
+            k=segments, weightCol="count", predictionCol="segment", initSteps=segments, maxIter=300, seed=start
         ).fit(points)
         if all(model.summary.clusterSizes):
             return model
