@@ -32,14 +32,15 @@ def landed(spark: SparkSession, lines: Sequence, hours: Sequence[float] | None =
     """Lines as a landing table, one an hour unless ``hours`` are given. Anything but text is written as JSON."""
     hours = range(len(lines)) if hours is None else hours
     numbered = enumerate(zip(lines, hours), first_id)
-    return table(spark, ((number, "part.json", hour(at), _text(line)) for number, (line, at) in numbered), LANDED_LINE)
+    rows = ((number, "part.json", hour(at), line_text(line)) for number, (line, at) in numbered)
+    return table(spark, rows, LANDED_LINE)
 
 
 def land_file(folder: Path, lines: Iterable) -> str:
     """Put a new file of lines into a folder in one move, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     hidden = folder / f".{uuid4().hex}"
-    hidden.write_text("".join(f"{_text(line)}\n" for line in lines), encoding="utf-8")
+    hidden.write_text("".join(f"{line_text(line)}\n" for line in lines), encoding="utf-8")
     hidden.rename(folder / f"{uuid4().hex}.txt")
     return str(folder)
 
@@ -75,5 +76,6 @@ def br_line(id_card, months=1, **envelope) -> dict:
     return {"idCard": id_card, "ApplyLoanStr": {"m3": {"id": {"nbank": {"tot_mons": months}}}}, **envelope}
 
 
-def _text(line) -> str:
+def line_text(line) -> str:
+    """A line as it lands: text as it is, and anything else as JSON."""
     return line if isinstance(line, str) else json.dumps(line, ensure_ascii=False)
