@@ -153,5 +153,5 @@ def _state(seen: Column, opening: Column, status: Column) -> Column:
 
 
 def _apply(state: Column, event: Column) -> Column:
-    continued = state.withField("seen", state["seen"] + 1)
-    return F.when(event["kind"] == "delta", continued).otherwise(_state(state["seen"] + 1, state["seen"], event["kind"]))
+    begun_anew = _state(state["seen"] + 1, state["seen"], event["kind"])
+    return F.when(event["kind"] == "delta", state.withField("seen", state["seen"] + 1)).otherwise(begun_anew)

@@ -87,7 +87,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         .where(F.when(in_bounds, is_contained))
         .select("doc_id", F.struct(start.alias("start"), (start + length).alias("end")).alias("span"), "passage")
     )
-    sources = lookup(occurrences.select("doc_id", "passage").distinct(), windows.select("passage", "item_id"), "passage")
+    passages = occurrences.select("doc_id", "passage").distinct()
+    sources = lookup(passages, windows.select("passage", "item_id"), "passage")
     items = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_hit = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)")
     return (
@@ -142,7 +143,8 @@ def _prefixes(texts: DataFrame, windows: DataFrame) -> DataFrame:
 def _merged_spans(occurrences: DataFrame) -> DataFrame:
     """With starts and ends sorted apart, a run of hit words breaks where a start lies beyond the end before it."""
     bounds = occurrences.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("span.start")).alias("starts"), F.sort_array(F.collect_list("span.end")).alias("ends")
+        F.sort_array(F.collect_list("span.start")).alias("starts"),
+        F.sort_array(F.collect_list("span.end")).alias("ends"),
     )
     openings = F.expr("filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])").alias("start")
     closings = F.expr("filter(ends, (last, i) -> i + 1 = size(ends) OR starts[i + 1] > last)").alias("end")

@@ -30,7 +30,7 @@ from riskfeeds.operators.joins import lookup
 
 # No word is empty, so the empty word stands for the end of a text.
 _END = b""
-_WORD_MARK = "▁"
+_WORD_MARK = "▁".encode()
 _LONGEST_FREQUENT_WORD = 64
 _LATTICE_BYTES = 1 << 17
 
@@ -60,7 +60,7 @@ class PieceModel:
         vocabulary = SentencePieceProcessor(model_file=path)
         is_special = (vocabulary.is_control, vocabulary.is_unknown, vocabulary.is_byte, vocabulary.is_unused)
         scores = {
-            vocabulary.id_to_piece(number).encode().replace(_WORD_MARK.encode(), WORD_START): vocabulary.get_score(number)
+            vocabulary.id_to_piece(number).encode().replace(_WORD_MARK, WORD_START): vocabulary.get_score(number)
             for number in range(len(vocabulary))
             if not any(test(number) for test in is_special)
         }

@@ -55,7 +55,7 @@ def without_rejected(docs: DataFrame, labels: DataFrame, host: Column, path: Col
 
 
 def with_site_priors(scores: DataFrame, trained_log_odds: float) -> DataFrame:
-    """Add ``text_quality``, ``host_quality``, ``path_quality`` and the posterior ``quality`` to any classifier's scores.
+    """Add ``text_quality``, ``host_quality``, ``path_quality`` and the posterior ``quality`` to classifier scores.
 
     ``scores`` is a stored table with ``log_odds`` and integer keys ``host`` and ``path``, where a path belongs to
     one host. ``trained_log_odds`` is the prior that the classifier learnt, which the site's prior replaces.
@@ -65,7 +65,8 @@ def with_site_priors(scores: DataFrame, trained_log_odds: float) -> DataFrame:
     # Exact sums make the result independent of the order of the rows.
     good = F.sum(own.cast("decimal(10,9)"))
     paths = store(scores.groupBy("host", "path").agg(F.count("*").alias("path_size"), good.alias("path_good")))
-    hosts = store(paths.groupBy("host").agg(F.sum("path_size").alias("host_size"), F.sum("path_good").alias("host_good")))
+    sums = F.sum("path_size").alias("host_size"), F.sum("path_good").alias("host_good")
+    hosts = store(paths.groupBy("host").agg(*sums))
     size, total = hosts.select(F.zeroifnull(F.sum("host_size")), F.zeroifnull(F.sum("host_good"))).first()
     overall = F.lit((float(total) + 0.5) / (size + 1))
 

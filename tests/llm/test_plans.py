@@ -67,7 +67,8 @@ def test_every_stage_removes_what_was_planted_for_it(spark, samples, plain_ids):
     added = spark.createDataFrame([(key, text, "en", "src1", len(text)) for key, text in planted.items()], given.schema)
     *filtered, layout = staged(spark, given.union(added), tables)
     kept = [by_id(result) for result in filtered]
-    assert [sorted(stage.keys() & planted.keys()) for stage in kept] == [[-9, -6, -5, -4], *[[-9, -5, -4]] * 2, [-9, -5]]
+    survivors = [sorted(stage.keys() & planted.keys()) for stage in kept]
+    assert survivors == [[-9, -6, -5, -4], [-9, -5, -4], [-9, -5, -4], [-9, -5]]
     assert kept[-1][-9].text == clean and kept[-1][-5].text == f"{prose(5, 200)}##"
     assert all(row.n_chars == len(row.text) for row in kept[-1].values())
 
@@ -81,7 +82,8 @@ def test_every_stage_removes_what_was_planted_for_it(spark, samples, plain_ids):
 def test_the_stages_cope_with_any_documents(spark, tmp_path, has_rows):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, "one")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    missing = {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    types = {"lang": "string", "source": "string", "n_chars": "long"}
+    missing = {name: F.lit(None).cast(kind) for name, kind in types.items()}
     docs = odd_frame(spark).withColumns(missing).where(F.lit(has_rows))
     layout = staged(spark, docs, str(tmp_path))[-1]
     assert {row.doc_id for row in layout.collect()} == (ODD.keys() - {1, 2, 3, 4} if has_rows else set())

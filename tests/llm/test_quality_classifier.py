@@ -32,7 +32,7 @@ def test_held_out_accuracy(spark, samples):
 def test_sites_decide_doubtful_documents_but_not_clear_ones(spark):
     sites = {(1, 10): [6.0] * 200, (2, 20): [-6.0] * 200, (3, 30): [-6.0], (1, 11): [-6.0] * 30, (4, 40): [6.0] * 90}
     others = [(host, path, odds) for (host, path), members in sites.items() for odds in members]
-    probes = {"good": (1, 10), "bad": (2, 20), "sparse": (3, 30), "bad_path": (1, 11), "new_path": (2, 21), "new": (5, 50)}
+    probes = dict(good=(1, 10), bad=(2, 20), sparse=(3, 30), bad_path=(1, 11), new_path=(2, 21), new=(5, 50))
     rows = [*((*site, 0.0) for site in probes.values()), (2, 20, 12.0), *others]
     judged = by_id(with_site_priors(spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], SCORES), 0.0))
     quality = {name: judged[number].quality for number, name in enumerate(probes)}
@@ -50,7 +50,8 @@ def test_sites_that_do_not_differ_shrink_to_the_corpus(spark):
 
 def test_odd_documents_and_labels_all_get_a_verdict(spark, any_corpus, no_site):
     docs, corpus = any_corpus
-    labels = [(4, 1, 0), (4, 1, 0), (5, 1, None), (6, 0, 0), (6, 1, 0), (7, 0, 1), (0, None, None), (None, 1, 1), (-9, 0, 0)]
+    labels = [(4, 1, 0), (4, 1, 0), (5, 1, None), (6, 0, 0), (6, 1, 0), (7, 0, 1)]
+    labels += [(0, None, None), (None, 1, 1), (-9, 0, 0)]
     verdicts = by_id(classify(docs, spark.createDataFrame(labels, LABELS), *no_site))
     assert verdicts.keys() == corpus.keys()
     assert all(0 <= value <= 1 for row in verdicts.values() for value in row[1:])

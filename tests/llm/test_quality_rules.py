@@ -63,7 +63,8 @@ def test_one_failed_rule_does_not_reject_a_document(spark):
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, samples):
     tables = f"{samples}/sf0.01"
-    rows = plans.rule_verdicts(spark, tables).join(plans.table(spark, tables, "labels").toDF("doc_id", "good", "toxic"), "doc_id")
+    labels = plans.table(spark, tables, "labels").withColumnRenamed("quality", "good")
+    rows = plans.rule_verdicts(spark, tables).join(labels, "doc_id")
     outcomes = [row.kept == bool(row.good) for row in rows.where("NOT base_failed").collect()]
     assert sum(outcomes) >= 0.98 * len(outcomes)
 
