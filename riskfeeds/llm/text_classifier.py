@@ -26,6 +26,7 @@ _BYTE_GROUPS = [
 _IN_GROUP = np.array([[byte in group for group in _BYTE_GROUPS] for byte in range(256)], float)
 _SHAPE_WIDTH = len(_BYTE_GROUPS) + 5
 _LEAST_SPREAD = 0.05
+_DROPOUT = 0.25
 _STEM_BYTES = (4, 5, 6, 7)
 _TYPICAL_WORDS = 300
 _SIEVE_BITS = 16
@@ -163,11 +164,13 @@ def _fit(examples: DataFrame, max_terms: int, penalty: float) -> Classifier:
 def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and bias of penalised logistic regression, by FISTA (Beck and Teboulle, 2009).
 
-    The lasso keeps few of the many terms. A ridge spreads weight over the shape measures that tell the same story.
+    The lasso keeps few of the many terms. Shape measures get a ridge and are hidden at random, so that each sign
+    of junk counts by itself even if the examples always show several together.
     """
     centre, scale = matrix.mean(axis=0), matrix.std(axis=0) + 1e-6
     scale[:_SHAPE_WIDTH] += _LEAST_SPREAD
     design = np.column_stack([(matrix - centre) / scale, np.ones(len(matrix), np.float32)])
+    design[:, :_SHAPE_WIDTH] *= np.random.default_rng(0).random((len(design), _SHAPE_WIDTH)) >= _DROPOUT
     step = 4 / np.linalg.eigvalsh(design.T @ design)[-1]
     lasso, ridge = np.zeros((2, design.shape[1]), np.float32)
     lasso[_SHAPE_WIDTH:-1], ridge[:_SHAPE_WIDTH] = step * penalty / scale[_SHAPE_WIDTH:], step
