@@ -11,7 +11,7 @@ Their pieces are placed in rounds, each of which does the same:
 3. The longest pieces that found no seat open new sequences. Shorter ones wait for the gaps that these leave.
 4. Update the gaps.
 
-The driver sees only the runs, at most ``2 * capacity`` plus the number of ranges. The number of rounds depends on
+Only the runs are collected, at most ``2 * capacity`` plus the number of ranges. The number of rounds depends on
 the spread of the lengths, not on the number of documents.
 """
 
