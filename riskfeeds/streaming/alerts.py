@@ -26,8 +26,11 @@ def start_special_list_alerts(spark: SparkSession, table: str, output: str, sche
 
     Later hits of a call are dropped however late they come, so the state keeps a row for every alert. A hit
     without a swift number cannot be matched and is an alert of its own.
+
+    A batch takes all that has landed, whatever ``schedule.max_files`` says: the earliest hit may be in any file of
+    a delivery, and only hits outlive the scan.
     """
-    lines = landing.stream_table(spark, table, schedule.max_files)
+    lines = landing.stream_table(spark, table)
     hits = (
         records.extract_keys(lines, [*_ALERT_KEYS, "flag_specialList_c"])
         .where(F.col("flag_specialList_c") == br.LISTED)
