@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfeeds.analytics.report_views import latest_report, query_features
-from riskfeeds.jobs import derived_tables, export, intake
+from riskfeeds.jobs import derived_tables, export, intake, retention
 from riskfeeds.jobs.incremental_report import IncrementalReport
 from riskfeeds.jobs.report import run_report
 from riskfeeds.jobs.report_table import ReportTable
@@ -140,6 +140,11 @@ def _load_tz(spark: SparkSession, args: Namespace) -> None:
     TzReportStore(spark, args.output, args.quarantine).load(lines, int(f"{args.until:%Y%m%d%H%M%S}"))
 
 
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Copy the landing tables without the applicants who were last seen before --until, and log what is erased."""
+    retention.purge(inputs.personal_tables(spark, args.tables), args.until, args.output, args.log)
+
+
 def _stream_report(spark: SparkSession, args: Namespace) -> None:
     """Append report rows as soon as all three providers' responses have landed."""
     tables = PerProvider(*(inputs.table_of(args.tables, feed) for feed in feeds.RESPONSE_FEEDS))
@@ -279,6 +284,7 @@ def _parser() -> ArgumentParser:
     add("load-tz", _load_tz, "tables", "output", "quarantine", "until").add_argument(
         "--since", type=datetime.fromisoformat, help="UTC, included"
     )
+    add("purge", _purge, "tables", "output", "until").add_argument("--log", required=True, help="new Parquet folder")
     streaming = ("tables", "output", "schedule")
     add("stream-report", _stream_report, *streaming, "quarantine")
     add("stream-checks", _stream_checks, *streaming, "quarantine")

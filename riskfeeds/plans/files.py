@@ -1,9 +1,11 @@
 """Plans that read, sort, store and merge the files themselves."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfeeds.jobs import intake
+from riskfeeds.jobs import intake, retention
 from riskfeeds.jobs.tz_report_store import TzReportStore
 from riskfeeds.operators import records, validation
 from riskfeeds.plans import inputs
@@ -13,6 +15,8 @@ from riskfeeds.session import map_together
 from riskfeeds.sources import csv_files, landing
 from riskfeeds.sources.scratch import scratch_path
 
+RETENTION_CUTOFF = datetime(2024, 2, 1)
+
 
 def scan_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The special-list feed, read line by line from a folder of text files."""
@@ -94,3 +98,9 @@ def load_tz_report_store(spark: SparkSession, tables: str) -> DataFrame:
     for start, end in inputs.landing_months([lines]):
         store.load(landing.landed_between(lines, start, end), load_number=start.year * 100 + start.month)
     return store.read()
+
+
+def purge_expired_applicants(spark: SparkSession, tables: str) -> DataFrame:
+    """All tables rewritten without the applicants not seen since February 2024; returns the erasure log."""
+    work = scratch_path(spark, "retention")
+    return retention.purge(inputs.personal_tables(spark, tables), RETENTION_CUTOFF, f"{work}/kept", f"{work}/log")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfeeds.functions.times import from_instant, to_instant
+from riskfeeds.jobs.retention import PERSONAL_TABLES
 from riskfeeds.operators.records import union_all
 from riskfeeds.providers import archive
 from riskfeeds.providers.feeds import RESPONSE_FEEDS, Feed, PerProvider
@@ -40,6 +41,11 @@ def archive_lines(spark: SparkSession, tables: str) -> DataFrame:
     return landing.read_table(spark, f"{tables}/report_archive.parquet")
 
 
+def personal_tables(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    """The lines of every table that can hold personal data, under the tables' names."""
+    return {name: landing.read_table(spark, f"{tables}/{name}.parquet") for name in PERSONAL_TABLES}
+
+
 def restored_folder(lines: DataFrame) -> str:
     """A new scratch folder that holds the lines as text files."""
     folder = scratch_path(lines.sparkSession, "lines")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskfeeds.plans import sql
 from riskfeeds.providers.feeds import FEEDS
 
-TABLE_NAMES = (*FEEDS, "report_archive")
+TABLE_NAMES = (*FEEDS, "report_archive", "manual_responses")
 
 
 def run_sql(statement: str, tables: str) -> pa.Table:

@@ -1,12 +1,23 @@
 """Every command runs its job. All people are made up for the tests."""
 
-import shutil
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from riskfeeds.cli import main
+from riskfeeds.jobs.incremental_report import IncrementalReport
 from riskfeeds.jobs.intake import read_quarantine
-from tests.support.compare import TABLE_NAMES, rows_of
+from riskfeeds.jobs.report_table import ReportTable
+from riskfeeds.jobs.tz_report_store import TzReportStore
+from riskfeeds.plans import sql
+from riskfeeds.providers.feeds import FEEDS
+from riskfeeds.schemas import REPORT_COLUMNS
+from riskfeeds.sources import landing
+from riskfeeds.streaming.live_tables import DecisionWindows, Profiles, ScoreDays
+from tests.support.compare import TABLE_NAMES, assert_same_rows, rows_of, run_sql
 from tests.support.lines import br_line, data_files, ja_line, land_file, text_lines, tz_line
 
 REPORT_LINE = 'Name,A,2020-01-05,1,"","",1,"","",""'
@@ -74,38 +85,64 @@ def test_questions_are_answered_into_parquet(spark, run, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "features")).isEmpty()
 
 
+@pytest.fixture
+def tables(samples, tmp_path):
+    """The sample tables as ``land`` leaves a backlog: files that overlap in time. Each feed ends with a heartbeat."""
+    for name in TABLE_NAMES:
+        lines, folder = pq.read_table(f"{samples}/sf0.001/{name}.parquet"), tmp_path / "tables" / f"{name}.parquet"
+        folder.mkdir(parents=True)
+        heartbeat = pa.Table.from_pylist([{"landed_at": datetime(2025, 1, 1)}] * (name in FEEDS), lines.schema)
+        pq.write_table(pa.concat_tables([lines[1::2], heartbeat]), folder / "first.parquet")
+        pq.write_table(lines[::2], folder / "second.parquet")
+    return str(tmp_path / "tables")
+
+
+def appended(spark, path):
+    return spark.read.parquet(path).drop("commit")
+
+
 @pytest.mark.parametrize(
-    "command",
+    "command, plan, read",
     [
-        f"upsert {RESPONSES} --output @output",
-        "backfill @br @output",
-        "fit long-score --tables TABLES --save-to @output",
-        "grow --tables TABLES --output @output --until 2024-02-01",
-        "load-tz --tables TABLES --output @output --quarantine @bad --since 2024-01-05 --until 2024-02-01",
-        "clean --br-intent-flat @br --output @output --quarantine @bad --checkpoint @state --drain",
-        "land @br @output --checkpoint @state --drain --max-files 1",
-        *(
-            f"stream-{job} --tables @tables --output @output --checkpoint @state --drain"
-            for job in (
-                "report --quarantine @bad",
-                "checks --quarantine @bad",
-                "enriched",
-                "alerts",
-                "bursts --quarantine @bad",
-                "profiles",
-                "decisions",
-                "scores --quarantine @bad --late @late",
-            )
-        ),
+        ("stream-report --quarantine @bad", "stream_customer_report", appended),
+        ("stream-checks --quarantine @bad", "stream_intent_special_join", appended),
+        ("stream-enriched", "stream_profile_enrichment", appended),
+        ("stream-alerts", "stream_special_list_alerts", appended),
+        ("stream-bursts --quarantine @bad", "stream_inquiry_bursts", appended),
+        ("stream-profiles", "stream_profile_upsert", lambda *place: Profiles(*place).read()),
+        ("stream-decisions", "stream_decision_windows", lambda *place: DecisionWindows(*place).read()),
+        ("stream-scores --quarantine @bad --late @late", "stream_score_days", lambda *place: ScoreDays(*place).read()),
     ],
-    ids=lambda command: command.split()[0],
+    ids=["report", "checks", "enriched", "alerts", "bursts", "profiles", "decisions", "scores"],
 )
-def test_a_job_writes_its_output(run, samples, tmp_path, command):
-    for name in TABLE_NAMES:
-        (tmp_path / "tables" / f"{name}.parquet").mkdir(parents=True)
-        shutil.copy(f"{samples}/sf0.001/{name}.parquet", tmp_path / "tables" / f"{name}.parquet")
-    assert run(command) == 0
-    assert data_files(tmp_path / "output")
+def test_a_stream_in_small_batches_gives_its_plans_result(spark, run, tables, tmp_path, command, plan, read):
+    run(f"{command} --tables @tables --output @output --checkpoint @state --drain --max-files 1")
+    assert_same_rows(read(spark, f"{tmp_path}/output").toArrow(), run_sql(sql.statement(plan), tables))
+
+
+def test_jobs_over_landing_tables_take_their_periods(spark, run, tables, tmp_path):
+    run("purge --tables @tables --output @kept --log @log --until 2024-02-01")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/log"), run_sql(sql.statement("purge_expired_applicants"), tables))
+    run("grow --tables @tables --output @report --until 2025-01-01")
+    report = IncrementalReport(spark, f"{tmp_path}/report").read().select(*REPORT_COLUMNS)
+    assert_same_rows(report, run_sql(sql.statement("customer_report"), tables))
+    run("load-tz --tables @tables --output @store --quarantine @bad --since 2023-01-01 --until 2025-01-01")
+    store = TzReportStore(spark, f"{tmp_path}/store", f"{tmp_path}/bad")
+    assert_same_rows(store.read().toArrow(), run_sql(sql.statement("load_tz_report_store"), tables))
+
+
+def test_jobs_over_folders_write_their_rows(spark, run, tmp_path):
+    run(f"upsert {RESPONSES} --output @table")
+    assert rows_of(ReportTable(spark, f"{tmp_path}/table").read().select("idCard", "tot_mons_str")) == [("A", "1")]
+    run("backfill @br @intents")
+    assert text_lines(tmp_path / "intents") == [",,,,,,,,,"]
+    run("land @br @landed --checkpoint @state --drain --max-files 1")
+    assert_same_rows(landing.read_table(spark, f"{tmp_path}/landed").select("line"), zip(text_lines(tmp_path / "br")))
+
+
+def test_a_fitted_model_can_be_loaded(run, tmp_path):
+    run("fit long-score --tables TABLES --save-to @model")
+    assert len(PipelineModel.load(f"{tmp_path}/model").stages) == 2
 
 
 def test_the_plans_are_listed(capsys):
