@@ -67,6 +67,7 @@ def dense_core(links: DataFrame, min_links: Mapping[str, int]) -> DataFrame:
     Values with too few are peeled off column by column. They soon become few, and then no link is shuffled. Only
     the peeled values are stored each time; the links are rewritten after the first, large peels and then seldom.
     """
+    # A view of the caller's table, so that superseding it frees nothing.
     remaining = stored = links.select("*")
     peeled: dict[str, list[DataFrame]] = {}
     settled: set[str] = set()
