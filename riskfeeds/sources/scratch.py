@@ -22,25 +22,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a table without lineage."""
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
+    """Compute the rows now and return them as a table without lineage. ``options`` go to the Parquet writer."""
     folder = _new_folder(rows.sparkSession, "table")
-    table = write_and_read(rows, folder.path)
+    table = write_and_read(rows, folder.path, **options)
     _FOLDER_OF_TABLE[table] = folder
     return table
 
 
+def release(table: DataFrame) -> None:
+    """Free a table that :func:`materialize` made and nothing will read again. Any other is left alone."""
+    if folder := _FOLDER_OF_TABLE.pop(table, None):
+        folder.remove()
+
+
 def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-    """Materialize an iteration's next table, and free the ``earlier`` one if :func:`materialize` made it."""
+    """Materialize an iteration's next table, and then release the ``earlier`` one."""
     table = materialize(rows)
-    if folder := _FOLDER_OF_TABLE.pop(earlier, None):
-        folder.remove()
+    release(earlier)
     return table
 
 
-def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists", **options: str | int) -> DataFrame:
     """Write the rows to a Parquet table and return that table."""
-    rows.write.mode(mode).parquet(path)
+    rows.write.mode(mode).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

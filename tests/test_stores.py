@@ -13,7 +13,7 @@ from riskfeeds.jobs.tz_report_store import TzReportStore
 from riskfeeds.providers.feeds import PerProvider
 from riskfeeds.schemas import REPORT
 from riskfeeds.session import overridden
-from riskfeeds.sources import scratch
+from riskfeeds.sources import filesystem, scratch
 from riskfeeds.sources.commits import CommitFolder, KeyedTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.lines import br_line, data_files, hour, ja_line, landed, table, tz_line
@@ -128,3 +128,12 @@ def test_a_tz_load_rewrites_only_the_days_it_changes(spark, tmp_path):
     files = data_files(tmp_path)
     store.load(second, 2)
     assert data_files(tmp_path) == files
+
+
+def test_superseding_frees_only_the_librarys_own_tables(spark, tmp_path):
+    given = scratch.write_and_read(spark.range(3), str(tmp_path / "given"))
+    first = scratch.supersede(given, given.where("id > 0"))
+    files = first.inputFiles()
+    second = scratch.supersede(first, first.where("id > 1"))
+    assert (given.count(), second.count()) == (3, 1)
+    assert files and not any(filesystem.exists(spark, file) for file in files)
