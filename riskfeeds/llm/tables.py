@@ -16,22 +16,20 @@ from riskfeeds.operators.joins import lookup
 from riskfeeds.operators.selection import top_per_group
 from riskfeeds.session import overridden
 from riskfeeds.sources import filesystem
-from riskfeeds.sources.scratch import scratch_path
+from riskfeeds.sources.scratch import materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
 BROADCAST_CELLS = 2_000_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups keep a writer's buffer small and let many tasks read one file.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, free the shuffle files behind them and return the written table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "corpus")
-    with overridden(spark, _FREE_SHUFFLES):
-        # Small row groups keep a writer's buffer small and let many tasks read one file.
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, **_PARQUET_OPTIONS)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
