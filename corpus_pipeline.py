@@ -17,6 +17,7 @@ from riskfeeds.llm.quality_classifier import without_rejected
 from riskfeeds.llm.suffix_dedup import without_repeats
 from riskfeeds.llm.tables import store
 from riskfeeds.session import build_session
+from riskfeeds.sources.scratch import release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and give each piece's place in its sequence."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        spent, docs = docs, store(stage(spark, docs, sf_dir))
+        release(spent)
     return docs
 
 
