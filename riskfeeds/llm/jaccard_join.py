@@ -3,7 +3,8 @@
 1. Documents with the same shingle set collapse into the one with the smallest id.
 2. Documents that share a MinHash band meet in that band's bucket. A large bucket is cut into slices, and each
    two slices form a cell of bounded size.
-3. A cell compares signatures incrementally and drops a pair as soon as it is unlikely to reach the threshold.
+3. The cell of a pair's first common band compares their signatures incrementally, and drops the pair as soon as
+   it is unlikely to reach the threshold.
 4. Only a document with a surviving partner has its text fetched. It belongs to a bounded block of documents
    from its neighbourhood, and travels once to the tile of each block in which it has such a partner. A tile
    computes exact overlaps.
@@ -30,6 +31,8 @@ from riskfeeds.operators.graph import connected_components
 from riskfeeds.operators.joins import lookup
 
 _BLOCK_SHINGLES = 400_000
+# A cell holds only signatures, so it can take more documents than a tile.
+_BLOCKS_PER_SLICE = 4
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -85,7 +88,7 @@ def _pruned_visits(sketches: DataFrame, search: MinHash, block_size: int) -> Dat
     # Near copies mostly have the same anchor, the first document that shares a bucket with them.
     load = F.greatest(F.count("*") / block_size, F.sum("n_shingles") / _BLOCK_SHINGLES)
     neighbourhoods = candidates.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
-    lot, slices = F.xxhash64("doc_id"), F.ceil(F.col("members") / block_size)
+    lot, slices = F.xxhash64("doc_id"), F.ceil(F.col("members") / (_BLOCKS_PER_SLICE * block_size))
     cells = (
         lookup(candidates, neighbourhoods, "anchor")
         .select("*", F.xxhash64("anchor", F.pmod(lot, "blocks")).alias("block"), F.inline("seats"))
@@ -121,7 +124,8 @@ def _shingle_sets(slices: Iterable[pa.RecordBatch], width: int) -> tuple[np.ndar
 def _sketch(batches: Batches, search: MinHash, width: int) -> Batches:
     for rows in arrays.in_slices(batches):
         members, offsets = _shingle_sets([rows], width)
-        signatures, buckets = search.sketch(members, offsets)
+        signatures = search.sketch(members, offsets)
+        buckets = search.buckets(signatures)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -136,7 +140,9 @@ def _sketch(batches: Batches, search: MinHash, width: int) -> Batches:
 def _prune(batches: Batches, search: MinHash) -> Batches:
     """For each member of each cell, find the blocks in which a partner survives the Bayesian test."""
     for rows, cells in arrays.in_whole_groups(batches, "bucket", "low", "high"):
-        signatures = arrays.binary_as_rows(rows["signature"])
+        signatures = arrays.binary_as_rows(rows["signature"]).view(search.dtype)
+        buckets = search.buckets(signatures).T.copy()
+        band = (buckets == rows["bucket"].to_numpy()).argmax(axis=0)
         block, side = rows["block"].to_numpy(), rows["slice"].to_numpy()
         is_one_slice = rows["low"].to_numpy() == rows["high"].to_numpy()
         cell = arrays.owners_of(cells)
@@ -155,7 +161,7 @@ def _prune(batches: Batches, search: MinHash) -> Batches:
             left, right = active, active + distance
             is_known = met[base[left] + party[right]] & met[base[right] + party[left]]
             is_open = ~is_known & (is_one_slice[left] | (side[left] != side[right]))
-            left, right = search.survivors(signatures, left[is_open], right[is_open])
+            left, right = search.survivors(signatures, *_first_meetings(buckets, band, left[is_open], right[is_open]))
             met[base[left] + party[right]] = met[base[right] + party[left]] = True
 
         found = np.flatnonzero(met)
@@ -165,6 +171,18 @@ def _prune(batches: Batches, search: MinHash) -> Batches:
         yield visitors.append_column("low", np.minimum(own, other)).append_column("high", np.maximum(own, other))
 
 
+def _first_meetings(
+    buckets: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that share no bucket before the ``band`` in which they meet now."""
+    for number, earlier in enumerate(buckets[: band[left].max(initial=0)]):
+        is_new = (earlier[left] != earlier[right]) | (band[left] <= number)
+        left, right = left[is_new], right[is_new]
+        if not len(left):
+            break
+    return left, right
+
+
 def _verify(batches: Batches, threshold: float, width: int) -> Batches:
     """For each linked member of each tile, its number of links there and the first member that it is connected to."""
     for rows, tiles in arrays.in_whole_groups(batches, "low", "high"):

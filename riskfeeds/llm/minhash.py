@@ -1,7 +1,7 @@
 """MinHash signatures, their bands, and the Bayesian test that gives up on a pair as early as it safely can.
 
 The test is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity
-Search", 2012) on one-byte MinHash values (Li and König, "b-Bit Minwise Hashing", 2010).
+Search", 2012) on short MinHash values (Li and König, "b-Bit Minwise Hashing", 2010).
 """
 
 import math
@@ -14,7 +14,7 @@ import numpy as np
 from riskfeeds.llm.arrays import GOLDEN, mix
 
 _GRID = 20_000
-_CHANCE_MATCH = 1 / 256
+_LEAST_BAND_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,11 @@ class MinHash:
             width += 1
         return self._bands_needed(width), width
 
+    @cached_property
+    def dtype(self) -> np.dtype:
+        """The type of a signature's values: the smallest with which unrelated bands hardly ever collide."""
+        return np.dtype(next(f"<u{size}" for size in (1, 2, 4, 8) if size * self.banding[1] >= _LEAST_BAND_BYTES))
+
     @cached_property
     def hurdles(self) -> list[tuple[int, int]]:
         """``(values compared, matches needed to go on)`` for every step."""
@@ -53,13 +58,13 @@ class MinHash:
     def posterior(self, matches: int, seen: int) -> float:
         """The probability that a pair reaches the threshold, given its matches so far and a uniform prior."""
         similarity = (np.arange(_GRID) + 0.5) / _GRID
-        agreement = similarity + (1 - similarity) * _CHANCE_MATCH
+        agreement = similarity + (1 - similarity) / 256**self.dtype.itemsize
         log_likelihood = matches * np.log(agreement) + (seen - matches) * np.log1p(-agreement)
         likelihood = np.exp(log_likelihood - log_likelihood.max())
         return float(likelihood[similarity >= self.threshold].sum() / likelihood.sum())
 
-    def sketch(self, members: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each set of 64-bit hashes, its one-byte MinHash values and a bucket number per band."""
+    def sketch(self, members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The signature of each set of 64-bit hashes."""
         filled = np.flatnonzero(np.diff(offsets))
         starts = offsets[filled]
         values = (members >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -68,10 +73,15 @@ class MinHash:
         permuted = np.empty_like(values)
         for number, factor in enumerate(salts.astype(np.uint32) | np.uint32(1)):
             minima[filled, number] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
-        minima = mix(minima ^ salts)
+        return mix(minima ^ salts).astype(self.dtype)
+
+    def buckets(self, signatures: np.ndarray) -> np.ndarray:
+        """For each signature, a bucket number per band."""
         bands, width = self.banding
-        buckets = minima[:, : bands * width].reshape(-1, bands, width).sum(axis=2)
-        return minima.astype(np.uint8), buckets.view(np.int64)
+        buckets = np.arange(1, bands + 1, dtype=np.uint64) * GOLDEN
+        for place in range(width):
+            buckets = mix(buckets + signatures[:, place : bands * width : width])
+        return buckets.view(np.int64)
 
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of signature rows that clear every hurdle. Only they are compared to the end."""

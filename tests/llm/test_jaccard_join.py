@@ -58,7 +58,7 @@ def test_one_document_of_each_class_stays(spark):
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, surviving):
     sets = np.random.default_rng(0).integers(0, 2**64, (500, 2, 180), np.uint64)
     sets[:, 1, :shared] = sets[:, 0, :shared]
-    signatures, _ = MinHash().sketch(sets.ravel(), offsets_of([180] * 1000))
+    signatures = MinHash().sketch(sets.ravel(), offsets_of([180] * 1000))
     left, _ = MinHash().survivors(signatures, np.arange(0, 1000, 2), np.arange(1, 1000, 2))
     assert len(left) == surviving
 
