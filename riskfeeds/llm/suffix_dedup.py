@@ -10,8 +10,9 @@ The result is exact. Hashes only decide which suffixes need not be compared.
    stay even however often a passage repeats.
 3. Each bucket is sorted by multikey quicksort, and common prefixes tell which windows are not the first of their
    kind in it.
-4. Only a bucket's first and last lead can continue in another bucket. Their remaining windows, at most one of a
-   kind per bucket, are compared across the boundaries.
+4. A window can have a twin in another bucket only if it shares its prefix with the bucket's first or last suffix.
+   Those few suffixes are compared across the boundaries: they are bucketed again by the bytes before them, and
+   the windows that are then still in doubt, at most one of a kind per bucket, meet directly.
 """
 
 import math
@@ -32,6 +33,7 @@ from riskfeeds.llm.tables import Batches, map_batches, one_per_id, or_empty, sto
 # What a task knows of a suffix: nothing yet, that its lead repeats, or that all its windows are repeats.
 _UNDECIDED, _CANDIDATE, _SETTLED = range(3)
 _CONTEXTS_AT_ONCE = 50_000
+_SUFFIX_FIELDS = "after binary, before binary, doc_id long, place long"
 _CUT_FIELDS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -63,18 +65,36 @@ def _repeated_spans(texts: DataFrame, windows: Windows, bucket_size: int) -> Dat
     """``(doc_id, span)``: possibly overlapping spans, each ``start << 32 | end``, that cover all repeated windows."""
     places = _sampled_places(texts, windows)
     total = places.select(F.zeroifnull(F.sum(F.size("candidates")))).first()[0]
-    buckets = max(math.ceil(total / bucket_size), texts.sparkSession.sparkContext.defaultParallelism)
     wanted = texts.join(places.where("size(candidates) > 0").drop("settled"), "doc_id")
-    schema = "after binary, before binary, doc_id long, place long"
-    suffixes = map_batches(wanted, partial(_extract, windows=windows), schema)
-    ranges = suffixes.repartitionByRange(buckets, "after", "doc_id", "place")
-    found = store(map_batches(ranges, partial(_sort_bucket, windows=windows), "doc_id long, span long, border binary"))
-
-    is_first = F.row_number().over(Window.partitionBy("border").orderBy("doc_id", "span")) == 1
-    across = found.where("border IS NOT NULL").withColumn("is_first", is_first).where("NOT is_first")
-    within = found.where("border IS NULL")
-    nearby = places.select("doc_id", F.explode("settled").alias("span"))
-    return nearby.union(within.select(*nearby.columns)).union(across.select(*nearby.columns))
+    suffixes = map_batches(wanted, partial(_extract, windows=windows), _SUFFIX_FIELDS)
+
+    def compared(rows: DataFrame, count: int, by_before: bool) -> DataFrame:
+        key = [F.substring("after", 1, windows.lead), "before"] if by_before else ["after"]
+        buckets = max(math.ceil(count / bucket_size), texts.sparkSession.sparkContext.defaultParallelism)
+        ranges = rows.repartitionByRange(buckets, *key, "doc_id", "place")
+        compare = partial(_sort_bucket, windows=windows, by_before=by_before)
+        return store(map_batches(ranges, compare, f"{_SUFFIX_FIELDS}, span long"))
+
+    first = compared(suffixes, total, by_before=False)
+    at_borders = first.where("span IS NULL").drop("span")
+    second = compared(at_borders, at_borders.count(), by_before=True)
+    found = first.union(second).where("span IS NOT NULL").select("doc_id", "span")
+    nearby = places.select("doc_id", F.explode("settled"))
+    return found.union(nearby).union(_later_windows(second.where("span IS NULL"), windows))
+
+
+def _later_windows(suffixes: DataFrame, windows: Windows) -> DataFrame:
+    """``(doc_id, span)`` for those of the suffixes' windows that equal an earlier one among them."""
+    distance = F.col("distance")
+    start = F.shiftright("place", 32) - distance
+    kind = Window.partitionBy(F.substring("after", 1, windows.length - distance), F.substring("before", 1, distance))
+    return (
+        suffixes.withColumn("distance", F.expr("explode(sequence(shiftright(place, 16) & 65535, place & 65535))"))
+        .withColumn("span", F.shiftleft(start, 32) + start + windows.length)
+        .withColumn("rank", F.row_number().over(kind.orderBy("doc_id", "span")))
+        .where("rank > 1")
+        .select("doc_id", "span")
+    )
 
 
 def _sampled_places(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -166,8 +186,8 @@ def _extract(batches: Batches, windows: Windows) -> Batches:
             )
 
 
-def _sort_bucket(batches: Batches, windows: Windows) -> Batches:
-    """A span for each suffix that has repeated windows, and a ``border`` row for each window still in doubt."""
+def _sort_bucket(batches: Batches, windows: Windows, by_before: bool) -> Batches:
+    """A span for each suffix that has repeated windows, then the suffixes narrowed to their windows still in doubt."""
     batches = list(batches)
     if not batches:
         return
@@ -176,30 +196,43 @@ def _sort_bucket(batches: Batches, windows: Windows) -> Batches:
     ids, (position, near, far) = bucket["doc_id"].to_numpy(), Anchors.unpack(bucket["place"].to_numpy())
     after, before = arrays.binary_as_rows(bucket["after"]), arrays.binary_as_rows(bucket["before"])
     forwards, backwards = SortedStrings(after), SortedStrings(before)
-    leads = forwards.classes(windows.lead, np.arange(len(ids)))
-    at_border = (leads == leads.min()) | (leads == leads.max())
+    leads = forwards.classes(windows.lead) << 32
+    splitting = leads | backwards.rank if by_before else forwards.rank
+    extremes = np.array([splitting.argmin(), splitting.argmax()])
 
-    # All windows of a suffix overlap in its lead, so its repeated ones make a single span.
-    start, end = position.copy(), np.zeros_like(position)
+    repeated, doubtful = _Distances(len(ids)), _Distances(len(ids))
     for distance in range(windows.reach + 1):
+        ahead, behind = forwards.classes(windows.length - distance), backwards.classes(distance)
         rows = forwards.order[((near <= distance) & (distance <= far))[forwards.order]]
-        kind = forwards.classes(windows.length - distance, rows) << 32 | backwards.classes(distance, rows)
+        kind = ahead[rows] << 32 | behind[rows]
         grouped = np.argsort(kind, kind="stable")
         rows, groups = rows[grouped], arrays.runs_of(kind[grouped])
         firsts = np.minimum.reduceat(rows, groups[:-1])
-        repeats = rows[rows != np.repeat(firsts, np.diff(groups))]
-        start[repeats] = position[repeats] - distance
-        end[repeats] = np.maximum(end[repeats], start[repeats] + windows.length)
-        if len(doubtful := firsts[at_border[firsts]]):
-            content = np.hstack([before[doubtful, :distance][:, ::-1], after[doubtful, : windows.length - distance]])
-            opening = position[doubtful] - distance
-            yield _spans(ids[doubtful], opening, opening + windows.length, arrays.rows_as_binary(content))
-    found = np.flatnonzero(end)
-    yield _spans(ids[found], start[found], end[found], pa.nulls(len(found), pa.binary()))
-
-
-def _spans(ids: np.ndarray, start: np.ndarray, end: np.ndarray, border: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": ids, "span": start << 32 | end, "border": border})
+        repeated.add(rows[rows != np.repeat(firsts, np.diff(groups))], distance)
+        prefix = leads | behind if by_before else ahead
+        doubtful.add(firsts[np.isin(prefix[firsts], prefix[extremes])], distance)
+
+    # All windows of a suffix overlap in its lead, so its repeated ones make a single span.
+    rows, (at, near, far) = repeated.anchors(position)
+    nothing = {field.name: pa.nulls(len(rows), field.type) for field in bucket.schema}
+    yield pa.record_batch(nothing | {"doc_id": ids[rows], "span": (at - far) << 32 | (at - near + windows.length)})
+    rows, anchors = doubtful.anchors(position)
+    narrowed = bucket.drop_columns("place").take(rows).append_column("place", pa.array(anchors.pack()))
+    yield narrowed.append_column("span", pa.nulls(len(rows), pa.int64()))
+
+
+class _Distances:
+    """Per suffix, the least and the greatest of the distances that were added, in rising order, for it."""
+
+    def __init__(self, size: int) -> None:
+        self._near, self._far = np.full((2, size), -1)
+
+    def add(self, rows: np.ndarray, distance: int) -> None:
+        self._near[rows[self._near[rows] < 0]] = self._far[rows] = distance
+
+    def anchors(self, position: np.ndarray) -> tuple[np.ndarray, Anchors]:
+        rows = np.flatnonzero(self._far >= 0)
+        return rows, Anchors(position, self._near, self._far).take(rows)
 
 
 def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

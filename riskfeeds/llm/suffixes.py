@@ -107,16 +107,16 @@ class SortedStrings:
 
     def __init__(self, strings: np.ndarray) -> None:
         self.order = multikey_quicksort(strings)
-        self._rank = np.empty_like(self.order)
-        self._rank[self.order] = np.arange(len(strings))
+        self.rank = np.empty_like(self.order)
+        self.rank[self.order] = np.arange(len(strings))
         ordered = strings[self.order]
         differs = np.ones((len(strings), strings.shape[1] + 1), bool)
         differs[1:, :-1] = ordered[1:] != ordered[:-1]
         self.common = differs.argmax(axis=1)
 
-    def classes(self, length: int, rows: np.ndarray) -> np.ndarray:
+    def classes(self, length: int) -> np.ndarray:
         """Numbers for the rows that are equal exactly where the rows' first ``length`` bytes are."""
-        return np.cumsum(self.common < length)[self._rank[rows]]
+        return np.cumsum(self.common < length)[self.rank]
 
 
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
