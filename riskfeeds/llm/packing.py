@@ -31,8 +31,10 @@ from riskfeeds.llm import arrays
 from riskfeeds.llm.tables import Batches, map_batches, store, texts_of
 from riskfeeds.llm.tokens import encoder_for, share_tokenizer
 from riskfeeds.operators.records import union_all
+from riskfeeds.sources.scratch import release
 
 _PIECE = ["doc_id", "piece"]
+_ROWS_PER_TASK = 100_000
 
 
 class Run(NamedTuple):
@@ -79,18 +81,21 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = store(pieces.drop("sequence_id", "offset"))
     unplaced = F.lit(None).cast("long").alias("sequence_id")
     state = pieces.select(*_PIECE, unplaced, F.zeroifnull("length").cast("long").alias("size"))
-    placed, sequences, waiting = [], 0, True
+    placed, sequences, waiting, ranked = [], 0, True, state
     while waiting:
-        ranked, runs = _ranked(state)
+        spent, (ranked, runs) = ranked, _ranked(state)
+        release(spent)
         if any(run.is_piece and not 1 <= run.size <= capacity for run in runs):
             raise ValueError(f"every piece must have 1 to {capacity} tokens")
         carries, sequences = plan_round(runs, capacity, sequences)
-        moves = store(_sweep(ranked, runs, carries, capacity))
+        # Later rounds have few rows, and should not pay for a task and a file per shuffle partition.
+        tasks = 1 + sum(run.count for run in runs) // _ROWS_PER_TASK
+        moves = store(_sweep(ranked, runs, carries, capacity).coalesce(tasks))
         placed.append(moves.where("sequence_id IS NOT NULL").drop("size"))
         waiting = [
             run.size for run, carry in zip(runs, carries) if run.is_piece and run.count > carry.seated + carry.opening
         ]
-        state = _next_state(ranked, moves, capacity, min(waiting, default=capacity))
+        state = _next_state(ranked, moves, capacity, min(waiting, default=capacity)).coalesce(tasks)
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_PIECE)
     offset = F.zeroifnull(F.sum("length").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     return pieces.join(union_all(placed), _PIECE).withColumn("offset", offset)
@@ -150,7 +155,7 @@ def _ranked(state: DataFrame) -> tuple[DataFrame, list[Run]]:
     ranges = state.withColumn("is_piece", F.col("sequence_id").isNull()).repartitionByRange(*order)
     numbers = {"range": F.spark_partition_id().cast("long"), "rank": F.monotonically_increasing_id()}
     ranked = store(ranges.sortWithinPartitions(*order).withColumns(numbers))
-    runs = ranked.groupBy("range", "size", "is_piece").agg(F.min("rank"), F.count("*")).collect()
+    runs = ranked.groupBy("range", "size", "is_piece").agg(F.min("rank"), F.count("*")).coalesce(1).collect()
     return ranked, sorted((Run(*run) for run in runs), key=lambda run: run.first)
 
 
