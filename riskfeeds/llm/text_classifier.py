@@ -4,6 +4,7 @@ A *term* is a word or the first few bytes of one, so that the inflections of a s
 in a text grows with its count and falls with the text's length, as in BM25.
 """
 
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
@@ -156,9 +157,10 @@ def _fit(examples: DataFrame, max_terms: int, penalty: float) -> Classifier:
     chosen = terms.orderBy(F.desc("telling"), "term").limit(max_terms).collect()
     vocabulary = np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64))
     encode = partial(_encode_examples, vocabulary=vocabulary)
-    table = map_batches(examples, encode, "doc_id long, label double, row binary").toArrow().sort_by("doc_id")
-    matrix = arrays.binary_as_rows(table["row"].combine_chunks()).view(np.float32)
-    return Classifier(vocabulary, *_regress(matrix, table["label"].to_numpy().astype(np.float32), penalty), prior)
+    table = map_batches(examples, encode, "doc_id long, label double, row binary")
+    rows = sorted(table.collect())
+    matrix = np.array([np.frombuffer(zlib.decompress(row), np.float32) for _, _, row in rows])
+    return Classifier(vocabulary, *_regress(matrix, np.array([row.label for row in rows], np.float32), penalty), prior)
 
 
 def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
@@ -169,7 +171,9 @@ def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np
     """
     centre, scale = matrix.mean(axis=0), matrix.std(axis=0) + 1e-6
     scale[:_SHAPE_WIDTH] += _LEAST_SPREAD
-    design = np.column_stack([(matrix - centre) / scale, np.ones(len(matrix), np.float32)])
+    design = np.column_stack([matrix, np.ones(len(matrix), np.float32)])
+    design[:, :-1] -= centre
+    design[:, :-1] /= scale
     design[:, :_SHAPE_WIDTH] *= np.random.default_rng(0).random((len(design), _SHAPE_WIDTH)) >= _DROPOUT
     step = 4 / np.linalg.eigvalsh(design.T @ design)[-1]
     lasso, ridge = np.zeros((2, design.shape[1]), np.float32)
@@ -205,8 +209,9 @@ def _term_moments(batches: Batches, rate: float) -> Batches:
 
 def _encode_examples(batches: Batches, vocabulary: np.ndarray) -> Batches:
     for rows in arrays.in_slices(batches):
-        matrix = Features(rows["text"]).matrix(vocabulary)
-        yield rows.select(["doc_id", "label"]).append_column("row", arrays.rows_as_binary(matrix))
+        # Most strengths are zero, so the rows shrink a great deal before they are collected.
+        packed = [zlib.compress(row, 1) for row in Features(rows["text"]).matrix(vocabulary)]
+        yield rows.select(["doc_id", "label"]).append_column("row", pa.array(packed))
 
 
 def _apply(batches: Batches, classifiers: Mapping[str, Classifier]) -> Batches:
