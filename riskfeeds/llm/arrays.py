@@ -11,6 +11,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
@@ -52,6 +54,11 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def first_bytes(chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Numbers of :func:`eight_bytes_at` with only their first bytes left."""
+    return chunks & _BYTE_MASKS.take(counts, mode="clip")
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, not copied, and each value's offset into them."""
     values = values.cast(pa.large_binary())

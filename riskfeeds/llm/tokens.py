@@ -2,8 +2,6 @@
 
 import json
 import os
-import re
-from array import array
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -14,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskfeeds.llm.arrays import offsets_of
+from riskfeeds.llm import arrays
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -22,9 +20,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_LONGEST_WORD = 64
-_REMEMBERED_WORDS = 340_000
+# The bytes that only characters other than white space begin with in UTF-8.
+_BEGINS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# tiktoken takes quadratic time for one long word.
+_LONGEST_WORD = 1024
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -53,25 +52,50 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._merger = _plain_byte_merger(json.loads(definition))
-        self._known = _RememberedWords(self._encode)
+        if self._merger is not None:
+            self._token_bytes = np.array(list(map(len, self._merger.decode_tokens_bytes(range(self._merger.n_vocab)))))
+            self._memory = _WordMemory(np.min_scalar_type(self._merger.n_vocab))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each followed by ``end_id``, and the texts' offsets into them."""
-        end = array("I", [end_id]).tobytes()
-        encoded = [self._encode_text(text) + end for text in texts.to_pylist()]
-        return np.frombuffer(b"".join(encoded), np.uint32), offsets_of([len(ids) // 4 for ids in encoded])
-
-    def _encode_text(self, text: str) -> bytes:
-        if self._merger is None:
-            return self._encode(text)
-        first, *words = _SPACE_BEFORE_WORD.split(text)
-        return self._encode(first) + b"".join(map(self._known.__getitem__, words))
-
-    def _encode(self, text: str) -> bytes:
-        # tiktoken takes quadratic time for one long word.
-        if self._merger is not None and len(text) <= 16 * _LONGEST_WORD:
-            return array("I", self._merger.encode_ordinary(text)).tobytes()
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids, counts = self._one_by_one(texts) if self._merger is None else self._word_by_word(texts)
+        return np.insert(ids, np.cumsum(counts), end_id), arrays.offsets_of(counts + 1)
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = arrays.bytes_of(texts)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[bounds] = True
+        is_spaced = np.zeros_like(is_bound)
+        is_spaced[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD.take(data[1:]) & ~is_bound[1:-1]
+        cuts = np.flatnonzero(is_spaced | is_bound)
+        words = arrays.binary_column(data, cuts).view(pa.string())
+
+        keys, slots, counts = self._memory.look_up(data, cuts)
+        unknown = np.flatnonzero(counts == 0)
+        is_ordinary = is_spaced[cuts[unknown]] & (cuts[unknown + 1] - cuts[unknown] <= _LONGEST_WORD)
+        ways = (unknown[is_ordinary], self._all_at_once), (unknown[~is_ordinary], self._one_by_one)
+        learnt = [(chosen, *encode(words.take(chosen))) for chosen, encode in ways]
+        for chosen, _, own_counts in learnt:
+            counts[chosen] = own_counts
+        ids, offsets = self._memory.recall(slots, counts), arrays.offsets_of(counts)
+        for chosen, own_ids, own_counts in learnt:
+            ids[arrays.ranges(offsets[chosen], own_counts)] = own_ids
+        self._memory.learn(keys[:, unknown], slots[unknown], counts[unknown], ids, offsets[unknown])
+        return ids, np.diff(offsets[np.searchsorted(cuts, bounds)])
+
+    def _all_at_once(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = arrays.bytes_of(words)
+        ids = np.array(self._merger.encode_ordinary(data.tobytes().decode()), np.uint32)
+        return ids, np.diff(np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+
+    def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = pa.array(map(self._encode, texts.to_pylist()), pa.list_(pa.uint32()))
+        return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+
+    def _encode(self, text: str) -> list[int]:
+        if self._merger is not None and len(text) <= _LONGEST_WORD:
+            return self._merger.encode_ordinary(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,20 +106,40 @@ class Encoder:
         return tokenizer
 
 
-class _RememberedWords(dict):
-    """The ids of words that follow a space. When full, it forgets the newer half: frequent words come early."""
+class _WordMemory:
+    """A direct-mapped cache of short words' ids. A key is a word's very bytes and their number, so no hit is false."""
 
-    def __init__(self, encode) -> None:
-        self._encode = encode
+    _SLOT_BITS = 20
+    _KEY_BYTES = 24
+    _MOST_IDS = 10
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 2):
-                self.popitem()
-        if len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
+    def __init__(self, dtype: np.dtype) -> None:
+        self._keys = np.zeros((1 << self._SLOT_BITS, self._KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros(self._MOST_IDS << self._SLOT_BITS, dtype)
+        self._counts = np.zeros(1 << self._SLOT_BITS, np.uint8)
+
+    def look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key, its slot, and its number of ids, which is 0 if it is unknown. Too long a word has key 0."""
+        chunks, lengths = arrays.eight_bytes_at(np.pad(data, (0, self._KEY_BYTES))), np.diff(cuts)
+        lengths[lengths >= self._KEY_BYTES] = 0
+        skips = range(0, self._KEY_BYTES, 8)
+        keys = np.array([arrays.first_bytes(chunks[cuts[:-1] + skip], lengths - skip) for skip in skips])
+        keys[-1] |= lengths.view(np.uint64) << 56
+        slots = (arrays.mix(keys[0] * arrays.GOLDEN + keys[1:].sum(axis=0)) >> (64 - self._SLOT_BITS)).view(np.int64)
+        is_known = np.logical_and.reduce([own == held for own, held in zip(keys, self._keys.take(slots, axis=0).T)])
+        return keys, slots, (self._counts[slots] * is_known).astype(np.int64)
+
+    def recall(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """That many ids from each slot. Those of an unknown word are arbitrary."""
+        return self._ids.take(arrays.ranges(slots * self._MOST_IDS, counts), mode="clip").astype(np.uint32)
+
+    def learn(self, keys: np.ndarray, slots: np.ndarray, counts: np.ndarray, ids: np.ndarray, at: np.ndarray) -> None:
+        """Remember the words that fit, one per slot. Theirs are the ``ids`` from ``at`` on."""
+        fitting = np.flatnonzero((keys[-1] > 0) & (counts <= self._MOST_IDS))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._keys[slots], self._counts[slots], counts = keys[:, chosen].T, counts[chosen], counts[chosen]
+        self._ids[arrays.ranges(slots * self._MOST_IDS, counts)] = ids[arrays.ranges(at[chosen], counts)]
 
 
 def _plain_byte_merger(definition: dict) -> tiktoken.Encoding | None:
@@ -113,7 +157,7 @@ def _plain_byte_merger(definition: dict) -> tiktoken.Encoding | None:
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     unprintable = (byte for byte in range(256) if byte not in _PRINTABLE)
     byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(code): byte for code, byte in enumerate(unprintable, 256)}
-    if merged != sorted(merged) or len(model["vocab"]) != len(byte_of) + len(merged):
+    if merged != sorted(merged) or sorted(model["vocab"].values()) != list(range(len(byte_of) + len(merged))):
         return None
     ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in model["vocab"].items()}
     return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -6,14 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskfeeds.llm.arrays import GOLDEN, binary_column, bytes_of, eight_bytes_at, mix, offsets_of, ranges
+from riskfeeds.llm.arrays import GOLDEN, binary_column, bytes_of, eight_bytes_at, first_bytes, mix, offsets_of, ranges
 
 # Which bytes belong to a word. Every byte of a non-ASCII character does.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 class Words(NamedTuple):
     """The words of several texts, with A to Z in lower case. Text ``i`` has words ``offsets[i]:offsets[i + 1]``."""
@@ -43,11 +41,11 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         chunks = eight_bytes_at(self.data)
-        hashes = mix(chunks[self.starts] & _FIRST_BYTES[np.minimum(self.lengths, 8)])
+        hashes = mix(first_bytes(chunks[self.starts], self.lengths))
         long = np.flatnonzero(self.lengths > 8)
         counts = (self.lengths[long] - 1) // 8
         word, skipped = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
-        later = chunks[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
+        later = first_bytes(chunks[self.starts[word] + skipped], self.lengths[word] - skipped)
         np.add.at(hashes, word, mix(later + skipped.astype(np.uint64) * GOLDEN))
         return hashes + self.lengths.astype(np.uint64) * GOLDEN
 

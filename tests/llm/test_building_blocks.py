@@ -1,6 +1,7 @@
 """The in-task helpers agree with plain Python on arbitrary input."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskfeeds.llm import arrays, tables
+from riskfeeds.llm import arrays, tables, tokens
 from riskfeeds.llm.tokens import Encoder, vocabulary_path
 from riskfeeds.llm.words import ALPHANUMERIC, NON_SPACE, Words, shingles
 from tests.llm.corpora import CLASHING_NAMES, ODD, by_id, odd_frame
@@ -47,6 +48,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, batch):
     assert arrays.list_column(ids, offsets).to_pylist() == expected
 
 
+def test_a_crowded_word_cache_changes_no_id(monkeypatch, tokenizer_path, plain_ids):
+    monkeypatch.setattr(tokens._WordMemory, "_SLOT_BITS", 4)
+    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    lookalikes = " ".join(stem + "\0" * zeros for stem in ("a", "é" * 10, "q" * 21) for zeros in range(4))
+    for text in (ODD[4], lookalikes, ODD[6], f"{ODD[7]} {ODD[7]}", lookalikes, lookalikes, ODD[4]):
+        assert encoder.encode(pa.array([text]), 7)[0].tolist() == plain_ids(text) + [7]
+
+
 def test_groups_that_span_batches_come_out_whole():
     keys = [1, 1, 1, 1, 1, 2, 3, 3, 4, 4, 4]
     batches = pa.table({"key": keys}).to_batches(2)
