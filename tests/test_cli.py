@@ -18,7 +18,7 @@ from riskfeeds.schemas import REPORT_COLUMNS
 from riskfeeds.sources import landing
 from riskfeeds.streaming.live_tables import DecisionWindows, Profiles, ScoreDays
 from tests.support.compare import TABLE_NAMES, assert_same_rows, rows_of, run_sql
-from tests.support.lines import br_line, data_files, ja_line, land_file, text_lines, tz_line
+from tests.support.lines import br_line, ja_line, land_file, text_lines, tz_line
 
 REPORT_LINE = 'Name,A,2020-01-05,1,"","",1,"","",""'
 RESPONSES = "--ja @ja --tz @tz --br @br"
