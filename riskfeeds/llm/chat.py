@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfeeds.llm.tables import or_empty
+from riskfeeds.operators.joins import find_hot_keys
 from riskfeeds.operators.timeline import in_chunks, over_earlier_rows, running_sum
 
 # The ChatML markers.
@@ -40,7 +41,12 @@ def number_turns(turns: DataFrame) -> DataFrame:
         "conv_id", F.isnull("turn").alias("is_last"), "turn", *(or_empty(name).alias(name) for name in ("role", "text"))
     )
     order = ["is_last", "turn", "role", "text"]
-    numbered = over_earlier_rows(in_chunks(rows, "conv_id", order), ["conv_id"], order, place=running_sum(F.lit(1)))
+    if find_hot_keys([rows], "conv_id"):
+        numbered = over_earlier_rows(in_chunks(rows, "conv_id", order), ["conv_id"], order, place=running_sum(F.lit(1)))
+    else:
+        # Partitioned by conversation alone, the rows need no further shuffle to be folded, rendered and audited.
+        place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)) - 1
+        numbered = rows.withColumn("place", place.cast("long"))
     return numbered.select("conv_id", F.col("place").alias("turn"), "role", "text")
 
 
@@ -54,12 +60,15 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
     placeable = F.expr("conv_id IS NOT NULL AND turn IS NOT NULL AND seq IS NOT NULL") & F.col("kind").isin(*KINDS)
     precedence = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     event = F.struct("seq", precedence.alias("precedence"), or_empty("text").alias("text"), "role", "kind")
+    delivery = F.struct("turn", "event")
+    previous = F.lag(delivery).over(Window.partitionBy(*_PART).orderBy("turn", "event"))
     histories = (
         events.where(placeable)
         .select("conv_id", F.expr(f"turn DIV {turns_per_part}").alias("part"), "turn", event.alias("event"))
-        .repartition(*_PART)
+        .withColumn("is_redelivered", delivery.eqNullSafe(previous))
+        .where("NOT is_redelivered")
         .groupBy(*_PART, "turn")
-        .agg(F.sort_array(F.collect_set("event")).alias("history"))
+        .agg(F.sort_array(F.collect_list("event")).alias("history"))
     )
     # The fold tracks which events make up the text, so that no growing string is copied once per delta.
     folded = histories.withColumn("state", F.aggregate("history", _state(F.lit(0), F.lit(0), F.lit("start")), _apply))
