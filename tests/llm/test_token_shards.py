@@ -45,7 +45,7 @@ def test_all_documents_come_back_from_the_shards(spark, any_corpus, tmp_path, to
 def test_the_bytes_do_not_depend_on_partitions_or_waves_and_reading_resumes_anywhere(spark, tmp_path, tokenizer_path):
     def written(name, partitions, waves):
         docs, folder = frame(spark, SMALL).repartition(partitions), tmp_path / name
-        manifest = write_shards(docs, str(folder), tokenizer_path, 70_000, "key", 32, 50, waves)
+        manifest = write_shards(docs, str(folder), tokenizer_path, 70_000, "key", 32, 5, waves)
         assert manifest.dtype == "<u4"
         return b"".join(shard.read_bytes() for shard in sorted(folder.glob("shard-*")))
 
