@@ -20,6 +20,8 @@ ODD_SETTINGS = {"spark.sql.session.timeZone": "America/Los_Angeles", ROWS_PER_KE
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of short queries end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
