@@ -1,8 +1,10 @@
 """Single records of the WARC 1.1 format (ISO 28500), plain or as one gzip member each."""
 
+import gzip
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from io import BytesIO
 from typing import BinaryIO, NamedTuple
 
@@ -11,6 +13,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n")
+_CODING_FIELD = re.compile(rb"\n(content|transfer)-encoding:([^\r\n]*)")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;.*)?\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK = 1 << 14
 
@@ -23,9 +27,18 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The body of an HTTP message as it was transferred, or else the whole block."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The body of an HTTP message, unchunked and inflated, or else the whole block.
+
+        Some crawlers store a decoded body under its original header, and some cut it short. So decoding stops at
+        a coding that does not fit the body, as it does at an unknown one.
+        """
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return self.block
+        head, _, body = self.block.partition(_BLANK_LINE)
+        with suppress(KeyError, ValueError, EOFError, gzip.BadGzipFile, zlib.error):
+            for coding in reversed(_codings(head.lower())):
+                body = _DECODERS[coding](body)
+        return body
 
 
 def serialised(fields: Mapping[str, str], block: bytes, compress: bool) -> bytes:
@@ -95,3 +108,30 @@ def _inflated(stream: BinaryIO) -> Iterator[bytes]:
             raise ValueError("a gzip member is cut off")
         yield inflater.decompress(chunk)
     stream.seek(stream.tell() - len(inflater.unused_data))
+
+
+def _codings(head: bytes) -> list[bytes]:
+    """The codings that a lower-cased HTTP header names, in the order applied: content first, then transfer."""
+    fields = sorted(_CODING_FIELD.findall(head), key=lambda field: field[0] == b"transfer")
+    return [coding for _, listed in fields for coding in listed.replace(b",", b" ").split()]
+
+
+def _unchunked(body: bytes) -> bytes:
+    stream, chunks = BytesIO(body), []
+    while size := _CHUNK_SIZE.fullmatch(stream.readline()):
+        if not (length := int(size[1], 16)):
+            return b"".join(chunks)
+        chunks.append(stream.read(length))
+        if stream.readline() != b"\r\n":
+            break
+    raise ValueError("the body is not in whole chunks")
+
+
+# The HTTP codings that are undone, under their registered names.
+_DECODERS = {
+    b"chunked": _unchunked,
+    b"deflate": zlib.decompress,
+    b"gzip": gzip.decompress,
+    b"identity": bytes,
+    b"x-gzip": gzip.decompress,
+}

@@ -1,6 +1,7 @@
 """Archives read back exactly, however they are split and whatever their payloads pretend. All pages are made up."""
 
 import gzip
+import zlib
 from datetime import datetime, timezone
 from hashlib import sha256
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfeeds.llm.warc import DamagedArchive, page_index, read_warc, write_warc
+from riskfeeds.llm.warc_records import serialised
 from tests.llm.corpora import prose
 from tests.support.compare import assert_same_rows
 
@@ -69,6 +71,31 @@ def test_a_cut_off_archive_is_reported_or_read_up_to_the_damage(spark, tmp_path,
     assert [bytes(row.payload) for row in read_warc(spark, str(tmp_path), strict=False).collect()] == [b"whole"]
 
 
+def test_http_bodies_are_decoded_as_far_as_their_codings_fit(spark, tmp_path):
+    def chunked(body):
+        return b"3;note=x\r\n%s\r\n%X\r\n%s\r\n0\r\nTrailer: y\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+    page = b"<p>one\r\n\r\ntwo</p>"
+    zipped = gzip.compress(page)
+    cases = [
+        (b"Transfer-Encoding: chunked", chunked(page), page),
+        (b"transfer-encoding:Chunked\r\nContent-Encoding: gzip", chunked(zipped), page),
+        (b"Content-Encoding: gzip, deflate", zlib.compress(zipped), page),
+        (b"Content-Encoding: br\r\nTransfer-Encoding: chunked", chunked(b"opaque"), b"opaque"),
+        (b"X-Crawler-Content-Encoding: gzip", zipped, zipped),
+        (b"Content-Encoding: gzip", page, page),
+        (b"Content-Encoding: gzip", zipped[:-9], zipped[:-9]),
+        (b"Transfer-Encoding: chunked", page, page),
+        (b"Transfer-Encoding: chunked", chunked(page)[:22], chunked(page)[:22]),
+        (b"Transfer-Encoding: chunked", b"", b""),
+    ]
+    blocks = (b"HTTP/1.1 200 OK\r\n%s\r\n\r\n%s" % (head, body) for head, body, _ in cases)
+    fields = {"Content-Type": "application/http; msgtype=response"}
+    (tmp_path / "crawl.warc").write_bytes(b"".join(serialised(fields, block, compress=False) for block in blocks))
+    records = read_warc(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [bytes(row.payload) for row in records] == [payload for *_, payload in cases]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(spark.createDataFrame([], PAGES), str(tmp_path), NOON)
     assert page_index(read_warc(spark, str(tmp_path))).count() == 0
