@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from riskfeeds.llm.tables import attach, one_per_id, or_empty, store, without
 from riskfeeds.llm.text_classifier import apply_classifiers, fit_classifiers
 
+# Junk shows in the shape of a text, so a term must earn its place there. Abuse shows only in the words.
+_TERM_PENALTIES = {"quality": 10.0, "toxic": 0.1}
 _CERTAINTY = 1e-6
 _FIRST_SEGMENT = r"^[^/?#]*//[^/?#]*/([^/?#]*)/"
 
@@ -40,7 +42,7 @@ def classify(
     """
     sites = [F.xxhash64(host).alias("host"), F.xxhash64(F.xxhash64(host), path).alias("path")]
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), *sites))
-    classifiers = fit_classifiers(texts, labels, ["quality", "toxic"], max_examples)
+    classifiers = fit_classifiers(texts, labels, _TERM_PENALTIES, max_examples)
     scores = store(apply_classifiers(texts, classifiers)).withColumnRenamed("quality", "log_odds")
     judged = with_site_priors(scores, classifiers["quality"].prior_log_odds).withColumn("toxicity", _chance("toxic"))
     kept = (F.col("quality") >= min_quality) & (F.col("toxicity") <= max_toxicity)

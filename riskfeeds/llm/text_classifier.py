@@ -5,7 +5,7 @@ in a text grows with its count and falls with the text's length, as in BM25.
 """
 
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import cached_property, partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
@@ -25,11 +25,13 @@ _BYTE_GROUPS = [
     bytes(range(128, 256)),
 ]
 _IN_GROUP = np.array([[byte in group for group in _BYTE_GROUPS] for byte in range(256)], float)
-_SHAPE_WIDTH = len(_BYTE_GROUPS) + 5
+_SHAPE_WIDTH = len(_BYTE_GROUPS) + 6
 _LEAST_SPREAD = 0.05
 _DROPOUT = 0.25
 _STEM_BYTES = (4, 5, 6, 7)
 _TYPICAL_WORDS = 300
+# The count at which a term has half its full strength in a text of typical length.
+_HALF_STRENGTH_COUNT = 3
 _SIEVE_BITS = 16
 _STEPS = 400
 
@@ -86,6 +88,8 @@ class Features:
         data, bounds = arrays.bytes_of(self._texts)
         histograms = np.array([np.bincount(own, minlength=256) for own in np.split(data, bounds[1:-1])])
         phrases, offsets = shingles(self._hashes, self._words.offsets, 3)
+        is_stutter = np.ones(len(self._hashes), bool)
+        is_stutter[arrays.runs_of(self._owners, self._hashes)[:-1]] = False
 
         def per_word(values: np.ndarray) -> np.ndarray:
             return np.diff(arrays.offsets_of(values)[self._words.offsets]) / np.maximum(self._n_words, 1)
@@ -97,6 +101,7 @@ class Features:
                 1 / np.sqrt(self._n_words + 1),
                 np.log1p(per_word(self._words.lengths)),
                 per_word(self._words.lengths <= 3),
+                per_word(is_stutter),
                 (np.diff(distinct_per_text(phrases, offsets)[1]) + 1) / (np.diff(offsets) + 1),
             ]
         )
@@ -118,15 +123,17 @@ class Classifier(NamedTuple):
 def fit_classifiers(
     texts: DataFrame,
     labels: DataFrame,
-    targets: Sequence[str],
+    targets: Mapping[str, float],
     max_examples: int = 10_000,
     max_terms: int = 512,
-    penalty: float = 0.1,
 ) -> dict[str, Classifier]:
-    """One classifier for each 0/1 column of ``labels`` that ``targets`` names.
+    """One classifier for each 0/1 column of ``labels`` that ``targets`` maps to an L1 penalty on terms.
 
     They are fitted on a hash sample of at most ``max_examples`` labelled documents, in which a family of near
-    copies counts once. Each uses the ``max_terms`` terms that go most with its label, under an L1 ``penalty``.
+    copies counts once. Each uses the ``max_terms`` terms that go most with its label. The median one bears the
+    penalty and a more telling one less (Zou, "The Adaptive Lasso and Its Oracle Properties", 2006), so that words
+    which a few examples share by chance do not crowd out the true signs.
+
     Null labels are skipped, a document's repeated labels are averaged, and without examples the log odds are 0.
     """
     known = labels.select(F.col("doc_id").cast("long"), *targets).dropna("all", subset=list(targets))
@@ -137,7 +144,7 @@ def fit_classifiers(
     examples = store(top_per_group(related, ["family"], ["doc_id"], 1))
     return {
         name: _fit(examples.select("doc_id", "text", F.col(name).alias("label")).dropna(), max_terms, penalty)
-        for name in targets
+        for name, penalty in targets.items()
     }
 
 
@@ -154,20 +161,22 @@ def _fit(examples: DataFrame, max_terms: int, penalty: float) -> Classifier:
         return Classifier(np.zeros(0, np.uint64), np.zeros(_SHAPE_WIDTH), prior, prior)
     moments = map_batches(examples, partial(_term_moments, rate=positives / count), "term long, xy double, xx double")
     terms = moments.groupBy("term").agg(F.round(F.sum("xy") ** 2 / F.sum("xx"), 6).alias("telling"))
-    chosen = terms.orderBy(F.desc("telling"), "term").limit(max_terms).collect()
-    vocabulary = np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64))
+    chosen = terms.where("telling > 0").orderBy(F.desc("telling"), "term").limit(max_terms).collect()
+    vocabulary, order = np.unique(np.array([row.term for row in chosen], np.int64).view(np.uint64), return_index=True)
+    penalties = np.array([penalty * (chosen[len(chosen) // 2].telling / row.telling) ** 2 for row in chosen])[order]
     encode = partial(_encode_examples, vocabulary=vocabulary)
     table = map_batches(examples, encode, "doc_id long, label double, row binary")
     rows = sorted(table.collect())
     matrix = np.array([np.frombuffer(zlib.decompress(row), np.float32) for _, _, row in rows])
-    return Classifier(vocabulary, *_regress(matrix, np.array([row.label for row in rows], np.float32), penalty), prior)
+    labels = np.array([row.label for row in rows], np.float32)
+    return Classifier(vocabulary, *_regress(matrix, labels, penalties), prior)
 
 
-def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _regress(matrix: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias of penalised logistic regression, by FISTA (Beck and Teboulle, 2009).
 
-    The lasso keeps few of the many terms. Shape measures get a ridge and are hidden at random, so that each sign
-    of junk counts by itself even if the examples always show several together.
+    The lasso, with a penalty per term, keeps few of the many terms. Shape measures get a ridge and are hidden at
+    random, so that each sign of junk counts by itself even if the examples always show several together.
     """
     centre, scale = matrix.mean(axis=0), matrix.std(axis=0) + 1e-6
     scale[:_SHAPE_WIDTH] += _LEAST_SPREAD
@@ -177,7 +186,7 @@ def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np
     design[:, :_SHAPE_WIDTH] *= np.random.default_rng(0).random((len(design), _SHAPE_WIDTH)) >= _DROPOUT
     step = 4 / np.linalg.eigvalsh(design.T @ design)[-1]
     lasso, ridge = np.zeros((2, design.shape[1]), np.float32)
-    lasso[_SHAPE_WIDTH:-1], ridge[:_SHAPE_WIDTH] = step * penalty / scale[_SHAPE_WIDTH:], step
+    lasso[_SHAPE_WIDTH:-1], ridge[:_SHAPE_WIDTH] = step * penalties / scale[_SHAPE_WIDTH:], step
     weights = ahead = np.zeros(design.shape[1], np.float32)
     for number in range(_STEPS):
         moved = ahead - step * (((1 + np.tanh(design @ ahead / 2)) / 2 - labels) @ design)
@@ -188,7 +197,7 @@ def _regress(matrix: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np
 
 
 def _strength(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return counts / (counts + 0.25 + 0.75 * n_words / _TYPICAL_WORDS)
+    return counts / (counts + _HALF_STRENGTH_COUNT * (0.25 + 0.75 * n_words / _TYPICAL_WORDS))
 
 
 def _with_families(batches: Batches) -> Batches:

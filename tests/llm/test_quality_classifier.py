@@ -16,9 +16,10 @@ def no_site(spark):
     return F.lit(None).cast("string"), F.lit(None).cast("string")
 
 
-def test_held_out_accuracy(spark, samples):
+@pytest.mark.parametrize(("examples", "most_missed"), [(1500, 0.02), (400, 0.06)])
+def test_held_out_accuracy(spark, samples, examples, most_missed):
     docs, labels = (plans.table(spark, f"{samples}/sf0.1", name) for name in ("documents", "labels"))
-    verdicts = by_id(classify(docs, labels.where("doc_id % 2 = 0"), *plans.document_site(), max_examples=1500))
+    verdicts = by_id(classify(docs, labels.where("doc_id % 2 = 0"), *plans.document_site(), max_examples=examples))
     held_out = [(label, verdicts[label.doc_id]) for label in labels.where("doc_id % 2 = 1").collect()]
 
     def share_kept(quality, toxic):
@@ -26,7 +27,7 @@ def test_held_out_accuracy(spark, samples):
         return sum(kept) / len(kept)
 
     assert share_kept(1, 0) >= 0.99
-    assert share_kept(0, 0) <= 0.02 and share_kept(1, 1) <= 0.02
+    assert share_kept(0, 0) <= most_missed and share_kept(1, 1) <= most_missed
 
 
 def test_sites_decide_doubtful_documents_but_not_clear_ones(spark):
