@@ -1,17 +1,19 @@
 """Self-join of documents on the Jaccard similarity of their word shingles, with Bayesian candidate pruning.
 
 1. Documents with the same shingle set collapse into the one with the smallest id.
-2. Documents that share a MinHash band meet in that band's bucket. A large bucket is cut into slices, and each
-   two slices form a cell of bounded size.
-3. The cell of a pair's first common band compares their signatures incrementally, and drops the pair as soon as
+2. In a neighbourhood too large for one task, the documents that lie close enough to a consensus text are proven
+   to be linked to each other. They form a *clique*, whose links are counted without being compared.
+3. Documents that share a MinHash band meet in that band's bucket. A large bucket is cut into slices, and each
+   two slices form a cell of bounded size, unless both hold only the bucket's largest clique.
+4. The cell of a pair's first common band compares their signatures incrementally, and drops the pair as soon as
    it is unlikely to reach the threshold.
-4. Only a document with a surviving partner has its text fetched. It belongs to a bounded block of documents
+5. Only a document with a surviving partner has its text fetched. It belongs to a bounded block of documents
    from its neighbourhood, and travels once to the tile of each block in which it has such a partner. A tile
    computes exact overlaps.
 
-No step emits pairs. Every pair belongs to one tile, which reports a link count and a spanning-forest edge per
-document. The comparisons within a family of distinct near copies are quadratic, as counting their links
-demands, but they are spread over tiles.
+No step emits pairs. Every pair belongs to one clique or tile, which reports a link count and a spanning-forest
+edge per document. A tight family of near copies, such as one page under changing time stamps, costs linear work.
+In a loose one only comparisons can tell the links; those are quadratic, but spread over tiles.
 """
 
 from collections.abc import Iterable
@@ -34,6 +36,7 @@ _BLOCK_SHINGLES = 400_000
 # A cell holds only signatures, so it can take more documents than a tile.
 _BLOCKS_PER_SLICE = 4
 _COLUMNS_AT_ONCE = 4096
+_VISITOR = ["doc_id", "copies", "clique", "block"]
 
 
 def jaccard_join(docs: DataFrame, search: MinHash = MinHash(), width: int = 5, block_size: int = 512) -> DataFrame:
@@ -42,8 +45,7 @@ def jaccard_join(docs: DataFrame, search: MinHash = MinHash(), width: int = 5, b
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``search.threshold``. Words are split at white space, with A to Z in lower case, and shingles compare by a
     64-bit hash. A shorter text is one shingle, and texts without words are copies of each other. ``class_id`` is
-    the smallest id that links lead to. ``block_size`` bounds a task's memory and does not affect which candidates
-    are verified.
+    the smallest id that links lead to. ``block_size`` bounds a task's memory and drops no candidate.
     """
     texts = texts_of(docs)
     schema = "doc_id long, fingerprint binary, n_shingles long, signature binary, buckets array<long>"
@@ -51,11 +53,13 @@ def jaccard_join(docs: DataFrame, search: MinHash = MinHash(), width: int = 5, b
     sketches = attach(sketches, _copies(sketches), "doc_id", how="left").withColumns(
         {"original": F.coalesce("original", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
     )
-    visits = _pruned_visits(sketches.where("doc_id = original"), search, block_size)
+    candidates = _candidates(sketches.where("doc_id = original"))
+    cliques = _cliques(texts, _in_blocks(candidates, block_size).where("blocks > 1"), search.threshold, width)
+    visits = _pruned_visits(_cells(candidates, cliques, block_size), search)
     tiles = attach(texts, visits, "doc_id").repartition("low", "high").sortWithinPartitions("low", "high", "doc_id")
     verify = partial(_verify, threshold=search.threshold, width=width)
     verified = store(map_batches(tiles, verify, "node long, other long, links long"))
-    return attach(sketches, _classes(verified), "original", how="left").select(
+    return attach(sketches, _classes(verified.union(cliques)), "original", how="left").select(
         "doc_id",
         F.coalesce("class_id", "original").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -74,8 +78,11 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return store(lookup(prints, groups.where("copies > 1"), "fingerprint").drop("fingerprint"))
 
 
-def _pruned_visits(sketches: DataFrame, search: MinHash, block_size: int) -> DataFrame:
-    """The tiles ``(low, high)`` that each document must visit, along with its ``block`` and its ``copies``."""
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """The documents that share a bucket, with their ``seats`` in such buckets and the first document there, ``anchor``.
+
+    Near copies mostly have the same anchor, so it names their neighbourhood.
+    """
     banded = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("anchor"))
     seated = (
@@ -83,22 +90,61 @@ def _pruned_visits(sketches: DataFrame, search: MinHash, block_size: int) -> Dat
         .groupBy("doc_id")
         .agg(F.min("anchor").alias("anchor"), F.collect_list(F.struct("bucket", "members")).alias("seats"))
     )
-    candidates = store(seated.join(sketches.select("doc_id", "copies", "n_shingles", "signature"), "doc_id"))
+    return store(seated.join(sketches.select("doc_id", "copies", "n_shingles", "signature"), "doc_id"))
 
-    # Near copies mostly have the same anchor, the first document that shares a bucket with them.
+
+def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Deal each anchor's documents out over as many ``blocks`` as keep every ``block`` small."""
     load = F.greatest(F.count("*") / block_size, F.sum("n_shingles") / _BLOCK_SHINGLES)
     neighbourhoods = candidates.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
-    lot, slices = F.xxhash64("doc_id"), F.ceil(F.col("members") / (_BLOCKS_PER_SLICE * block_size))
-    cells = (
-        lookup(candidates, neighbourhoods, "anchor")
-        .select("*", F.xxhash64("anchor", F.pmod(lot, "blocks")).alias("block"), F.inline("seats"))
-        .select("*", F.pmod(lot, slices).alias("slice"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("facing"))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return lookup(candidates, neighbourhoods, "anchor").withColumn("block", block)
+
+
+def _cliques(texts: DataFrame, crowded: DataFrame, threshold: float, width: int) -> DataFrame:
+    """``(doc_id, clique, links)``: each member's clique, named by its first document, and its links within it.
+
+    Every block works out its own consensus. The blocks of one family arrive at the same, and so join up.
+    """
+    blocks = attach(texts, store(crowded.select("doc_id", "copies", "block")), "doc_id")
+    certify = partial(_certify, threshold=threshold, width=width)
+    schema = "doc_id long, copies long, consensus binary"
+    close = store(map_batches(blocks.repartition("block").sortWithinPartitions("block"), certify, schema))
+    groups = close.groupBy("consensus").agg(F.min("doc_id").alias("clique"), F.sum("copies").alias("size"))
+    members = lookup(close, groups, "consensus").selectExpr("doc_id", "clique", "size - copies AS links")
+    return store(members.where("links > 0"))
+
+
+def _cells(candidates: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """Each candidate in every cell ``(bucket, low, high)`` of its ``slice``. Outside a clique, it is its own."""
+    members = attach(candidates, cliques.drop("links"), "doc_id", how="left")
+    in_cliques = members.dropna(subset="clique").select("clique", F.explode("seats.bucket").alias("bucket"))
+    largest = F.max(F.struct(F.col("count").alias("insiders"), F.col("clique").alias("largest"))).alias("top")
+    majorities = store(in_cliques.groupBy("bucket", "clique").count().groupBy("bucket").agg(largest))
+
+    # A clique gets blocks of its own, so that a few outsiders do not draw all its members into many tiles.
+    anchor = F.expr("if(clique IS NULL, anchor, xxhash64(clique))")
+    blocked = _in_blocks(members.withColumns({"anchor": anchor, "clique": F.coalesce("clique", "doc_id")}), block_size)
+    seats = blocked.select(*_VISITOR, "signature", F.inline("seats"))
+
+    # The outsiders' slices come first and face all slices. Those of the largest clique face only the outsiders'.
+    insiders, is_inside = F.zeroifnull("insiders"), F.col("clique") == F.col("largest")
+    outer, inner = (F.ceil(n / (_BLOCKS_PER_SLICE * block_size)) for n in (F.col("members") - insiders, insiders))
+    lot = F.xxhash64("doc_id")
+    return (
+        attach(seats, majorities.select("bucket", "top.*"), "bucket", how="left")
+        .where(outer > 0)
+        .withColumn("slice", F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low": F.least("slice", "facing"), "high": F.greatest("slice", "facing")})
-        .select("bucket", "low", "high", "slice", "doc_id", "copies", "block", "signature")
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high", "block")
+        .select("bucket", "low", "high", "slice", *_VISITOR, "signature")
     )
-    schema = "doc_id long, copies long, block long, low long, high long"
+
+
+def _pruned_visits(cells: DataFrame, search: MinHash) -> DataFrame:
+    """The tiles ``(low, high)`` that each document must visit, along with its ``copies``, ``clique`` and ``block``."""
+    cells = cells.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "block")
+    schema = "doc_id long, copies long, clique long, block long, low long, high long"
     return store(map_batches(cells, partial(_prune, search=search), schema).distinct())
 
 
@@ -137,13 +183,32 @@ def _sketch(batches: Batches, search: MinHash, width: int) -> Batches:
         )
 
 
+def _certify(batches: Batches, threshold: float, width: int) -> Batches:
+    """The members of each block that are close to its consensus, the shingles that most of them have.
+
+    If two sets lack ``m`` and ``n`` of ``c`` such shingles and add ``a`` and ``b`` others, their similarity is at
+    least ``(c - m - n) / (c + a + b)``. That reaches the threshold if ``(c - 2 m) / (c + 2 a)`` does for both.
+    """
+    for rows, blocks in arrays.in_whole_groups(batches, "block"):
+        for start, end in zip(blocks[:-1], blocks[1:]):
+            block = rows.slice(start, end - start)
+            members, offsets = _shingle_sets(arrays.in_slices([block]), width)
+            values, kind, holders = np.unique(members, return_inverse=True, return_counts=True)
+            is_usual = 2 * holders > block.num_rows
+            consensus, held = values[is_usual], np.diff(arrays.offsets_of(is_usual[kind])[offsets])
+            lacking, added = len(consensus) - held, np.diff(offsets) - held
+            is_close = (len(consensus) - 2 * lacking) / np.maximum(len(consensus) + 2 * added, 1) >= threshold
+            fingerprints = pa.repeat(xxhash.xxh3_128_digest(consensus), block.num_rows)
+            yield block.select(["doc_id", "copies"]).append_column("consensus", fingerprints).filter(is_close)
+
+
 def _prune(batches: Batches, search: MinHash) -> Batches:
     """For each member of each cell, find the blocks in which a partner survives the Bayesian test."""
     for rows, cells in arrays.in_whole_groups(batches, "bucket", "low", "high"):
         signatures = arrays.binary_as_rows(rows["signature"]).view(search.dtype)
         buckets = search.buckets(signatures).T.copy()
         band = (buckets == rows["bucket"].to_numpy()).argmax(axis=0)
-        block, side = rows["block"].to_numpy(), rows["slice"].to_numpy()
+        block, side, clique = (rows[name].to_numpy() for name in ("block", "slice", "clique"))
         is_one_slice = rows["low"].to_numpy() == rows["high"].to_numpy()
         cell = arrays.owners_of(cells)
         cell_end = cells[cell + 1]
@@ -161,13 +226,14 @@ def _prune(batches: Batches, search: MinHash) -> Batches:
             left, right = active, active + distance
             is_known = met[base[left] + party[right]] & met[base[right] + party[left]]
             is_open = ~is_known & (is_one_slice[left] | (side[left] != side[right]))
+            is_open &= clique[left] != clique[right]
             left, right = search.survivors(signatures, *_first_meetings(buckets, band, left[is_open], right[is_open]))
             met[base[left] + party[right]] = met[base[right] + party[left]] = True
 
         found = np.flatnonzero(met)
         row = np.searchsorted(flags, found, "right") - 1
         own, other = block[row], block[parties[found - base[row]]]
-        visitors = rows.select(["doc_id", "copies", "block"]).take(row)
+        visitors = rows.select(_VISITOR).take(row)
         yield visitors.append_column("low", np.minimum(own, other)).append_column("high", np.maximum(own, other))
 
 
@@ -187,7 +253,7 @@ def _verify(batches: Batches, threshold: float, width: int) -> Batches:
     """For each linked member of each tile, its number of links there and the first member that it is connected to."""
     for rows, tiles in arrays.in_whole_groups(batches, "low", "high"):
         members, offsets = _shingle_sets(arrays.in_slices([rows]), width)
-        ids, copies, block = (rows[name].to_numpy() for name in ("doc_id", "copies", "block"))
+        ids, copies, clique, block = (rows[name].to_numpy() for name in _VISITOR)
         is_one_block = rows["low"].to_numpy() == rows["high"].to_numpy()
         links, roots = np.zeros_like(ids), np.zeros_like(ids)
         for start, end in zip(tiles[:-1], tiles[1:]):
@@ -195,6 +261,7 @@ def _verify(batches: Batches, threshold: float, width: int) -> Batches:
             common = _overlaps(members[offsets[start] : offsets[end]], sizes)
             side = (ids if is_one_block[start] else block)[start:end]
             linked = (side[:, None] != side) & (common / np.maximum(sizes[:, None] + sizes - common, 1) >= threshold)
+            linked &= clique[start:end, None] != clique[start:end]
             links[start:end] = linked @ copies[start:end]
             roots[start:end] = ids[start + _first_connected(linked)]
         yield pa.record_batch({"node": ids, "other": roots, "links": links}).filter(links > 0)

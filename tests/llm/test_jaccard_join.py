@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskfeeds.llm import jaccard_join as steps
 from riskfeeds.llm.arrays import offsets_of
 from riskfeeds.llm.jaccard_join import jaccard_join, without_near_copies
 from riskfeeds.llm.minhash import MinHash
@@ -44,6 +45,28 @@ def test_counts_every_link_once_in_hot_families_and_chains(spark, block_size, th
     assert_same_rows(found, all_pairs_join(corpus, threshold))
 
 
+def stamped_pages(count):
+    """One page under changing stamps, a second edition of it, and versions that stray further and further."""
+    page = prose(1, 200)
+    editions = [page] * count + [edited(page, 0, 3)] * 20
+    strays = [edited(page, seed, seed) for seed in range(2, 8)]
+    return dict(enumerate([*(f"{text} stamp{number}" for number, text in enumerate(editions)), *strays, strays[0]]))
+
+
+def test_a_tight_family_has_exact_links_for_linear_work(spark, monkeypatch):
+    pruned_visits, work = steps._pruned_visits, []
+
+    def counted(cells, search):
+        visits = pruned_visits(cells, search)
+        work.append((cells.count(), visits.count()))
+        return visits
+
+    monkeypatch.setattr(steps, "_pruned_visits", counted)
+    for corpus in (stamped_pages(150), stamped_pages(600)):
+        assert_same_rows(jaccard_join(frame(spark, corpus), block_size=16), all_pairs_join(corpus))
+    assert all(0 < large <= 5 * small for small, large in zip(*work))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     at, below = ([f"{letter}{number}" for number in range(104)] for letter in "ab")
     corpus = dict(enumerate(" ".join(words) for words in (at, at[:84], below, below[:83])))
