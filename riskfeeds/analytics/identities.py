@@ -23,7 +23,7 @@ _CLUES = {
     "name_and_mobile": ("name", "phone"),
     "mobile": ("phone",),
 }
-_STATED = ("idCard", "realName", "mobile")
+STATED = ("idCard", "realName", "mobile")
 _FULL_WIDTH_OFFSET = 0xFEE0
 _COUNTRY_CODE = r"\A(?:00)?86(?=[0-9]{11}\z)"
 
@@ -40,7 +40,7 @@ def resolve(responses: PerProvider[DataFrame]) -> DataFrame:
     - ``no_id``: nobody with a number fits, and ``person_id`` is a token of its name and mobile;
     - null, as is ``person_id``: it says too little to be placed.
     """
-    mentions = materialize(_mentions(responses))
+    mentions = materialize(mentions_in(responses))
     numbered = mentions.where(F.col("number").isNotNull())
     rule = (
         F.when(F.col("person_id") != F.col("number"), "similar_id")
@@ -53,24 +53,30 @@ def resolve(responses: PerProvider[DataFrame]) -> DataFrame:
         .withColumn("matched_by", rule)
     )
     placed = _place_by_clues(mentions.where(F.col("number").isNull()), identified)
-    return records.union_all([identified, placed]).select("feed", "line_id", *_STATED, "person_id", "matched_by")
+    return records.union_all([identified, placed]).select("feed", "line_id", *STATED, "person_id", "matched_by")
 
 
-def _mentions(responses: PerProvider[DataFrame]) -> DataFrame:
+def mentions_in(responses: PerProvider[DataFrame]) -> DataFrame:
     """Whom each response names, as sent and tidied into ``number``, ``name`` and ``phone``."""
-    inner = ("idcard", "name", "phone_number")
+    inner = [f"data.basic_info.{key}" for key in ("idcard", "name", "phone_number")]
     stated = PerProvider(
-        records.extract_keys(responses.ja, _STATED),
-        tz.decode(responses.tz, *_STATED, *(f"data.basic_info.{key}" for key in inner)),
-        records.extract_keys(responses.br, (*_STATED, "swift_number")),
-    )
-    tidiers = {"number": _tidy_number, "name": _tidy_name, "phone": _tidy_phone}
-    tidied = (
-        F.coalesce(tidy(outer_key), tidy(f"data.basic_info.{inner_key}")).alias(name)
-        for (name, tidy), outer_key, inner_key in zip(tidiers.items(), _STATED, inner)
+        records.extract_keys(responses.ja, STATED),
+        tz.decode(responses.tz, *STATED, *inner),
+        records.extract_keys(responses.br, (*STATED, "swift_number")),
     )
+    in_report = _tidied(*inner)
+    tidied = (F.coalesce(value, in_report[name]).alias(name) for name, value in _tidied(*STATED).items())
     call = filled("swift_number").alias("swift_number")
-    return records.union_labelled("feed", stated.by_feed()).select("feed", "line_id", *_STATED, *tidied, call)
+    return records.union_labelled("feed", stated.by_feed()).select("feed", "line_id", *STATED, *tidied, call)
+
+
+def stated_in(lines: DataFrame) -> DataFrame:
+    """Whom each envelope names at its top level, as sent and tidied like :func:`mentions_in`."""
+    return records.extract_keys(lines, STATED).select("line_id", *STATED).withColumns(_tidied(*STATED))
+
+
+def _tidied(number: str, name: str, phone: str) -> dict[str, Column]:
+    return {"number": _tidy_number(number), "name": _tidy_name(name), "phone": _tidy_phone(phone)}
 
 
 def _plain(text: str) -> Column:

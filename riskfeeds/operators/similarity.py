@@ -1,4 +1,4 @@
-"""An exact set-similarity self-join that does not pair everyone who holds a popular item."""
+"""Exact similarity joins, of sets and of mistyped texts, that do not pair everyone who holds a popular item."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +71,29 @@ def _candidates(shareable: DataFrame, min_jaccard: float, min_shared: int) -> Da
         .select("small", "large", sizes.alias("sizes"))
         .distinct()
     )
+
+
+def one_slip_apart(typed: DataFrame, known: DataFrame, longest: int) -> DataFrame:
+    """Pair the different texts of two one-column tables, with ``slips`` 0 if they are equal and 1 if nearly so.
+
+    A slip adds, drops or replaces a character, or swaps two neighbours. Texts meet on their forms with at most one
+    character left out, of which the alphabet allows only so many to coincide. Those forms grow with the square of
+    the length, so a text of over ``longest`` characters pairs only with its equal. Null pairs with nothing.
+    """
+
+    def forms(texts: DataFrame, side: str) -> DataFrame:
+        gaps = f"explode(sequence(if(length(text) > {longest}, length(text) + 1, 1), length(text) + 1)) AS gap"
+        origin = f"struct(text, gap, substr(text, gap, 1) AS left_out) AS {side}"
+        shortened = texts.toDF("text").distinct().selectExpr("text", gaps)
+        return shortened.selectExpr("overlay(text, '', gap, 1) AS form", origin)
+
+    is_replaced, is_added_or_dropped = "a.gap = b.gap", "'' IN (a.left_out, b.left_out)"
+    is_swapped = "abs(a.gap - b.gap) = 1 AND a.left_out = b.left_out"
+    return (
+        forms(typed, "a")
+        .join(forms(known, "b"), "form")
+        .where(f"{is_replaced} OR {is_added_or_dropped} OR ({is_swapped})")
+        .selectExpr("a.text", "b.text", "int(a.text != b.text)")
+        .toDF(*typed.columns, *known.columns, "slips")
+        .distinct()
+    )

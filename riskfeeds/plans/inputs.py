@@ -41,6 +41,11 @@ def archive_lines(spark: SparkSession, tables: str) -> DataFrame:
     return landing.read_table(spark, f"{tables}/report_archive.parquet")
 
 
+def manual_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of the checks that clerks typed in by hand."""
+    return landing.read_table(spark, f"{tables}/manual_responses.parquet")
+
+
 def personal_tables(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     """The lines of every table that can hold personal data, under the tables' names."""
     return {name: landing.read_table(spark, f"{tables}/{name}.parquet") for name in PERSONAL_TABLES}

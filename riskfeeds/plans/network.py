@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfeeds.analytics import contacts, identities
-from riskfeeds.plans.inputs import lines_of, responses
+from riskfeeds.analytics import contacts, identities, manual_checks
+from riskfeeds.plans.inputs import lines_of, manual_lines, responses
 from riskfeeds.providers.feeds import BR_RESPONSES, BR_SPECIAL_LIST, TZ_RESPONSES
 
 _EXPOSURE_FEEDS = (TZ_RESPONSES, BR_RESPONSES, BR_SPECIAL_LIST)
@@ -47,3 +47,8 @@ def contact_risk_propagation(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_identities(spark: SparkSession, tables: str) -> DataFrame:
     """The person whom each response is about, despite missing or differently written details."""
     return identities.resolve(responses(spark, tables))
+
+
+def match_manual_checks(spark: SparkSession, tables: str) -> DataFrame:
+    """The applicant whom each hand-typed check is about, despite slips, short names and missing numbers."""
+    return manual_checks.match(manual_lines(spark, tables), responses(spark, tables))
