@@ -3,6 +3,9 @@
 Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where the folder ``TABLES`` holds the Parquet tables
 ``documents``, ``labels`` and ``benchmark``. Every stage but the last gives documents again, and each result is
 written to the shared folder before the next stage reads it.
+
+In every stage a row without an id is left out, of rows that share an id the greatest text counts, and an empty
+table gives an empty result. Texts are processed whole. Other columns pass through the first four, nulls included.
 """
 
 import argparse
@@ -21,28 +24,31 @@ from riskfeeds.sources.scratch import release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects as junk or as toxic."""
+    """Drop the documents that the classifier rejects as junk or as toxic. A null text is judged as empty."""
     return without_rejected(docs, table(spark, sf_dir, "labels"), *document_site())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies. Null and wordless texts are one class."""
     return without_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage of 100 bytes or more, and bring ``n_chars`` up to date."""
+    """Keep only the first occurrence of each passage of 100 bytes or more, and bring ``n_chars`` up to date.
+
+    No document goes: a null text stays null, and one that is all repeat becomes empty.
+    """
     cut = without_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text. Null and wordless texts stay."""
     return without_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in as few training sequences as best fit finds."""
+    """Lay the documents' tokens out in as few training sequences as best fit finds. A null text is the end id."""
     return packing_layout(docs)
 
 
