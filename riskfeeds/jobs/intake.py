@@ -13,10 +13,13 @@ from riskfeeds.operators.selection import LANDING_ORDER
 from riskfeeds.providers.feeds import FEEDS, Feed
 from riskfeeds.schemas import TEXT, open_record
 from riskfeeds.sources import landing
-from riskfeeds.sources.scratch import materialize
+from riskfeeds.sources.scratch import materialize, release
 
 QUARANTINED_LINE = StructType([*landing.LANDED_LINE]).add("reason", TEXT)
 
+# For stored tables that hold every line's text, which takes twice the room under Parquet's default codec.
+_TEXT_CODEC = "zstd"
+
 # The top-level keys by which each provider's record shapes are known. The first shape that fits is taken.
 _ENVELOPES = {"envelope": "idCard|realName|mobile", "short_envelope": "code|msg|data"}
 _SHAPE_KEYS = {
@@ -44,11 +47,15 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return lines.select(feed.alias("feed"), *QUARANTINED_LINE.names)
 
 
-def separate_invalid(feed: Feed, lines: DataFrame, accepted: str, quarantine: str) -> None:
-    """Append each line, unchanged, either to the text folder ``accepted`` or to the quarantine."""
-    checked = materialize(feed.check(lines).select(*QUARANTINED_LINE.names))
+def separate_invalid(feed: Feed, lines: DataFrame, accepted: str, quarantine: str, compressed: bool = False) -> None:
+    """Append each line, unchanged, either to the text folder ``accepted`` or to the quarantine.
+
+    ``compressed`` writes the accepted lines as gzip files.
+    """
+    checked = materialize(feed.check(lines).select(*QUARANTINED_LINE.names), compression=_TEXT_CODEC)
     append_quarantine(checked, feed, quarantine)
-    landing.write_folder(checked.where(F.col("reason").isNull()), accepted)
+    landing.write_folder(checked.where(F.col("reason").isNull()), accepted, compressed=compressed)
+    release(checked)
 
 
 def with_shape(lines: DataFrame, provider: str) -> DataFrame:

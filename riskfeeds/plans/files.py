@@ -20,7 +20,7 @@ RETENTION_CUTOFF = datetime(2024, 2, 1)
 
 def scan_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The special-list feed, read line by line from a folder of text files."""
-    folder = inputs.restored_folder(inputs.lines_of(spark, tables, BR_SPECIAL_LIST))
+    folder = inputs.restored_feed(inputs.lines_of(spark, tables, BR_SPECIAL_LIST))
     return landing.read_folder(spark, folder).select("line")
 
 

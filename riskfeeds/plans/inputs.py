@@ -51,13 +51,18 @@ def personal_tables(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     return {name: landing.read_table(spark, f"{tables}/{name}.parquet") for name in PERSONAL_TABLES}
 
 
-def restored_folder(lines: DataFrame) -> str:
+def restored_folder(lines: DataFrame, compressed: bool = False) -> str:
     """A new scratch folder that holds the lines as text files."""
     folder = scratch_path(lines.sparkSession, "lines")
-    landing.write_folder(lines, folder)
+    landing.write_folder(lines, folder, compressed=compressed)
     return folder
 
 
+def restored_feed(lines: DataFrame) -> str:
+    """A feed's lines as a new scratch folder of gzip files. Plain JSON would be many times the table's size."""
+    return restored_folder(lines, compressed=True)
+
+
 def restored_archive(spark: SparkSession, tables: str) -> DataFrame:
     """The archive as read from a folder of CSV files. Restored files are new, so their subfolders keep the times."""
     folder = scratch_path(spark, "archive")
@@ -69,7 +74,7 @@ def restored_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 def response_folders(spark: SparkSession, tables: str) -> PerProvider[str]:
     """The three response feeds as new scratch folders of JSON lines."""
-    return PerProvider(*map_together(spark, restored_folder, responses(spark, tables)))
+    return PerProvider(*map_together(spark, restored_feed, responses(spark, tables)))
 
 
 def landing_months(feeds: Iterable[DataFrame]) -> list[tuple[datetime, datetime]]:

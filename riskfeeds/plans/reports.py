@@ -69,7 +69,7 @@ def customer_report_fail_fast(spark: SparkSession, tables: str) -> DataFrame:
     def repair(feed: Feed) -> str:
         folder = f"{work}/repaired/{feed.name}"
         lines = landing.read_folder(spark, raw.by_feed()[feed.name])
-        intake.separate_invalid(feed, lines, folder, f"{work}/quarantine")
+        intake.separate_invalid(feed, lines, folder, f"{work}/quarantine", compressed=True)
         return folder
 
     first = attempt("raw", raw)

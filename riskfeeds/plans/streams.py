@@ -49,7 +49,7 @@ class _Replay:
         replay(self._spark, self.history, start, then_quiet_for=then_quiet_for)
 
     def as_text(self, start: Callable) -> None:
-        replay(self._spark, self.history, start, land=landing.write_folder)
+        replay(self._spark, self.history, start, land=partial(landing.write_folder, compressed=True))
 
     def output_rows(self) -> DataFrame:
         return self._spark.read.parquet(self.output).drop("commit")

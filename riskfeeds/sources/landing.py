@@ -24,6 +24,9 @@ LANDED_LINE = record(line_id=LongType(), file_name=TEXT, landed_at=TimestampNTZT
 # Spark silently skips a file written a week before the newest one, but a catch-up file can be of any age.
 _OLDEST_FILE = "1000000d"
 
+# A gzip file is read by one task, so a writer starts a new file before one grows large.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 20_000}
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a landing table."""
@@ -36,7 +39,7 @@ def stream_table(spark: SparkSession, path: str, max_files: int | None = None) -
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of every text file in a folder.
+    """The lines of every text file in a folder, plain or gzip.
 
     Line ids follow from the file splits, so a retried task gives the same ones; another read of a folder
     that has grown may not.
@@ -56,9 +59,13 @@ def watcher(spark: SparkSession, max_files: int | None = None) -> DataStreamRead
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def write_folder(lines: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
-    """Append the lines' text unchanged to a folder, with a level of subfolders per column in ``by``."""
-    lines.select(*by, "line").write.mode("append").partitionBy(*by).text(path)
+def write_folder(lines: DataFrame, path: str, by: tuple[str, ...] = (), compressed: bool = False) -> None:
+    """Append the lines' text unchanged to a folder, with a level of subfolders per column in ``by``.
+
+    ``compressed`` writes gzip files, in which the providers' JSON takes about a tenth of the room.
+    """
+    options = _GZIP_OPTIONS if compressed else {}
+    lines.select(*by, "line").write.mode("append").options(**options).partitionBy(*by).text(path)
 
 
 def write_table(lines: DataFrame, path: str) -> None:
