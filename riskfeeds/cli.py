@@ -98,7 +98,7 @@ def _dedupe(spark: SparkSession, args: Namespace) -> None:
 
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Sort a folder that mixes record shapes into a folder per shape."""
-    intake.route_by_shape({args.feed: read_folder(spark, args.source)}, args.destination)
+    intake.route_by_shape({args.feed: read_folder(spark, args.source)}, args.destination, args.gzip)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -226,13 +226,14 @@ def _named_path(text: str) -> tuple[str, str]:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    names = ("responses", "tables", "copy", "files", "feed", "output", "preview", "quarantine", "until", "schedule")
+    names = "responses tables copy gzip files feed output preview quarantine until schedule".split()
     options = {name: ArgumentParser(add_help=False) for name in names}
     for provider in PerProvider._fields:
         options["responses"].add_argument(f"--{provider}", required=True, help="folder of JSON response lines")
     options["tables"].add_argument("--tables", required=True, help="folder of the landing tables")
     options["copy"].add_argument("source")
     options["copy"].add_argument("destination")
+    options["gzip"].add_argument("--gzip", action="store_true", help="write the lines as gzip files")
     options["files"].add_argument("--files", type=int, default=1, help="files to export")
     options["feed"].add_argument("--feed", required=True, choices=FEEDS)
     options["output"].add_argument("--output", required=True, help="folder of the results")
@@ -273,7 +274,7 @@ def _parser() -> ArgumentParser:
     add("validate", _validate, "copy", "feed", "quarantine")
     add("dedupe", _dedupe, "copy")
     add("backfill", _backfill, "copy")
-    add("route", _route, "copy", "feed")
+    add("route", _route, "copy", "gzip", "feed")
     extract = add("extract", _extract, "preview")
     extract.add_argument("source")
     extract.add_argument("paths", nargs="+", type=_named_path, metavar="NAME=PATH")

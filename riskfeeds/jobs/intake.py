@@ -12,6 +12,7 @@ from riskfeeds.operators import records, validation
 from riskfeeds.operators.selection import LANDING_ORDER
 from riskfeeds.providers.feeds import FEEDS, Feed
 from riskfeeds.schemas import TEXT, open_record
+from riskfeeds.session import overridden
 from riskfeeds.sources import landing
 from riskfeeds.sources.scratch import materialize, release
 
@@ -28,6 +29,9 @@ _SHAPE_KEYS = {
     "br": {"nested": "idCard|ApplyLoanStr|RiskStrategy", "flat": "als_.*|rs_.*"},
 }
 
+# A task that may keep a file open for every provider and shape need not sort, and spill, its lines by folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def append_quarantine(checked: DataFrame, feed: Feed, quarantine: str) -> None:
     """Append a checked table's invalid lines, unchanged and with their reasons, to the feed's quarantine."""
@@ -72,18 +76,19 @@ def with_shape(lines: DataFrame, provider: str) -> DataFrame:
     return keyed.select(*lines.columns, shape.otherwise("unknown").alias("shape"))
 
 
-def route_by_shape(feeds: Mapping[str, DataFrame], output: str) -> DataFrame:
+def route_by_shape(feeds: Mapping[str, DataFrame], output: str, compressed: bool = False) -> DataFrame:
     """Append every line, unchanged, to ``output/provider=<p>/shape=<s>`` and return where each went.
 
     The report reads envelopes and nested records, the cleaners read payloads and flat records, and each
-    would reject or misread the other's shape.
+    would reject or misread the other's shape. ``compressed`` writes gzip files.
     """
     shaped = {
         name: with_shape(lines, FEEDS[name].provider).withColumn("provider", F.lit(FEEDS[name].provider))
         for name, lines in feeds.items()
     }
-    routed = materialize(records.union_labelled("feed", shaped))
-    landing.write_folder(routed, output, by=("provider", "shape"))
+    routed = materialize(records.union_labelled("feed", shaped), compression=_TEXT_CODEC)
+    with overridden(routed.sparkSession, _UNSORTED_WRITES):
+        landing.write_folder(routed, output, by=("provider", "shape"), compressed=compressed)
     return routed.select("feed", "line_id", "provider", "shape")
 
 

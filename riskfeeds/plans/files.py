@@ -79,7 +79,7 @@ def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
 def route_record_shapes(spark: SparkSession, tables: str) -> DataFrame:
     """Each provider's mixed batch and stream records sorted into a folder per shape."""
     mixed = inputs.lines_by_feed(spark, tables, (feed for feed in FEEDS.values() if feed is not BR_SPECIAL_LIST))
-    return intake.route_by_shape(mixed, scratch_path(spark, "shapes"))
+    return intake.route_by_shape(mixed, scratch_path(spark, "shapes"), compressed=True)
 
 
 def dedupe_redelivered_lines(spark: SparkSession, tables: str) -> DataFrame:

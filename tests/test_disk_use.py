@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from riskfeeds.plans import reports
+from riskfeeds.cli import main
+from riskfeeds.plans import files, reports
 from riskfeeds.sources import landing
 from riskfeeds.sources.scratch import scratch_path
 from tests.support.compare import assert_same_rows
-from tests.support.lines import br_line, data_files, ja_line, landed, line_text, tz_line
+from tests.support.lines import br_line, data_files, ja_line, land_file, landed, line_text, tz_line
 
 APPLICANTS = 100
 METRICS = {f"als_m{months}_id_nbank_allnum": str(months % 7) for months in range(150)}
@@ -59,6 +60,10 @@ def gzip_files(folder):
     return [gzip.decompress(content).decode().split("\n")[:-1] for content in data_files(folder).values()]
 
 
+def gzip_lines(folder):
+    return sorted(line for lines in gzip_files(folder) for line in lines)
+
+
 def test_compressed_lines_come_back_unchanged_from_files_of_bounded_length(spark, tmp_path):
     lines = ["", " padded ", "ends in\r", "测试\r甲", *map(str, range(45_000))]
     landing.write_folder(landed(spark, lines).coalesce(1), str(tmp_path), compressed=True)
@@ -70,3 +75,18 @@ def test_a_strict_report_and_its_repair_take_less_room_than_the_feeds_text(sessi
     attempts = reports.customer_report_fail_fast(session, tables)
     assert_same_rows(attempts, [("raw", True, 0), ("repaired", False, APPLICANTS)])
     assert stored_bytes(scratch_folder(session)) < text_bytes("ja_responses", "tz_responses", "br_responses") / 4
+
+
+def test_routing_keeps_every_line_in_less_room_than_its_text(session, tables):
+    feeds = [feed for feed in VALID if feed != "br_special_flat"]
+    assert files.route_record_shapes(session, tables).count() == len(feeds) * (APPLICANTS + 1)
+    assert stored_bytes(scratch_folder(session)) < text_bytes(*feeds) / 4
+    (output,) = scratch_folder(session).glob("shapes-*")
+    assert gzip_lines(output) == sorted(line for feed in feeds for line in [*VALID[feed], BROKEN])
+    assert gzip_lines(output / "provider=br" / "shape=flat") == sorted(VALID["br_intent_flat"])
+
+
+def test_the_route_command_compresses_on_request(spark, tmp_path):
+    source = land_file(tmp_path / "br", VALID["br_responses"])
+    assert main(["route", source, str(tmp_path / "shapes"), "--feed", "br_responses", "--gzip"]) == 0
+    assert gzip_lines(tmp_path / "shapes" / "provider=br" / "shape=nested") == sorted(VALID["br_responses"])
