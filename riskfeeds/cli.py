@@ -88,12 +88,13 @@ def _mask(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Copy a folder's valid lines to another folder and quarantine the rest."""
-    intake.separate_invalid(FEEDS[args.feed], read_folder(spark, args.source), args.destination, args.quarantine)
+    lines = read_folder(spark, args.source)
+    intake.separate_invalid(FEEDS[args.feed], lines, args.destination, args.quarantine, args.gzip)
 
 
 def _dedupe(spark: SparkSession, args: Namespace) -> None:
     """Copy a folder's lines without their redelivered copies."""
-    intake.drop_redeliveries(read_folder(spark, args.source), args.destination)
+    intake.drop_redeliveries(read_folder(spark, args.source), args.destination, args.gzip)
 
 
 def _route(spark: SparkSession, args: Namespace) -> None:
@@ -271,8 +272,8 @@ def _parser() -> ArgumentParser:
     add("export", _export, "copy", "files")
     add("compact", _compact, "copy").add_argument("--files", type=int, help="files to write; by default one per core")
     add("mask", _mask, "copy").add_argument("--salt-file", required=True, type=Path, help="holds the secret salt")
-    add("validate", _validate, "copy", "feed", "quarantine")
-    add("dedupe", _dedupe, "copy")
+    add("validate", _validate, "copy", "gzip", "feed", "quarantine")
+    add("dedupe", _dedupe, "copy", "gzip")
     add("backfill", _backfill, "copy")
     add("route", _route, "copy", "gzip", "feed")
     extract = add("extract", _extract, "preview")

@@ -108,6 +108,9 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_redeliveries(lines: DataFrame, output: str) -> None:
-    """Append every distinct text once to a folder. Each task drops its own copies before the shuffle."""
-    landing.write_folder(lines.select("line").distinct(), output)
+def drop_redeliveries(lines: DataFrame, output: str, compressed: bool = False) -> None:
+    """Append every distinct text once to a folder. Each task drops its own copies before the shuffle.
+
+    ``compressed`` writes gzip files.
+    """
+    landing.write_folder(lines.select("line").distinct(), output, compressed=compressed)

@@ -57,7 +57,8 @@ def require_valid(spark: SparkSession, tables: str) -> DataFrame:
 
     def passed(feed: Feed) -> DataFrame:
         folder = f"{work}/accepted/{feed.name}"
-        intake.separate_invalid(feed, inputs.lines_of(spark, tables, feed), folder, f"{work}/quarantine")
+        lines = inputs.lines_of(spark, tables, feed)
+        intake.separate_invalid(feed, lines, folder, f"{work}/quarantine", compressed=True)
         valid = validation.require_valid(feed.check(landing.read_folder(spark, folder)), feed.name)
         return valid.agg(F.lit(feed.name).alias("feed"), F.count("*").alias("valid_lines"))
 
@@ -70,7 +71,7 @@ def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
 
     def separate(feed: Feed) -> None:
         lines = inputs.lines_of(spark, tables, feed)
-        intake.separate_invalid(feed, lines, f"{work}/accepted/{feed.name}", f"{work}/quarantine")
+        intake.separate_invalid(feed, lines, f"{work}/accepted/{feed.name}", f"{work}/quarantine", compressed=True)
 
     map_together(spark, separate, FEEDS.values())
     return intake.read_quarantine(spark, f"{work}/quarantine").select("feed", "line_id", "reason", "line")
@@ -86,7 +87,7 @@ def dedupe_redelivered_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The response feeds rewritten without redelivered copies; returns the kept lines' ids and counts."""
     work = scratch_path(spark, "first-deliveries")
     feeds = inputs.responses(spark, tables).by_feed()
-    map_together(spark, lambda name: intake.drop_redeliveries(feeds[name], f"{work}/{name}"), feeds)
+    map_together(spark, lambda name: intake.drop_redeliveries(feeds[name], f"{work}/{name}", compressed=True), feeds)
     return records.union_labelled("feed", {name: intake.first_deliveries(lines) for name, lines in feeds.items()})
 
 

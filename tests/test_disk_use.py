@@ -90,3 +90,29 @@ def test_the_route_command_compresses_on_request(spark, tmp_path):
     source = land_file(tmp_path / "br", VALID["br_responses"])
     assert main(["route", source, str(tmp_path / "shapes"), "--feed", "br_responses", "--gzip"]) == 0
     assert gzip_lines(tmp_path / "shapes" / "provider=br" / "shape=nested") == sorted(VALID["br_responses"])
+
+
+def test_validation_keeps_every_line_in_less_room_than_its_text(session, tables):
+    quarantined = files.quarantine_bad_lines(session, tables)
+    assert_same_rows(quarantined, [(feed, APPLICANTS, "malformed", BROKEN) for feed in VALID])
+    assert stored_bytes(scratch_folder(session)) < text_bytes(*VALID) / 4
+    assert not list(scratch_folder(session).glob("table-*"))
+    (work,) = scratch_folder(session).glob("validation-*")
+    for feed, lines in VALID.items():
+        assert gzip_lines(work / "accepted" / feed) == sorted(lines)
+
+
+@pytest.mark.parametrize("plan", [files.require_valid, files.dedupe_redelivered_lines])
+def test_other_copies_of_the_responses_take_less_room_than_their_text(session, tables, plan):
+    plan(session, tables)
+    assert stored_bytes(scratch_folder(session)) < text_bytes("ja_responses", "tz_responses", "br_responses") / 4
+
+
+def test_the_validate_and_dedupe_commands_compress_on_request(spark, tmp_path):
+    lines, valid, once = VALID["br_responses"], tmp_path / "valid", tmp_path / "once"
+    source = land_file(tmp_path / "br", [*lines, BROKEN, *lines])
+    options = ["--feed", "br_responses", "--quarantine", str(tmp_path / "quarantine"), "--gzip"]
+    assert main(["validate", source, str(valid), *options]) == 0
+    assert main(["dedupe", str(valid), str(once), "--gzip"]) == 0
+    assert gzip_lines(valid) == sorted(lines * 2)
+    assert gzip_lines(once) == sorted(lines)
